@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import finite_double, four_digit_year
 from tradelens.functions.text import jtrim
 from tradelens.operators.quantiles import exact_median
-from tradelens.sources.fields import data_rows
+from tradelens.sources.fields import data_rows, sql_data_rows
 
 EXPORT = "Export"
 IMPORT = "Import"
@@ -292,3 +292,122 @@ def unit_value_outliers(
     return joined.select(
         "source_file", "byte_offset", "comm_code", "year", "unit_value", "median", ratio.alias("ratio")
     ).where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+
+
+# Reference SQL (DuckDB, over a ``trade_lines`` view). ``fp`` and ``fa``
+# are the finite price and amount.
+
+_ROWS = sql_data_rows("source_file, byte_offset")
+_FINITE = f"""WITH {_ROWS},
+v AS (SELECT *, CASE WHEN isfinite(price_num) THEN price_num END AS fp,
+        CASE WHEN isfinite(amount_num) THEN amount_num END AS fa FROM d)"""
+_YEAR4 = "regexp_full_match(t_year, '[0-9]{4}')"
+
+TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = f"""{_FINITE}
+SELECT t_country AS country, t_year AS year,
+  coalesce(sum(fp) FILTER (WHERE t_flow = 'Export'), 0) AS export_value,
+  coalesce(sum(fp) FILTER (WHERE t_flow = 'Import'), 0) AS import_value,
+  export_value - import_value AS balance
+FROM v WHERE t_country <> '' AND t_year <> '' AND t_flow IN ('Export', 'Import')
+  AND fp IS NOT NULL
+GROUP BY 1, 2"""
+
+_EXPORTS = f"""{_FINITE},
+ev AS (SELECT t_country AS country, CAST(t_year AS INT) AS year, sum(fp) AS export_value
+       FROM v WHERE t_flow = 'Export' AND {_YEAR4} AND t_country <> '' AND fp IS NOT NULL
+       GROUP BY 1, 2)"""
+
+YEAR_OVER_YEAR_EXPORT_CHANGE_SQL = f"""{_EXPORTS}
+SELECT a.country, a.year, a.export_value, b.export_value AS prev_value,
+  CASE WHEN b.export_value <> 0 THEN a.export_value / b.export_value - 1 END AS change
+FROM ev a LEFT JOIN ev b ON a.country = b.country AND b.year = a.year - 1"""
+
+CUMULATIVE_EXPORTS_PER_COUNTRY_SQL = f"""{_EXPORTS}
+SELECT country, year, export_value,
+  sum(export_value) OVER (PARTITION BY country ORDER BY year) AS cumulative_value
+FROM ev"""
+
+COUNTRY_EXPORT_RANK_PER_YEAR_SQL = f"""{_FINITE},
+e AS (SELECT t_year AS year, t_country AS country, sum(fp) AS export_value FROM v
+      WHERE t_flow = 'Export' AND t_year <> '' AND t_country <> '' AND fp IS NOT NULL
+      GROUP BY 1, 2)
+SELECT year, country, export_value,
+  CAST(rank() OVER (PARTITION BY year ORDER BY export_value DESC) AS INT) AS rank
+FROM e"""
+
+_CATEGORY_COUNTS = f"""WITH {_ROWS},
+c AS (SELECT t_country AS country, t_category AS category, count(*) AS transactions FROM d
+      WHERE t_country <> '' AND t_category <> '' GROUP BY 1, 2)"""
+
+TOP_CATEGORIES_PER_COUNTRY_SQL = f"""{_CATEGORY_COUNTS}
+SELECT country, rank, category, transactions FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY transactions DESC, category)
+    AS INT) AS rank FROM c)
+WHERE rank <= 5"""
+
+CATEGORY_SHARE_PER_COUNTRY_SQL = f"""{_CATEGORY_COUNTS}
+SELECT country, category, transactions,
+  transactions / sum(transactions) OVER (PARTITION BY country) AS share
+FROM c"""
+
+UNIT_VALUE_PER_COMMODITY_YEAR_SQL = f"""{_FINITE}
+SELECT t_comm_code AS comm_code, t_year AS year, sum(fp) AS total_price,
+  sum(fa) AS total_amount, sum(fp) / sum(fa) AS unit_value, count(*) AS n_rows
+FROM v WHERE fp IS NOT NULL AND fa > 0 AND t_comm_code <> '' AND t_year <> ''
+GROUP BY 1, 2"""
+
+UNIT_VALUE_OUTLIERS_SQL = f"""{_FINITE},
+u AS (SELECT source_file, byte_offset, t_comm_code AS comm_code, t_year AS year,
+        fp / fa AS unit_value FROM v
+      WHERE fp > 0 AND fa > 0 AND t_comm_code <> '' AND t_year <> ''),
+m AS (SELECT comm_code, year, median(unit_value) AS median FROM u
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT u.source_file, u.byte_offset, u.comm_code, u.year, u.unit_value, m.median,
+  u.unit_value / m.median AS ratio
+FROM u JOIN m USING (comm_code, year)
+WHERE u.unit_value / m.median > 10 OR u.unit_value / m.median < 0.1"""
+
+MEDIAN_PRICE_PER_COUNTRY_YEAR_SQL = f"""{_FINITE}
+SELECT t_country AS country, t_year AS year, median(fp) AS median_price, count(*) AS n_prices
+FROM v WHERE t_country <> '' AND t_year <> '' AND fp IS NOT NULL GROUP BY 1, 2"""
+
+CHAINED_UNIT_VALUE_INDEX_SQL = f"""WITH RECURSIVE {_FINITE[5:]},
+uv AS (SELECT t_category AS category, CAST(t_year AS INT) AS year,
+         sum(fp) / sum(fa) AS unit_value FROM v
+       WHERE {_YEAR4} AND t_category <> '' AND fp > 0 AND fa > 0 GROUP BY 1, 2),
+chain AS (
+  SELECT category, year, unit_value, 100.0::DOUBLE AS index FROM uv a
+  WHERE NOT EXISTS (SELECT 1 FROM uv b WHERE b.category = a.category AND b.year = a.year - 1)
+  UNION ALL
+  SELECT n.category, n.year, n.unit_value, c.index * n.unit_value / c.unit_value
+  FROM chain c JOIN uv n ON n.category = c.category AND n.year = c.year + 1)
+SELECT category, year, unit_value, index FROM chain"""
+
+COUNTRY_YEAR_COVERAGE_SQL = f"""WITH {_ROWS},
+y AS (SELECT DISTINCT t_country AS country, CAST(t_year AS INT) AS year FROM d
+      WHERE {_YEAR4} AND t_country <> ''),
+s AS (SELECT country, min(year) AS first_year, max(year) AS last_year,
+        CAST(count(*) AS INT) AS n_years FROM y GROUP BY 1),
+g AS (SELECT s.country, CAST(r.range AS INT) AS year
+      FROM s, range(s.first_year, s.last_year + 1) r),
+miss AS (SELECT country, list(year ORDER BY year) AS missing_years
+         FROM (SELECT * FROM g EXCEPT SELECT * FROM y) GROUP BY 1)
+SELECT s.country, s.first_year, s.last_year, s.n_years,
+  coalesce(miss.missing_years, []::INT[]) AS missing_years
+FROM s LEFT JOIN miss USING (country)"""
+
+PRICE_HISTOGRAM_PER_CATEGORY_SQL = f"""{_FINITE},
+b AS (SELECT t_category AS category, fp, CAST(floor(log10(fp)) AS INT) AS g FROM v
+      WHERE t_category <> '' AND fp > 0)
+SELECT category,
+  CAST(CASE WHEN pow(10, g) > fp THEN g - 1 WHEN pow(10, g + 1) <= fp THEN g + 1 ELSE g END
+    AS INT) AS bucket,
+  count(*) AS transactions
+FROM b GROUP BY 1, 2"""
+
+COUNTRY_YEAR_FLOW_CUBE_SQL = f"""{_FINITE}
+SELECT t_country AS country, t_year AS year, t_flow AS flow,
+  CAST(GROUPING(t_country, t_year, t_flow) AS INT) AS level,
+  count(*) AS transactions, coalesce(sum(fp), 0) AS value
+FROM v WHERE t_country <> '' AND t_year <> '' AND t_flow <> ''
+GROUP BY CUBE (t_country, t_year, t_flow)"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import jtrim
-from tradelens.sources.fields import data_rows
+from tradelens.sources.fields import data_rows, sql_data_rows
 
 FLOW_COLUMNS = {
     "exports": "Export",
@@ -152,3 +152,68 @@ def commodity_category_conflicts(lines: DataFrame) -> DataFrame:
     return pairs.withColumn("n_categories", F.count(F.lit(1)).over(per_code)).where(
         F.col("n_categories") >= 2
     )
+
+
+# Reference SQL (DuckDB, over a ``trade_lines`` view) stating what each
+# count returns; the tests compare the Spark jobs with it.
+
+_ROWS = sql_data_rows()
+
+COUNTRY_TRANSACTION_COUNT_SQL = f"""WITH {_ROWS}
+SELECT 'Brazil' AS country, count(*) AS transactions FROM d
+WHERE t_country = 'Brazil' HAVING count(*) > 0"""
+
+TRANSACTIONS_PER_YEAR_SQL = f"""WITH {_ROWS}
+SELECT t_year AS year, count(*) AS transactions FROM d WHERE t_year <> '' GROUP BY 1"""
+
+TRANSACTIONS_PER_CATEGORY_SQL = f"""WITH {_ROWS}
+SELECT t_category AS category, count(*) AS transactions FROM d
+WHERE t_category <> '' GROUP BY 1"""
+
+TRANSACTIONS_PER_COUNTRY_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country, count(*) AS transactions FROM d
+WHERE t_country <> '' GROUP BY 1"""
+
+TRANSACTIONS_PER_RAW_CATEGORY_SQL = f"""WITH {_ROWS}
+SELECT category, count(*) AS transactions FROM d GROUP BY 1"""
+
+FLOW_COUNTS_PER_COUNTRY_YEAR_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country, t_year AS year,
+  count(*) FILTER (WHERE t_flow = 'Export') AS exports,
+  count(*) FILTER (WHERE t_flow = 'Import') AS imports,
+  count(*) FILTER (WHERE t_flow = 'Re-Export') AS re_exports,
+  count(*) FILTER (WHERE t_flow = 'Re-Import') AS re_imports,
+  count(*) FILTER (WHERE t_flow NOT IN ('Export', 'Import', 'Re-Export', 'Re-Import'))
+    AS other_flows,
+  count(*) AS total
+FROM d WHERE t_country <> '' AND t_year <> '' GROUP BY 1, 2"""
+
+THREE_COUNT_REPORTS_SQL = f"""WITH {_ROWS}
+SELECT 'country' AS report, t_country AS key, count(*) AS transactions FROM d
+WHERE t_country = 'Brazil' GROUP BY 2
+UNION ALL
+SELECT 'year', t_year, count(*) FROM d WHERE t_year <> '' GROUP BY 2
+UNION ALL
+SELECT 'category', t_category, count(*) FROM d WHERE t_category <> '' GROUP BY 2"""
+
+THREE_COUNT_REPORTS_ALL_COUNTRIES_SQL = f"""WITH {_ROWS}
+SELECT 'country' AS report, t_country AS key, count(*) AS transactions FROM d
+WHERE t_country <> '' GROUP BY 2
+UNION ALL
+SELECT 'year', t_year, count(*) FROM d WHERE t_year <> '' GROUP BY 2
+UNION ALL
+SELECT 'category', t_category, count(*) FROM d WHERE t_category <> '' GROUP BY 2"""
+
+DISTINCT_COMMODITIES_PER_COUNTRY_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country,
+  count(DISTINCT NULLIF(t_comm_code, '')) AS n_codes,
+  count(DISTINCT NULLIF(t_category, '')) AS n_categories,
+  count(*) AS transactions
+FROM d WHERE t_country <> '' GROUP BY 1"""
+
+COMMODITY_CATEGORY_CONFLICTS_SQL = f"""WITH {_ROWS},
+p AS (SELECT t_comm_code AS comm_code, t_category AS category, count(*) AS transactions
+      FROM d WHERE t_comm_code <> '' AND t_category <> '' GROUP BY 1, 2)
+SELECT comm_code, category, transactions, n_categories
+FROM (SELECT *, count(*) OVER (PARTITION BY comm_code) AS n_categories FROM p)
+WHERE n_categories >= 2"""

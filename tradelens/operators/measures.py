@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import is_finite, java_double, strict_double
 from tradelens.functions.text import equals_ignore_case, jtrim
-from tradelens.sources.fields import data_rows
+from tradelens.sources.fields import data_rows, sql_data_rows
 
 # Seeds of the original extremes jobs: the maximum started at the smallest
 # positive double and the minimum at the largest finite double.
@@ -229,3 +229,76 @@ def country_year_summary(lines: DataFrame) -> DataFrame:
         F.max(price).alias("max_price"),
         F.sum(amount).alias("total_amount"),
     )
+
+
+# Reference SQL (DuckDB, over a ``trade_lines`` view). Ignoring case is
+# stated as equality of lower(upper(text)).
+
+_ROWS = sql_data_rows()
+_NOT_NAN = "NOT isnan(p)"
+
+AVERAGE_PRICE_PER_YEAR_SQL = f"""WITH {_ROWS}
+SELECT year, avg(price_num) AS avg_price FROM d
+WHERE lower(upper(country)) = 'brazil' AND price_num IS NOT NULL GROUP BY 1"""
+
+AVERAGE_EXPORT_AMOUNT_PER_YEAR_SQL = f"""WITH {_ROWS}
+SELECT t_year AS year,
+  avg(CASE WHEN amount_num IS NULL THEN error('unparsable quantity') ELSE amount_num END)
+    AS avg_amount
+FROM d WHERE t_country = 'Brazil' AND t_flow = 'Export' AND t_amount <> '' GROUP BY 1"""
+
+PRICE_RANGE_FOR_COUNTRY_YEAR_SQL = f"""WITH {_ROWS},
+m AS (SELECT price_num AS p FROM d
+      WHERE lower(upper(country)) = 'brazil' AND year = '2016' AND price_num IS NOT NULL),
+a AS (SELECT max(p) FILTER (WHERE {_NOT_NAN}) AS hi, min(p) FILTER (WHERE {_NOT_NAN}) AS lo,
+        count(*) AS n FROM m)
+SELECT 'MAX' AS extreme, hi AS price FROM a WHERE n > 0
+UNION ALL SELECT 'MIN', lo FROM a WHERE n > 0"""
+
+_EXTREME_ROWS = f"""WITH {_ROWS},
+m AS (SELECT t_year AS year, t_country AS country, t_amount AS a,
+        CASE WHEN price_num IS NULL THEN error('unparsable price') ELSE price_num END AS p
+      FROM d WHERE t_price <> '' AND t_amount <> '')"""
+
+PRICE_EXTREMES_PER_YEAR_COUNTRY_SQL = f"""{_EXTREME_ROWS}
+SELECT year, country,
+  min(p) FILTER (WHERE {_NOT_NAN}) AS min_price,
+  first(a ORDER BY p, a) FILTER (WHERE {_NOT_NAN}) AS min_amount,
+  max(p) FILTER (WHERE {_NOT_NAN}) AS max_price,
+  first(a ORDER BY p DESC, a) FILTER (WHERE {_NOT_NAN}) AS max_amount
+FROM m GROUP BY 1, 2"""
+
+_LO = f"{_NOT_NAN} AND p < 1.7976931348623157e308"
+_HI = f"{_NOT_NAN} AND p > 4.9e-324"
+PRICE_EXTREMES_LEGACY_SQL = f"""{_EXTREME_ROWS}
+SELECT year, country,
+  coalesce(min(p) FILTER (WHERE {_LO}), 1.7976931348623157e308) AS min_price,
+  coalesce(first(a ORDER BY p, a) FILTER (WHERE {_LO}), '') AS min_amount,
+  coalesce(max(p) FILTER (WHERE {_HI}), 4.9e-324) AS max_price,
+  coalesce(first(a ORDER BY p DESC, a) FILTER (WHERE {_HI}), '') AS max_amount
+FROM m GROUP BY 1, 2"""
+
+AVERAGE_PRICE_PER_COUNTRY_YEAR_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country, t_year AS year, avg(price_num) AS avg_price, count(*) AS n_prices
+FROM d WHERE t_country <> '' AND price_num IS NOT NULL GROUP BY 1, 2"""
+
+AVERAGE_AMOUNT_PER_COUNTRY_YEAR_FLOW_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country, t_year AS year, t_flow AS flow, avg(amount_num) AS avg_amount,
+  count(amount_num) AS n_amounts, count(*) - count(amount_num) AS n_skipped
+FROM d WHERE t_country <> '' GROUP BY 1, 2, 3"""
+
+PRICE_RANGE_PER_COUNTRY_YEAR_SQL = f"""WITH {_ROWS},
+m AS (SELECT t_country AS country, t_year AS year, price_num AS p FROM d
+      WHERE t_country <> '' AND price_num IS NOT NULL)
+SELECT country, year, min(p) FILTER (WHERE {_NOT_NAN}) AS min_price,
+  max(p) FILTER (WHERE {_NOT_NAN}) AS max_price, count(*) AS n_prices
+FROM m GROUP BY 1, 2"""
+
+COUNTRY_YEAR_SUMMARY_SQL = f"""WITH {_ROWS},
+m AS (SELECT t_country AS country, t_year AS year,
+        CASE WHEN isfinite(price_num) THEN price_num END AS p,
+        CASE WHEN isfinite(amount_num) THEN amount_num END AS a
+      FROM d WHERE t_country <> '' AND t_year <> '')
+SELECT country, year, count(*) AS transactions, count(p) AS n_prices, avg(p) AS avg_price,
+  min(p) AS min_price, max(p) AS max_price, sum(a) AS total_amount
+FROM m GROUP BY 1, 2"""

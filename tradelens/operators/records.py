@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import finite_double, four_digit_year, java_double, measure_status
 from tradelens.functions.text import jtrim
 from tradelens.sources.fields import (
+    sql_data_rows,
+    sql_java_double,
+    sql_jtrim,
     FIELD_NAMES,
     data_rows,
     data_rows_with_value,
@@ -252,3 +255,79 @@ def stratified_sample_per_year(table: DataFrame, fraction: float = 0.01, seed: i
     rows = data_rows_with_value(table, keep=POSITION, fields=("year",))
     kept = rows.where(_unit_interval_hash(seed, *POSITION) < F.lit(fraction))
     return kept.select(*POSITION, jtrim("year").alias("year"), "value").dropDuplicates(POSITION)
+
+
+# Reference SQL (DuckDB, over a ``trade_lines`` view). Timestamps are
+# returned as UTC wall-clock times.
+
+_ROWS = sql_data_rows("source_file, byte_offset, landed_at")
+_NON_EMPTY_KEY = "t_country <> '' AND t_year <> '' AND t_comm_code <> '' AND t_flow <> ''"
+_WIDTH_SQL = "CASE WHEN rtrim(value, ';') = '' THEN 0 ELSE len(string_split(rtrim(value, ';'), ';')) END"
+
+SPLIT_TRADE_FIELDS_SQL = f"""WITH {_ROWS}
+SELECT source_file, byte_offset, {", ".join(FIELD_NAMES)} FROM d"""
+
+REJECTED_LINE_QUARANTINE_SQL = f"""SELECT source_file, byte_offset, value,
+  CASE WHEN starts_with(value, 'Country') THEN 'header' WHEN value = '' THEN 'empty'
+       ELSE 'width' END AS reason,
+  CAST(CASE WHEN starts_with(value, 'Country') THEN NULL ELSE {_WIDTH_SQL} END AS INT) AS fields
+FROM trade_lines
+WHERE starts_with(value, 'Country') OR {_WIDTH_SQL} <> 10"""
+
+PARSE_TRADE_MEASURES_SQL = f"""WITH {_ROWS}
+SELECT source_file, byte_offset, price_num AS price,
+  CASE WHEN t_price = '' THEN 'empty' WHEN price_num IS NOT NULL THEN 'ok'
+       ELSE 'invalid' END AS price_status,
+  amount_num AS amount,
+  CASE WHEN t_amount = '' THEN 'empty' WHEN amount_num IS NOT NULL THEN 'ok'
+       ELSE 'invalid' END AS amount_status
+FROM d"""
+
+DUPLICATE_TRADE_LINES_SQL = f"""WITH {_ROWS},
+p AS (SELECT value, source_file, byte_offset, min(landed_at) AS a, max(landed_at) AS b
+      FROM d GROUP BY 1, 2, 3)
+SELECT value, count(*) AS n_positions, count(DISTINCT source_file) AS n_files,
+  timezone('UTC', min(a)) AS first_landed_at, timezone('UTC', max(b)) AS last_landed_at
+FROM p GROUP BY 1 HAVING count(*) >= 2"""
+
+LATEST_TRADE_RECORDS_SQL = f"""WITH {_ROWS}
+SELECT t_country AS country, t_year AS year, t_comm_code AS comm_code, t_flow AS flow,
+  t_price AS price, t_amount AS amount, t_category AS category, source_file, byte_offset,
+  timezone('UTC', landed_at) AS landed_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY t_country, t_year, t_comm_code, t_flow
+        ORDER BY landed_at DESC, source_file DESC, byte_offset DESC) AS rn
+      FROM d WHERE {_NON_EMPTY_KEY})
+WHERE rn = 1"""
+
+_P5 = sql_jtrim("f[6]")
+_P8 = sql_jtrim("f[9]")
+FILE_QUALITY_REPORT_SQL = f"""WITH pos AS (
+  SELECT source_file, byte_offset, any_value(value) AS value, any_value(landed_at) AS landed_at,
+    count(*) AS copies
+  FROM trade_lines GROUP BY 1, 2),
+c AS (SELECT *, string_split(rtrim(value, ';'), ';') AS f,
+        CASE WHEN starts_with(value, 'Country') THEN 'header' WHEN value = '' THEN 'empty'
+             WHEN {_WIDTH_SQL} <> 10 THEN 'width' ELSE 'data' END AS outcome
+      FROM pos)
+SELECT source_file, timezone('UTC', any_value(landed_at)) AS landed_at, count(*) AS lines,
+  sum(copies) - count(*) AS repeated_rows,
+  count(*) FILTER (WHERE outcome = 'header') AS headers,
+  count(*) FILTER (WHERE outcome = 'empty') AS empty,
+  count(*) FILTER (WHERE outcome = 'width') AS bad_width,
+  count(*) FILTER (WHERE outcome = 'data') AS data_rows,
+  count(*) FILTER (WHERE outcome = 'data' AND {_P5} <> ''
+                   AND {sql_java_double(_P5)} IS NULL) AS bad_price,
+  count(*) FILTER (WHERE outcome = 'data' AND {_P8} <> ''
+                   AND {sql_java_double(_P8)} IS NULL) AS bad_amount,
+  count(*) FILTER (WHERE outcome = 'data' AND {sql_jtrim("f[10]")} = '') AS blank_category
+FROM c GROUP BY 1"""
+
+TOP_PRICED_ROWS_PER_YEAR_SQL = f"""WITH {_ROWS},
+u AS (SELECT DISTINCT source_file, byte_offset, t_year AS year, t_country AS country,
+        t_comm_code AS comm_code, price_num AS price
+      FROM d WHERE t_year <> '' AND isfinite(price_num))
+SELECT year, rank, price, country, comm_code, source_file, byte_offset FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year
+      ORDER BY price DESC, source_file, byte_offset) AS INT) AS rank FROM u)
+WHERE rank <= 10"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import java_double
 from tradelens.functions.text import fold_case, jtrim
-from tradelens.sources.fields import data_rows
+from tradelens.sources.fields import data_rows, sql_data_rows, sql_jtrim
 
 KEYS = ["country", "year", "flow"]
 
@@ -125,3 +125,38 @@ def request_average_prices(lines: DataFrame, requests: DataFrame) -> DataFrame:
     return both.select(
         "request_id", F.col("year"), (F.col("_sum") / F.col("_n")).alias("avg_price")
     )
+
+
+# Reference SQL (DuckDB, over ``trade_lines`` and ``report_requests``
+# views): every request is tested against every data row.
+
+_ROWS = sql_data_rows()
+_REQ_MATCH = (
+    f"(r.year IS NULL OR d.t_year = {sql_jtrim('r.year')}) "
+    f"AND (r.flow IS NULL OR d.t_flow = {sql_jtrim('r.flow')})"
+)
+
+REQUEST_TRANSACTION_COUNTS_SQL = f"""WITH {_ROWS}
+SELECT r.request_id, count(d.value) AS transactions
+FROM report_requests r LEFT JOIN d
+  ON (r.country IS NULL OR d.t_country = {sql_jtrim('r.country')}) AND {_REQ_MATCH}
+GROUP BY r.request_id"""
+
+REQUEST_PRICE_RANGES_SQL = f"""WITH {_ROWS},
+p AS (SELECT * FROM d WHERE price_num IS NOT NULL)
+SELECT r.request_id,
+  min(d.price_num) FILTER (WHERE NOT isnan(d.price_num)) AS min_price,
+  max(d.price_num) FILTER (WHERE NOT isnan(d.price_num)) AS max_price,
+  count(d.price_num) AS n_prices
+FROM report_requests r LEFT JOIN p AS d
+  ON (r.country IS NULL
+      OR lower(upper(d.t_country)) = lower(upper({sql_jtrim('r.country')})))
+  AND {_REQ_MATCH}
+GROUP BY r.request_id"""
+
+REQUEST_AVERAGE_PRICES_SQL = f"""WITH {_ROWS}
+SELECT r.request_id, d.t_year AS year, avg(d.price_num) AS avg_price
+FROM report_requests r JOIN d
+  ON (r.country IS NULL OR d.t_country = {sql_jtrim('r.country')}) AND {_REQ_MATCH}
+WHERE d.price_num IS NOT NULL
+GROUP BY 1, 2"""

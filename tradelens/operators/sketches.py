@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import finite_double
 from tradelens.functions.text import jtrim
 from tradelens.plans.lineage import cut_lineage
-from tradelens.sources.fields import data_rows
+from tradelens.sources.fields import data_rows, sql_data_rows
 
 
 def approx_distinct_commodities_per_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -166,3 +166,11 @@ def sigma_clipped_mean_price(lines: DataFrame, sigmas: float = 3.0) -> DataFrame
         (F.col("n_total") - F.col("n_kept")).alias("n_removed"),
         F.col("iterations").cast("int").alias("iterations"),
     )
+
+
+# Reference SQL (DuckDB, over a ``trade_lines`` view) for the exact
+# heavy-hitter counts.
+
+CATEGORY_HEAVY_HITTERS_SQL = f"""WITH {sql_data_rows()},
+c AS (SELECT t_category AS category, count(*) AS n FROM d WHERE t_category <> '' GROUP BY 1)
+SELECT category, n AS est_transactions FROM c WHERE n >= 0.02 * (SELECT sum(n) FROM c)"""

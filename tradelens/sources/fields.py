@@ -91,3 +91,46 @@ def data_rows_with_value(
     good = split.where(~is_header("value") & (F.size("_f") == WIDTH))
     index = {name: i for i, name in enumerate(FIELD_NAMES)}
     return good.select(*keep, "value", *[F.get("_f", index[n]).alias(n) for n in fields])
+
+
+# The same rules in DuckDB SQL, for reference queries that check the Spark
+# jobs. Lists are 1-based there.
+
+
+def sql_jtrim(expr: str) -> str:
+    """DuckDB: strip U+0000..U+0020 from both ends."""
+    return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def sql_java_double(t: str) -> str:
+    """DuckDB: already-trimmed text as a Java double, NULL when not a Java number."""
+    number = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?NaN') THEN 'NaN'::DOUBLE "
+        f"WHEN regexp_full_match({t}, '[+]?Infinity') THEN 'Infinity'::DOUBLE "
+        f"WHEN {t} = '-Infinity' THEN '-Infinity'::DOUBLE "
+        f"WHEN regexp_full_match({t}, '{number}') "
+        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END)"
+    )
+
+
+def sql_data_rows(keep: str = "") -> str:
+    """DuckDB CTE ``d``: data rows of ``trade_lines``.
+
+    Columns: the ten raw fields, ``t_<field>`` trimmed, and ``price_num``,
+    ``amount_num``, ``weight_num`` parsed as Java doubles; plus ``keep``.
+    """
+    extra = f"{keep}, " if keep else ""
+    raw = ", ".join(f"f[{i + 1}] AS {name}" for i, name in enumerate(FIELD_NAMES))
+    trimmed = ", ".join(f"{sql_jtrim(name)} AS t_{name}" for name in FIELD_NAMES)
+    parsed = ", ".join(
+        f"{sql_java_double('t_' + name)} AS {short}_num"
+        for name, short in (("price", "price"), ("amount", "amount"), ("weight_kg", "weight"))
+    )
+    split = (
+        f"SELECT {extra}value, string_split(rtrim(value, ';'), ';') AS f FROM trade_lines "
+        f"WHERE NOT starts_with(value, '{HEADER_PREFIX}')"
+    )
+    fields = f"SELECT {extra}value, {raw} FROM ({split}) WHERE len(f) = {WIDTH}"
+    with_trim = f"SELECT *, {trimmed} FROM ({fields})"
+    return f"d AS (SELECT *, {parsed} FROM ({with_trim}))"
