@@ -9,11 +9,15 @@ write or explain it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import analytics, counts, measures, records, requests, sketches
 from tradelens.plans import reports
+from tradelens.plans.lineage import checkpoint_root
 from tradelens.sources import archives
+from tradelens.streaming import jobs as streams
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -276,3 +280,71 @@ def load_landed_text_files(spark, tables_dir):
 
 def landed_archive_inventory(spark, tables_dir):
     return archives.archive_inventory(landed_files(spark, tables_dir))
+
+
+# Streaming jobs. They stream the trade-lines (or landed-files) table of
+# ``tables_dir`` and keep checkpoints and sinks in a fresh folder under the
+# session's shared checkpoint folder, unless ``out_dir`` is given.
+
+
+def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    if out_dir:
+        return out_dir
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir or pass out_dir for streaming jobs")
+    return f"{root.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
+def _table_glob(tables_dir: str, name: str) -> str:
+    # A file stream reads a folder or a glob; the bracket makes the table
+    # file a one-file glob.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_transactions_per_year(spark, tables_dir, out_dir=None):
+    return streams.stream_transactions_per_year(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "per_year", out_dir)
+    )
+
+
+def stream_country_counts_upsert(spark, tables_dir, out_dir=None):
+    return streams.stream_country_counts_upsert(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "per_country", out_dir)
+    )
+
+
+def stream_price_extremes_per_year_country(spark, tables_dir, out_dir=None):
+    return streams.stream_price_extremes_per_year_country(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "extremes", out_dir)
+    )
+
+
+def stream_dedupe_trade_lines(spark, tables_dir, out_dir=None):
+    return streams.stream_dedupe_trade_lines(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "dedupe", out_dir)
+    )
+
+
+def stream_landed_files_ingest(spark, tables_dir, out_dir=None):
+    return streams.stream_landed_files_ingest(
+        spark, _table_glob(tables_dir, "landed_files"), _run_dir(spark, "ingest", out_dir)
+    )
+
+
+def stream_latest_trade_records(spark, tables_dir, out_dir=None):
+    return streams.stream_latest_trade_records(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "latest", out_dir)
+    )
+
+
+def stream_rejected_line_quarantine(spark, tables_dir, out_dir=None):
+    return streams.stream_rejected_line_quarantine(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "quarantine", out_dir)
+    )
+
+
+def stream_hourly_landing_counts(spark, tables_dir, out_dir=None):
+    return streams.stream_hourly_landing_counts(
+        spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "hourly", out_dir)
+    )
