@@ -331,3 +331,15 @@ SELECT year, rank, price, country, comm_code, source_file, byte_offset FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY year
       ORDER BY price DESC, source_file, byte_offset) AS INT) AS rank FROM u)
 WHERE rank <= 10"""
+
+DISTINCT_POSITIONS_SQL = """SELECT DISTINCT source_file, byte_offset, value,
+  timezone('UTC', landed_at) AS landed_at FROM trade_lines"""
+
+CURATED_ROWS_SQL = f"""WITH {_ROWS}
+SELECT DISTINCT source_file, byte_offset, timezone('UTC', landed_at) AS landed_at,
+  t_country AS country,
+  CASE WHEN regexp_full_match(t_year, '[0-9]{{4}}') THEN CAST(t_year AS INT) END AS year,
+  t_comm_code AS comm_code, t_commodity AS commodity, t_flow AS flow, price_num AS price,
+  weight_num AS weight_kg, t_quantity_name AS quantity_name, amount_num AS amount,
+  t_category AS category
+FROM d"""

@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import analytics, counts, measures, records, requests, sketches
-from tradelens.plans import reports
+from tradelens.plans import curate, reports
 from tradelens.plans.lineage import checkpoint_root
-from tradelens.sources import archives
+from tradelens.sources import archives, compaction
 from tradelens.streaming import jobs as streams
 
 
@@ -348,3 +348,20 @@ def stream_hourly_landing_counts(spark, tables_dir, out_dir=None):
     return streams.stream_hourly_landing_counts(
         spark, _table_glob(tables_dir, "trade_lines"), _run_dir(spark, "hourly", out_dir)
     )
+
+
+# Jobs that write tables or files. Outputs go to a fresh folder under the
+# session's shared checkpoint folder unless ``out_dir`` is given.
+
+
+def curate_trade_table(spark, tables_dir, out_dir=None):
+    target = _run_dir(spark, "curated", out_dir)
+    curate.curate_trade_table(spark, trade_lines(spark, tables_dir), target)
+    return curate.read_curated(spark, target)
+
+
+def compact_trade_text(spark, tables_dir, out_dir=None, num_files=1, separator=None):
+    target = _run_dir(spark, "compacted", out_dir)
+    return compaction.compact_text_files(
+        landed_files(spark, tables_dir), f"{target}/text", num_files, separator
+    )

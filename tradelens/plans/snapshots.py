@@ -75,6 +75,15 @@ class SnapshotTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(head["data"])
 
+    def next_version(self) -> int:
+        head = self.latest()
+        return 0 if head is None else int(head["version"]) + 1
+
+    def new_folder(self, version: int, label: str = "") -> str:
+        """A fresh folder for this attempt's data; never reused."""
+        tag = f"-{label}" if label else ""
+        return f"{self.root}/{_DATA}/v{version:020d}{tag}-{uuid.uuid4().hex}"
+
     def commit(self, df: DataFrame, version: int, **info) -> bool:
         """Write ``df`` as version ``version``; False if that version was already committed.
 
@@ -83,9 +92,13 @@ class SnapshotTable:
         """
         if self.has_version(version):
             return False
-        data = f"{self.root}/{_DATA}/v{version:020d}-{uuid.uuid4().hex}"
+        data = self.new_folder(version)
         df.write.mode("errorifexists").parquet(data)
-        record = json.dumps({"version": version, "data": data, **info})
+        return self.commit_record(version, data=data, **info)
+
+    def commit_record(self, version: int, **record) -> bool:
+        """Publish a version whose data folders are already written."""
+        record = json.dumps({"version": version, **record})
         try:
             stream = self._fs.create(self._commit_path(version), False)
         except Exception:
