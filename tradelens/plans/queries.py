@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import analytics, counts, measures, records, requests, sketches
+from tradelens.operators import analytics, counts, measures, models, records, requests, sketches
 from tradelens.plans import curate, reports
 from tradelens.plans.lineage import checkpoint_root
 from tradelens.sources import archives, compaction
@@ -365,3 +365,32 @@ def compact_trade_text(spark, tables_dir, out_dir=None, num_files=1, separator=N
     return compaction.compact_text_files(
         landed_files(spark, tables_dir), f"{target}/text", num_files, separator
     )
+
+
+# Models.
+
+
+def category_from_code_classifier(spark, tables_dir):
+    predictions, _ = models.category_from_code_classifier(trade_lines(spark, tables_dir))
+    return predictions
+
+
+def category_classifier_accuracy(spark, tables_dir):
+    _, accuracy = models.category_from_code_classifier(trade_lines(spark, tables_dir))
+    return accuracy
+
+
+def country_trade_profile_clusters(spark, tables_dir):
+    return models.country_trade_profile_clusters(_values(spark, tables_dir))
+
+
+def price_anomaly_scores(spark, tables_dir):
+    return models.price_anomaly_scores(trade_lines(spark, tables_dir))
+
+
+def missing_amount_imputation(spark, tables_dir):
+    return models.missing_amount_imputation(trade_lines(spark, tables_dir))
+
+
+def export_value_forecast(spark, tables_dir):
+    return models.export_value_forecast(_values(spark, tables_dir))
