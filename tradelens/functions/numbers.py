@@ -10,22 +10,27 @@ extra spellings are rejected here so results do not depend on the engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import _col, jtrim
 
 
 def java_double(c: Column | str) -> Column:
-    """Parse text as a Java double; NULL when empty or not a Java number."""
+    """Parse text as a Java double; NULL when empty or not a Java number.
+
+    The cast trims U+0000..U+0020 itself, as Java does. The text is cast
+    once: expressions built on this one are often copied into several
+    filters, so its own size matters.
+    """
     text = _col(c)
-    parsed = jtrim(text).try_cast("double")
-    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    # A numeric literal that overflows to Infinity has digits; the spelled
-    # forms have none and must match Java's exact case.
-    spelled_ok = jtrim(text).rlike("^[+-]?(NaN|Infinity)$")
-    bad_special = special & ~text.rlike("[0-9]") & ~spelled_ok
-    return F.when(bad_special, F.lit(None).cast("double")).otherwise(parsed)
+    parsed = text.try_cast("double")
+    # Only spelled-out values contain an 'n' ('NaN' and 'Infinity', and the
+    # engine's extra 'inf' and 'nan'); numeric literals, hexadecimal ones
+    # included, never do. Overflowing literals still parse to Infinity.
+    spelled = text.contains("n") | text.contains("N")
+    exact = jtrim(text).rlike("^[+-]?(NaN|Infinity)$")
+    return F.when(spelled & ~exact, F.lit(None).cast("double")).otherwise(parsed)
 
 
 def measure_status(c: Column | str) -> Column:
@@ -53,8 +58,12 @@ def strict_double(c: Column | str, what: str = "number") -> Column:
 
 
 def is_finite(c: Column) -> Column:
-    """True for a non-NULL double that is neither NaN nor infinite."""
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    """True for a double that is neither NaN nor infinite (NULL for NULL).
+
+    ``x * 0`` is 0 exactly for finite ``x`` and NaN otherwise; the value is
+    referenced once.
+    """
+    return (c * F.lit(0.0)) == F.lit(0.0)
 
 
 def finite_double(c: Column | str) -> Column:
@@ -72,3 +81,16 @@ def four_digit_year(c: Column | str) -> Column:
     """The text as INT when it is exactly four ASCII digits, else NULL."""
     text = _col(c)
     return F.when(text.rlike("^[0-9]{4}$"), text.try_cast("int"))
+
+
+def evaluate_once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """Project ``keep`` plus ``columns``, evaluating each expression once per row.
+
+    Catalyst pushes a filter below the projection that defines a column and
+    copies the column's expression into the filter, once per reference: a
+    parsed price tested for NULL and sign would be parsed three times. A
+    one-row generator computes the expressions once; filters on them stay
+    above it, while filters on ``keep`` columns still reach the scan.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select(*keep, F.inline(packed))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import finite_double, four_digit_year
+from tradelens.functions.numbers import evaluate_once, finite_double, four_digit_year
 from tradelens.functions.text import jtrim
 from tradelens.operators.quantiles import exact_median
 from tradelens.sources.fields import data_rows, sql_data_rows
@@ -27,9 +27,7 @@ def _trimmed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def trade_balance_per_country_year(lines: DataFrame) -> DataFrame:
     """Export value, import value and their difference per country and year."""
     rows = _trimmed(lines, ("country", "year", "flow", "price"))
-    priced = rows.select(
-        "country", "year", "flow", finite_double("price").alias("price")
-    ).where(
+    priced = evaluate_once(rows, ["country", "year", "flow"], price=finite_double("price")).where(
         (F.col("country") != "")
         & (F.col("year") != "")
         & F.col("flow").isin(EXPORT, IMPORT)
@@ -44,11 +42,8 @@ def trade_balance_per_country_year(lines: DataFrame) -> DataFrame:
 
 def _export_values_by_int_year(lines: DataFrame) -> DataFrame:
     rows = _trimmed(lines, ("country", "year", "flow", "price"))
-    counted = rows.select(
-        "country",
-        four_digit_year("year").alias("year"),
-        finite_double("price").alias("price"),
-        "flow",
+    counted = evaluate_once(
+        rows, ["country", "flow"], year=four_digit_year("year"), price=finite_double("price")
     ).where(
         (F.col("flow") == EXPORT)
         & (F.col("country") != "")
@@ -91,9 +86,7 @@ def cumulative_exports_per_country(lines: DataFrame) -> DataFrame:
 def country_export_rank_per_year(lines: DataFrame) -> DataFrame:
     """Countries ranked by export value within each year, ties sharing a rank."""
     rows = _trimmed(lines, ("country", "year", "flow", "price"))
-    counted = rows.select(
-        "country", "year", "flow", finite_double("price").alias("price")
-    ).where(
+    counted = evaluate_once(rows, ["country", "year", "flow"], price=finite_double("price")).where(
         (F.col("flow") == EXPORT)
         & (F.col("country") != "")
         & (F.col("year") != "")
@@ -134,11 +127,11 @@ def _unit_rows(lines: DataFrame, positive_price: bool, extra: tuple[str, ...] =
     )
     keep = tuple(c for c in extra if c in ("source_file", "byte_offset"))
     rows = data_rows(lines, keep=keep, fields=fields)
-    typed = rows.select(
-        *keep,
-        *[jtrim(f).alias(f) for f in fields if f not in ("price", "amount")],
-        finite_double("price").alias("price"),
-        finite_double("amount").alias("amount"),
+    typed = evaluate_once(
+        rows,
+        [*keep, *[jtrim(f).alias(f) for f in fields if f not in ("price", "amount")]],
+        price=finite_double("price"),
+        amount=finite_double("amount"),
     )
     ok = F.col("price").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") > 0)
     if positive_price:
@@ -222,7 +215,7 @@ def country_year_coverage(lines: DataFrame) -> DataFrame:
 def price_histogram_per_category(lines: DataFrame) -> DataFrame:
     """Lines per category and decimal order of magnitude of a positive price."""
     rows = _trimmed(lines, ("category", "price"))
-    priced = rows.select("category", finite_double("price").alias("price")).where(
+    priced = evaluate_once(rows, ["category"], price=finite_double("price")).where(
         (F.col("category") != "") & (F.col("price") > 0)
     )
     return priced.groupBy("category", decimal_exponent(F.col("price")).alias("bucket")).agg(
@@ -261,7 +254,7 @@ def country_year_flow_cube(lines: DataFrame) -> DataFrame:
 def median_price_per_country_year(lines: DataFrame) -> DataFrame:
     """Exact median of finite prices per trimmed country and year."""
     rows = _trimmed(lines, ("country", "year", "price"))
-    priced = rows.select("country", "year", finite_double("price").alias("price")).where(
+    priced = evaluate_once(rows, ["country", "year"], price=finite_double("price")).where(
         (F.col("country") != "") & (F.col("year") != "") & F.col("price").isNotNull()
     )
     med = exact_median(priced, ["country", "year"], "price")

@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import is_finite, java_double, strict_double
+from tradelens.functions.numbers import evaluate_once, is_finite, java_double, strict_double
 from tradelens.functions.text import equals_ignore_case, jtrim
 from tradelens.sources.fields import data_rows, sql_data_rows
 
@@ -39,8 +39,8 @@ def average_price_per_year(lines: DataFrame, country: str = "Brazil") -> DataFra
     skipped; a NaN price makes its year's mean NaN.
     """
     rows = data_rows(lines, fields=("country", "year", "price"))
-    priced = rows.where(equals_ignore_case("country", country)).select(
-        "year", java_double("price").alias("price")
+    priced = evaluate_once(
+        rows.where(equals_ignore_case("country", country)), ["year"], price=java_double("price")
     )
     return (
         priced.where(F.col("price").isNotNull())
@@ -71,10 +71,10 @@ def average_export_amount_per_year(
 def average_price_per_country_year(lines: DataFrame) -> DataFrame:
     """Mean parsed price per trimmed country and trimmed year."""
     rows = data_rows(lines, fields=("country", "year", "price"))
-    priced = rows.select(
-        jtrim("country").alias("country"),
-        jtrim("year").alias("year"),
-        java_double("price").alias("price"),
+    priced = evaluate_once(
+        rows,
+        [jtrim("country").alias("country"), jtrim("year").alias("year")],
+        price=java_double("price"),
     ).where((F.col("country") != "") & F.col("price").isNotNull())
     return priced.groupBy("country", "year").agg(
         F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n_prices")
@@ -111,9 +111,11 @@ def price_range_for_country_year(
     a minimum the largest finite double, else the seed is reported.
     """
     rows = data_rows(lines, fields=("country", "year", "price"))
-    matched = rows.where(
-        equals_ignore_case("country", country) & (F.col("year") == F.lit(year))
-    ).select(java_double("price").alias("p"))
+    matched = evaluate_once(
+        rows.where(equals_ignore_case("country", country) & (F.col("year") == F.lit(year))),
+        [],
+        p=java_double("price"),
+    )
     p = F.col("p")
     if legacy_extremes:
         # Spark orders NaN above every number, so NaN is excluded explicitly.
@@ -197,10 +199,10 @@ def price_extremes_legacy(lines: DataFrame) -> DataFrame:
 def price_range_per_country_year(lines: DataFrame) -> DataFrame:
     """Highest and lowest non-NaN price per trimmed country and year."""
     rows = data_rows(lines, fields=("country", "year", "price"))
-    priced = rows.select(
-        jtrim("country").alias("country"),
-        jtrim("year").alias("year"),
-        java_double("price").alias("price"),
+    priced = evaluate_once(
+        rows,
+        [jtrim("country").alias("country"), jtrim("year").alias("year")],
+        price=java_double("price"),
     ).where((F.col("country") != "") & F.col("price").isNotNull())
     p = F.col("price")
     return priced.groupBy("country", "year").agg(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import finite_double, four_digit_year
+from tradelens.functions.numbers import evaluate_once, finite_double, four_digit_year
 from tradelens.functions.text import jtrim
 from tradelens.operators.records import POSITION, distinct_positions
 from tradelens.sources.fields import data_rows
@@ -166,14 +166,17 @@ def price_anomaly_scores(table: DataFrame, accuracy: int = 10000) -> DataFrame:
         table, keep=POSITION,
         fields=("country", "year", "comm_code", "flow", "price", "amount"),
     )
-    typed = rows.select(
-        *POSITION,
-        jtrim("country").alias("country"),
-        jtrim("year").alias("year"),
-        jtrim("comm_code").alias("comm_code"),
-        jtrim("flow").alias("flow"),
-        finite_double("price").alias("price"),
-        finite_double("amount").alias("amount"),
+    typed = evaluate_once(
+        rows,
+        [
+            *POSITION,
+            jtrim("country").alias("country"),
+            jtrim("year").alias("year"),
+            jtrim("comm_code").alias("comm_code"),
+            jtrim("flow").alias("flow"),
+        ],
+        price=finite_double("price"),
+        amount=finite_double("amount"),
     ).where((F.col("price") > 0) & (F.col("comm_code") != ""))
     unit = F.when(F.col("amount") > 0, F.col("price") / F.col("amount")).otherwise(F.col("price"))
     scored = typed.withColumn("unit_value", unit).withColumn("_x", F.log(F.col("unit_value")))
@@ -215,14 +218,17 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
         distinct_positions(table), keep=POSITION,
         fields=("comm_code", "price", "weight_kg", "quantity_name", "amount"),
     )
-    typed = rows.select(
-        *POSITION,
-        jtrim("comm_code").alias("comm_code"),
-        jtrim("quantity_name").alias("unit"),
-        finite_double("price").alias("price"),
-        finite_double("weight_kg").alias("weight"),
-        finite_double("amount").alias("amount"),
-        (jtrim("amount") == "").alias("blank"),
+    typed = evaluate_once(
+        rows,
+        [
+            *POSITION,
+            jtrim("comm_code").alias("comm_code"),
+            jtrim("quantity_name").alias("unit"),
+            (jtrim("amount") == "").alias("blank"),
+        ],
+        price=finite_double("price"),
+        weight=finite_double("weight_kg"),
+        amount=finite_double("amount"),
     )
     known = typed.where(F.col("amount") > 0)
     per_kg = F.when(F.col("weight") > 0, F.col("amount") / F.col("weight"))
@@ -264,11 +270,11 @@ def export_value_forecast(lines: DataFrame) -> DataFrame:
     Countries with one year of exports forecast that year's value.
     """
     rows = data_rows(lines, fields=("country", "year", "flow", "price"))
-    counted = rows.select(
-        jtrim("country").alias("country"),
-        four_digit_year(jtrim("year")).alias("year"),
-        jtrim("flow").alias("flow"),
-        finite_double("price").alias("price"),
+    counted = evaluate_once(
+        rows,
+        [jtrim("country").alias("country"), jtrim("flow").alias("flow")],
+        year=four_digit_year(jtrim("year")),
+        price=finite_double("price"),
     ).where(
         (F.col("flow") == "Export") & (F.col("country") != "") & F.col("year").isNotNull()
         & F.col("price").isNotNull()

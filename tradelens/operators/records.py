@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import finite_double, four_digit_year, java_double, measure_status
+from tradelens.functions.numbers import (
+    evaluate_once,
+    finite_double,
+    four_digit_year,
+    java_double,
+    measure_status,
+)
 from tradelens.functions.text import jtrim
 from tradelens.sources.fields import (
     sql_data_rows,
@@ -220,12 +226,15 @@ def top_priced_rows_per_year(table: DataFrame, k: int = 10) -> DataFrame:
     the limit.
     """
     rows = data_rows(table, keep=POSITION, fields=("country", "year", "comm_code", "price"))
-    priced = rows.select(
-        *POSITION,
-        jtrim("year").alias("year"),
-        jtrim("country").alias("country"),
-        jtrim("comm_code").alias("comm_code"),
-        finite_double("price").alias("price"),
+    priced = evaluate_once(
+        rows,
+        [
+            *POSITION,
+            jtrim("year").alias("year"),
+            jtrim("country").alias("country"),
+            jtrim("comm_code").alias("comm_code"),
+        ],
+        price=finite_double("price"),
     ).where((F.col("year") != "") & F.col("price").isNotNull())
     order = Window.partitionBy("year").orderBy(
         F.col("price").desc(), F.col("source_file"), F.col("byte_offset")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import java_double
+from tradelens.functions.numbers import evaluate_once, java_double
 from tradelens.functions.text import fold_case, jtrim
 from tradelens.sources.fields import data_rows, sql_data_rows, sql_jtrim
 
@@ -56,7 +56,7 @@ def _line_keys(lines: DataFrame, fold_country: bool, with_price: bool) -> DataFr
         country = fold_case(country)
     cols = [country.alias("country"), jtrim("year").alias("year"), jtrim("flow").alias("flow")]
     if with_price:
-        cols.append(java_double("price").alias("price"))
+        return evaluate_once(rows, cols, price=java_double("price"))
     return rows.select(*cols)
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import finite_double
+from tradelens.functions.numbers import evaluate_once, finite_double
 from tradelens.functions.text import jtrim
 from tradelens.plans.lineage import cut_lineage
 from tradelens.sources.fields import data_rows, sql_data_rows
@@ -42,7 +42,7 @@ def approx_price_quantiles_per_year(lines: DataFrame, accuracy: int = 10000) ->
     The rank error of each quantile is at most ``n / accuracy``.
     """
     rows = data_rows(lines, fields=("year", "price"))
-    priced = rows.select(jtrim("year").alias("year"), finite_double("price").alias("price")).where(
+    priced = evaluate_once(rows, [jtrim("year").alias("year")], price=finite_double("price")).where(
         (F.col("year") != "") & F.col("price").isNotNull()
     )
     agg = priced.groupBy("year").agg(
@@ -125,10 +125,10 @@ def sigma_clipped_mean_price(lines: DataFrame, sigmas: float = 3.0) -> DataFrame
     """
     rows = data_rows(lines, fields=("comm_code", "year", "price"))
     keys = ["comm_code", "year"]
-    priced = rows.select(
-        jtrim("comm_code").alias("comm_code"),
-        jtrim("year").alias("year"),
-        finite_double("price").alias("price"),
+    priced = evaluate_once(
+        rows,
+        [jtrim("comm_code").alias("comm_code"), jtrim("year").alias("year")],
+        price=finite_double("price"),
     ).where((F.col("comm_code") != "") & (F.col("year") != "") & F.col("price").isNotNull())
 
     original = priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_total"))
