@@ -190,3 +190,21 @@ def test_exact_median_with_one_hot_group(spark):
     assert got["even"] == (2.5, 2)
     assert got["one"] == (7.0, 1)
     assert got["dups"] == (2.0, 9)
+
+
+def test_sigma_clipping_keeps_identical_prices(spark):
+    # Three equal prices whose floating mean is not exactly the price.
+    values = [f"X;2016;D;x;Export;0.1;1;kg;1;c" for _ in range(3)]
+    row = sketches.sigma_clipped_mean_price(lines(spark, values)).collect()[0]
+    assert (row.n_kept, row.n_removed, row.iterations, row.std) == (3, 0, 1, 0.0)
+
+
+def test_sigma_clipping_distributed_rounds_match(spark):
+    rng = np.random.default_rng(5)
+    prices = [float(x) for x in rng.normal(50, 3, 300)] + [400.0, 900.0, 5000.0]
+    values = [f"X;2016;E;x;Export;{p!r};1;kg;1;c" for p in prices]
+    # A bound of 10 rows per task sends this group through distributed rounds.
+    row = sketches.sigma_clipped_mean_price(lines(spark, values), max_rows_per_task=10).collect()[0]
+    m, s, n, passes = _clip(prices)
+    assert math.isclose(row.mean, m, rel_tol=1e-9) and math.isclose(row.std, s, rel_tol=1e-9)
+    assert (row.n_kept, row.n_removed, row.iterations) == (n, len(prices) - n, passes)

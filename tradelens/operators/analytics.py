@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import evaluate_once, finite_double, four_digit_year
 from tradelens.functions.text import jtrim
 from tradelens.operators.quantiles import exact_median
+from tradelens.plans.lineage import cut_lineage
 from tradelens.sources.fields import data_rows, sql_data_rows
 
 EXPORT = "Export"
@@ -272,14 +273,18 @@ def unit_value_outliers(
     rows = _unit_rows(
         lines, positive_price=True, extra=("source_file", "byte_offset")
     ).where((F.col("comm_code") != "") & (F.col("year") != ""))
-    unit = rows.select(
-        "source_file",
-        "byte_offset",
-        "comm_code",
-        "year",
-        (F.col("price") / F.col("amount")).alias("unit_value"),
+    unit = cut_lineage(
+        rows.select(
+            "source_file",
+            "byte_offset",
+            "comm_code",
+            "year",
+            (F.col("price") / F.col("amount")).alias("unit_value"),
+        )
+    )
+    med = exact_median(unit, ["comm_code", "year"], "unit_value", materialize=False).where(
+        F.col("n") >= min_rows
     )
-    med = exact_median(unit, ["comm_code", "year"], "unit_value").where(F.col("n") >= min_rows)
     joined = unit.join(med.select("comm_code", "year", "median"), ["comm_code", "year"])
     ratio = F.col("unit_value") / F.col("median")
     return joined.select(

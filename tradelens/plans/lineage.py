@@ -1,15 +1,19 @@
-"""Cutting lineage in iterative jobs.
-
-Iterative jobs (repeated clipping, merges over many runs) checkpoint their
-intermediate tables to the shared folder the cluster names in
-``spark.checkpoint.dir``, so a lost executor never forces a replay of
-every earlier pass. Without that setting, intermediates are persisted to
-memory and disk instead; Spark then recomputes a lost block from its
-lineage.
+"""Cutting lineage in iterative and multi-pass jobs.
+
+Iterative jobs (repeated clipping) and jobs that read one intermediate
+several times (exact medians) write it as a Parquet table under the shared
+folder the cluster names in ``spark.checkpoint.dir`` and read it back: the
+intermediate is computed once, later passes read narrow columnar files, and
+a lost executor never forces a replay of earlier passes. (An eager
+``DataFrame.checkpoint`` would compute its input twice: once to count, once
+to write.) Without that setting, intermediates are persisted to memory and
+disk instead, and Spark recomputes a lost block from its lineage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +32,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     root = checkpoint_root(spark)
     if root:
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-            spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
+        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
