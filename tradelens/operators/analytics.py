@@ -244,10 +244,15 @@ def country_year_flow_cube(lines: DataFrame) -> DataFrame:
     keyed = rows.select(
         "country", "year", "flow", finite_double("price").alias("price")
     ).where((F.col("country") != "") & (F.col("year") != "") & (F.col("flow") != ""))
-    cube = keyed.cube("country", "year", "flow").agg(
+    # Aggregate at the finest level first: the cube then expands one row
+    # per (country, year, flow) eight ways instead of every trade line.
+    finest = keyed.groupBy("country", "year", "flow").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_v")
+    )
+    cube = finest.cube("country", "year", "flow").agg(
         F.grouping_id().cast("int").alias("level"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("value"),
+        F.sum("_n").alias("transactions"),
+        F.coalesce(F.sum("_v"), F.lit(0.0)).alias("value"),
     )
     return cube.select("country", "year", "flow", "level", "transactions", "value")
 

@@ -2,10 +2,11 @@
 
 A request names a country, a year and a flow, each possibly NULL for
 "every". Rather than testing every line against every request, the lines
-are aggregated once over all subsets of (country, year, flow) and each
-request looks up its subset with an equi-join. The aggregate is bounded by
-the number of distinct keys, not by the number of lines, and the request
-table joins it without touching raw rows.
+are aggregated once per (country, year, flow), that aggregate is rolled up
+over all subsets of the three keys, and each request looks up its subset
+with an equi-join. Both aggregates are bounded by the number of distinct
+keys, not by the number of lines, and the request table joins them
+without touching raw rows.
 """
 
 from __future__ import annotations
@@ -62,10 +63,13 @@ def _line_keys(lines: DataFrame, fold_country: bool, with_price: bool) -> DataFr
 
 def request_transaction_counts(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Matching data-row count for every request, 0 when nothing matches."""
-    cube = (
+    finest = (
         _line_keys(lines, fold_country=False, with_price=False)
-        .cube(*KEYS)
-        .agg(F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("n"))
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    cube = finest.cube(*KEYS).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("_n").alias("n")
     )
     matched = _match(cube, _request_keys(requests, fold_country=False))
     return matched.select("request_id", F.coalesce(F.col("n"), F.lit(0)).alias("transactions"))
@@ -77,11 +81,14 @@ def request_price_ranges(lines: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("price").isNotNull()
     )
     p = F.when(~F.isnan("price"), F.col("price"))
-    cube = priced.cube(*KEYS).agg(
+    finest = priced.groupBy(*KEYS).agg(
+        F.min(p).alias("_lo"), F.max(p).alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    cube = finest.cube(*KEYS).agg(
         F.grouping_id().cast("int").alias("level"),
-        F.min(p).alias("min_price"),
-        F.max(p).alias("max_price"),
-        F.count(F.lit(1)).alias("n"),
+        F.min("_lo").alias("min_price"),
+        F.max("_hi").alias("max_price"),
+        F.sum("_n").alias("n"),
     )
     matched = _match(cube, _request_keys(requests, fold_country=True))
     return matched.select(
@@ -101,12 +108,13 @@ def request_average_prices(lines: DataFrame, requests: DataFrame) -> DataFrame:
     priced = _line_keys(lines, fold_country=False, with_price=True).where(
         F.col("price").isNotNull()
     )
-    sets = priced.groupingSets(
+    finest = priced.groupBy(*KEYS).agg(F.sum("price").alias("_s"), F.count(F.lit(1)).alias("_c"))
+    sets = finest.groupingSets(
         [["country", "year", "flow"], ["country", "year"], ["year", "flow"], ["year"]], *KEYS
     ).agg(
         F.grouping_id().cast("int").alias("level"),
-        F.sum("price").alias("_sum"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum("_s").alias("_sum"),
+        F.sum("_c").alias("_n"),
     )
     keys = _request_keys(requests, fold_country=False)
     # Drop the year bit: it is never rolled up here.
