@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import evaluate_once, finite_double, four_digit_year
 from tradelens.functions.text import jtrim
 from tradelens.operators.records import POSITION, distinct_positions
+from tradelens.plans.lineage import cut_lineage
 from tradelens.sources.fields import data_rows
 
 
@@ -130,7 +131,9 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    shares = country_category_shares(lines)
+    # One pass over the lines; the small share table feeds the category
+    # index, the features and every k-means round.
+    shares = cut_lineage(country_category_shares(lines))
     index = shares.select("category").distinct().withColumn(
         "idx", F.dense_rank().over(Window.orderBy("category")) - 1
     )
@@ -145,7 +148,9 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     def to_vector(cells):
         return SparseVector(width, [c["idx"] for c in cells], [c["share"] for c in cells])
 
-    features = per_country.withColumn("features", F.udf(to_vector, VectorUDT())("_cells"))
+    features = cut_lineage(
+        per_country.withColumn("features", F.udf(to_vector, VectorUDT())("_cells"))
+    )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select(
         "country", F.col("cluster").cast("int"), "lines", F.col("_top.category").alias("top_category")
