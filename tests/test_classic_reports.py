@@ -1,4 +1,4 @@
-"""The eight original report jobs on small hand-made feeds.
+"""The eight classic report jobs on small hand-made feeds.
 
 Every row below is invented for the tests. Expected lines were worked out
 by hand from the jobs' rules: which rows each job keeps, how it trims and

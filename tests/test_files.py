@@ -12,7 +12,7 @@ import os
 import tarfile
 import zipfile
 
-from tests.test_original_reports import CLEAN
+from tests.test_classic_reports import CLEAN
 from tradelens.operators import counts
 from tradelens.sources import archives, compaction
 

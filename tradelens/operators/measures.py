@@ -21,7 +21,7 @@ from tradelens.functions.numbers import evaluate_once, is_finite, java_double, s
 from tradelens.functions.text import equals_ignore_case, jtrim
 from tradelens.sources.fields import data_rows, sql_data_rows
 
-# Seeds of the original extremes jobs: the maximum started at the smallest
+# Seeds of the legacy extremes reports: the maximum started at the smallest
 # positive double and the minimum at the largest finite double.
 LEGACY_MAX_SEED = 4.9e-324
 LEGACY_MIN_SEED = sys.float_info.max
@@ -106,7 +106,7 @@ def price_range_for_country_year(
     """Highest and lowest price for one country and raw year, as two rows.
 
     ``extreme`` is 'MAX' or 'MIN'. NaN never wins; when every price is NaN
-    both prices are NULL. With ``legacy_extremes`` the original job's seeds
+    both prices are NULL. With ``legacy_extremes`` the legacy report's seeds
     come back instead: a maximum must beat the smallest positive double and
     a minimum the largest finite double, else the seed is reported.
     """
@@ -176,7 +176,7 @@ def price_extremes_per_year_country(lines: DataFrame, legacy_extremes: bool = Fa
     Rows with a blank price or amount are dropped; any other price that is
     not a Java number fails the query. Amounts stay text (``0042`` stays).
     A group whose prices are all NaN has four NULLs, or with
-    ``legacy_extremes`` the original job's seed values and empty amounts.
+    ``legacy_extremes`` the legacy report's seed values and empty amounts.
     """
     rows = data_rows(lines, fields=("country", "year", "price", "amount"))
     present = rows.select(
@@ -192,7 +192,7 @@ def price_extremes_per_year_country(lines: DataFrame, legacy_extremes: bool = Fa
 
 
 def price_extremes_legacy(lines: DataFrame) -> DataFrame:
-    """:func:`price_extremes_per_year_country` with the original job's seeds."""
+    """:func:`price_extremes_per_year_country` with the legacy report's seeds."""
     return price_extremes_per_year_country(lines, legacy_extremes=True)
 
 

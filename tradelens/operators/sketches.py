@@ -10,7 +10,6 @@ from __future__ import annotations
 import itertools
 import unicodedata
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -33,7 +33,7 @@ def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_lines(spark, tables_dir).select("value")
 
 
-# The original report jobs.
+# The classic report jobs.
 
 
 def country_transaction_count(spark, tables_dir):
