@@ -127,3 +127,44 @@ def test_hourly_counts_close_after_watermark(spark, scratch_dir):
     # dropped; the last file's hour is within a day of the newest landing
     # and stays open.
     assert hours == {T0: 6, T0 + dt.timedelta(hours=3): 5}
+
+
+def test_landed_files_ingest_from_a_folder(spark, scratch_dir):
+    import gzip
+    import io
+    import zipfile
+
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    out = os.path.join(scratch_dir, "out")
+
+    def land(name, data):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("data/m.csv", "z1\r\nz2")
+    land("a.csv", b"\xef\xbb\xbfh\r\na1\ra2\n")
+    land("b.zip", buf.getvalue())
+    query, _ = streams.landed_files_ingest_query(
+        streams.raw_file_stream(spark, folder, max_files_per_trigger=1), out
+    )
+    query.awaitTermination()
+    land("c.csv.gz", gzip.compress(b"c1\n"))
+    land("d.zip", b"PK\x03\x04 truncated")
+    query, sink = streams.landed_files_ingest_query(
+        streams.raw_file_stream(spark, folder, max_files_per_trigger=1), out
+    )
+    query.awaitTermination()
+    rows = spark.read.parquet(sink).collect()
+    lines_ = sorted(
+        (os.path.basename(r.path), r.member, r.line_no, r.value) for r in rows if r.route == "lines"
+    )
+    assert lines_ == [
+        ("a.csv", None, 1, "h"), ("a.csv", None, 2, "a1"), ("a.csv", None, 3, "a2"),
+        ("b.zip", "data/m.csv", 1, "z1"), ("b.zip", "data/m.csv", 2, "z2"),
+        ("c.csv.gz", None, 1, "c1"),
+    ]
+    bad = [os.path.basename(r.path) for r in rows if r.route == "quarantine"]
+    assert bad == ["d.zip"]

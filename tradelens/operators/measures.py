@@ -134,7 +134,7 @@ def price_range_for_country_year(
     return agg.unpivot([], ["MAX", "MIN"], "extreme", "price")
 
 
-def _extremes(priced: DataFrame, keys: list[str], legacy: bool) -> DataFrame:
+def extremes_with_amounts(priced: DataFrame, keys: list[str], legacy: bool) -> DataFrame:
     """Lowest and highest price per key, each with the amount of its row.
 
     The minimum is ``min(struct(price, amount))`` and the maximum
@@ -188,7 +188,7 @@ def price_extremes_per_year_country(lines: DataFrame, legacy_extremes: bool = Fa
     priced = present.select(
         "year", "country", strict_double("price_text", "price").alias("price"), "amount"
     )
-    return _extremes(priced, ["year", "country"], legacy_extremes)
+    return extremes_with_amounts(priced, ["year", "country"], legacy_extremes)
 
 
 def price_extremes_legacy(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.functions.numbers import java_double
 from tradelens.functions.text import jtrim
-from tradelens.operators.measures import _extremes
+from tradelens.operators.measures import extremes_with_amounts
 from tradelens.operators.records import CURRENT_STATE_COLUMNS, keyed_versions, latest_versions
 from tradelens.plans.snapshots import SnapshotTable
 from tradelens.sources.archives import decode_landed_files
@@ -62,7 +62,15 @@ def raw_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """New files landing in ``folder``, read as bytes in the landed-files layout."""
-    reader = spark.readStream.format("binaryFile")
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("modificationTime", T.TimestampType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    )
+    reader = spark.readStream.format("binaryFile").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
@@ -188,7 +196,7 @@ def price_extremes_queries(stream: DataFrame, out_dir: str, once: bool = True):
     bad = parsed.where(F.col("price").isNull()).select(
         *POSITION, "year", "country", F.col("price_text").alias("price"), "amount"
     )
-    extremes = _extremes(good, ["year", "country"], legacy=False)
+    extremes = extremes_with_amounts(good, ["year", "country"], legacy=False)
     table_dir, checkpoint = _paths(out_dir, "price_extremes")
     quarantine_dir, quarantine_checkpoint = _paths(out_dir, "price_quarantine")
     table = SnapshotTable(stream.sparkSession, table_dir)
