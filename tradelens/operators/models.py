@@ -95,7 +95,8 @@ def category_from_code_classifier(table: DataFrame) -> tuple[DataFrame, DataFram
     Labelled rows whose byte offset is a multiple of ten are held out from
     training and scored.
     """
-    rows = _labelled_rows(table)
+    # Read by three model tables, the held-out check and the predictions.
+    rows = cut_lineage(_labelled_rows(table))
     labelled = rows.where(F.col("category") != "")
     train = labelled.where(F.col("byte_offset") % 10 != 0)
     model = fit_category_classifier(train)
@@ -184,7 +185,10 @@ def price_anomaly_scores(table: DataFrame, accuracy: int = 10000) -> DataFrame:
         amount=finite_double("amount"),
     ).where((F.col("price") > 0) & (F.col("comm_code") != ""))
     unit = F.when(F.col("amount") > 0, F.col("price") / F.col("amount")).otherwise(F.col("price"))
-    scored = typed.withColumn("unit_value", unit).withColumn("_x", F.log(F.col("unit_value")))
+    # Read by three aggregates and the final join: parsed once, written once.
+    scored = cut_lineage(
+        typed.withColumn("unit_value", unit).withColumn("_x", F.log(F.col("unit_value")))
+    )
     group = ["comm_code", "year", "flow"]
     centre = scored.groupBy(*group).agg(
         F.percentile_approx("_x", 0.5, accuracy).alias("_med"), F.count(F.lit(1)).alias("group_rows")
@@ -235,6 +239,8 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
         weight=finite_double("weight_kg"),
         amount=finite_double("amount"),
     )
+    # Read by two ratio aggregates and the scoring pass: parsed once.
+    typed = cut_lineage(typed)
     known = typed.where(F.col("amount") > 0)
     per_kg = F.when(F.col("weight") > 0, F.col("amount") / F.col("weight"))
     per_usd = F.when(F.col("price") > 0, F.col("amount") / F.col("price"))
