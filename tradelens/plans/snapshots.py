@@ -38,32 +38,34 @@ class SnapshotTable:
     def _commit_path(self, version: int):
         return self._Path(f"{self.root}/{_COMMITS}/{version:020d}.json")
 
-    def commits(self) -> list[dict]:
-        """Every commit record, oldest first."""
+    def _commit_names(self) -> list[str]:
         folder = self._Path(f"{self.root}/{_COMMITS}")
         if not self._fs.exists(folder):
             return []
-        names = sorted(
+        return sorted(
             s.getPath().getName()
             for s in self._fs.listStatus(folder)
             if s.getPath().getName().endswith(".json")
         )
-        out = []
-        for name in names:
-            stream = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{name}"))
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                )
-                text = "".join(iter(reader.readLine, None))
-            finally:
-                stream.close()
-            out.append(json.loads(text))
-        return out
+
+    def _read_commit(self, name: str) -> dict:
+        stream = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{name}"))
+        try:
+            jio = self.spark.sparkContext._jvm.java.io
+            reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def commits(self) -> list[dict]:
+        """Every commit record, oldest first."""
+        return [self._read_commit(name) for name in self._commit_names()]
 
     def latest(self) -> dict | None:
-        found = self.commits()
-        return found[-1] if found else None
+        """The newest commit record; only that one file is read."""
+        names = self._commit_names()
+        return self._read_commit(names[-1]) if names else None
 
     def has_version(self, version: int) -> bool:
         return bool(self._fs.exists(self._commit_path(version)))
