@@ -137,3 +137,18 @@ def test_compact_folder_takes_direct_children_only(spark, scratch_dir):
             f.write(body)
     rows = compaction.compact_folder(spark, src, os.path.join(scratch_dir, "dst"))
     assert [r.value for r in rows.orderBy("seq").collect()] == ["x1", "y1", "y2"]
+
+
+def test_text_files_read_from_a_folder(spark, scratch_dir):
+    from tradelens.sources.lines import read_binary_files
+
+    folder = os.path.join(scratch_dir, "drop")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"\xef\xbb\xbfh\r\n1\r2")
+    with open(os.path.join(folder, "b.csv.gz"), "wb") as f:
+        f.write(gzip.compress(b"x\ny\n"))
+    rows = archives.text_file_lines(read_binary_files(spark, f"{folder}/*"))
+    got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in rows.collect())
+    assert got == [("a.csv", 1, "h"), ("a.csv", 2, "1"), ("a.csv", 3, "2"),
+                   ("b.csv.gz", 1, "x"), ("b.csv.gz", 2, "y")]
