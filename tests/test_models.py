@@ -75,3 +75,17 @@ def test_clusters_cover_every_country(spark):
         lines(spark, values), k=2).collect()}
     assert set(got) == {"A", "B", "C"}
     assert got["A"] == got["B"] != got["C"]
+
+
+def test_classifier_falls_back_to_overall_label_and_imputes_without_measures(spark):
+    t = dt.datetime(2024, 1, 1)
+    values = [
+        "A;2016;010101;fish;Export;1;1;kg;4;01_fish",
+        "A;2016;010102;fish;Export;1;1;kg;6;01_fish",
+        "A;2016;770000;zzz;Export;;;kg;;   ",  # unseen code, chapter and words; no measures
+    ]
+    rows = [("f", 10 * i + 1, v, t) for i, v in enumerate(values)]
+    predictions, _ = models.category_from_code_classifier(trade_table(spark, rows))
+    assert [r.predicted_category for r in predictions.collect()] == ["01_fish"]
+    imputed = models.missing_amount_imputation(trade_table(spark, rows)).collect()
+    assert [(r.predicted_amount, r.method) for r in imputed] == [(4.0, "median_by_unit")]

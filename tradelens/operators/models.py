@@ -59,11 +59,13 @@ def fit_category_classifier(train: DataFrame) -> dict[str, DataFrame]:
         "category",
     ).where(F.length("word") > 2)
     by_word = _majority(words, "word")
-    return {"code": by_code, "chapter": by_chapter, "word": by_word}
+    overall = _majority(train.withColumn("_all", F.lit(1)), "_all")
+    return {"code": by_code, "chapter": by_chapter, "word": by_word, "overall": overall}
 
 
 def apply_category_classifier(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Predicted category per row: by code, else chapter, else most telling word."""
+    """Predicted category per row: by code, else chapter, else most telling word,
+    else the most frequent label overall, so every prediction is a known label."""
     words = rows.select(
         *POSITION,
         F.explode(F.array_distinct(F.split("commodity", r"[^\p{L}\p{N}]+"))).alias("word"),
@@ -77,9 +79,14 @@ def apply_category_classifier(model: dict[str, DataFrame], rows: DataFrame) -> D
         with_chapter.join(model["code"], "comm_code", "left")
         .join(model["chapter"], "chapter", "left")
         .join(by_word, POSITION, "left")
+        .withColumn("_all", F.lit(1))
+        .join(model["overall"], "_all", "left")
     )
     predicted = F.coalesce(
-        F.col("comm_code_category"), F.col("chapter_category"), F.col("_w.word_category")
+        F.col("comm_code_category"),
+        F.col("chapter_category"),
+        F.col("_w.word_category"),
+        F.col("_all_category"),
     )
     return joined.select(*POSITION, "comm_code", predicted.alias("predicted_category"))
 
@@ -221,7 +228,9 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
     Ratios learned from lines with a known quantity, per commodity code and
     unit: the median of quantity per kilogram when the line has a weight,
     else the median of quantity per dollar of price. Falls back to the
-    same ratios per unit over all codes. ``method`` tells which was used.
+    same ratios per unit over all codes, and for lines with neither price
+    nor weight to the unit's median quantity. ``method`` tells which was
+    used; NULL only when the unit never has a known quantity.
     """
     rows = data_rows(
         distinct_positions(table), keep=POSITION,
@@ -253,8 +262,14 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
 
     fine = ratios(["comm_code", "unit"])
     coarse = ratios(["unit"]).withColumnRenamed("_kg", "_kg_u").withColumnRenamed("_usd", "_usd_u")
-    blank = typed.where(F.col("blank")).join(fine, ["comm_code", "unit"], "left").join(
-        coarse, "unit", "left"
+    typical = known.groupBy("unit").agg(
+        F.percentile_approx("amount", 0.5, accuracy).alias("_typical_u")
+    )
+    blank = (
+        typed.where(F.col("blank"))
+        .join(fine, ["comm_code", "unit"], "left")
+        .join(coarse, "unit", "left")
+        .join(typical, "unit", "left")
     )
     has_w = F.col("weight") > 0
     has_p = F.col("price") > 0
@@ -263,6 +278,7 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
         (has_p & F.col("_usd").isNotNull(), F.col("price") * F.col("_usd"), "price_by_code"),
         (has_w & F.col("_kg_u").isNotNull(), F.col("weight") * F.col("_kg_u"), "weight_by_unit"),
         (has_p & F.col("_usd_u").isNotNull(), F.col("price") * F.col("_usd_u"), "price_by_unit"),
+        (F.col("_typical_u").isNotNull(), F.col("_typical_u"), "median_by_unit"),
     ]
     value = F.lit(None).cast("double")
     method = F.lit(None).cast("string")
