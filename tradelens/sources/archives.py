@@ -5,8 +5,10 @@ Input is a DataFrame in the binary file listing layout (``path``,
 ``spark.read.format("binaryFile")`` over a folder. Spark has no zip, tar or
 gzip decoder for binary columns, so decoding runs in ``mapInPandas``: each
 file is decoded inside one task, files spread over all tasks, and the
-output leaves in bounded Arrow batches. Members are read in memory; no path
-taken from an archive is ever written to disk and no shell is run.
+output leaves in bounded Arrow batches. Each file is read twice in memory:
+once to verify every member, then member by member to emit lines, so a task
+holds the packed file and one unpacked member at a time. No path taken from
+an archive is ever written to disk and no shell is run.
 
 Lines end at LF, CRLF or a lone CR; a final line without an ending counts,
 nothing follows a final ending, an empty file gives no lines, and a UTF-8
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import itertools
 import re
 import tarfile
 import zipfile
@@ -84,48 +87,85 @@ def file_kind(path: str) -> str | None:
     return None
 
 
-def _zip_members(content: bytes) -> list[tuple[str, bytes]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        members = []
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
-            members.append((info.filename, zf.read(info)))
-        return members
+_CHUNK = 1 << 20
 
 
-def _tar_members(content: bytes, gzipped: bool) -> list[tuple[str, bytes]]:
-    raw = gzip.decompress(content) if gzipped else content
-    members = []
-    with tarfile.open(fileobj=io.BytesIO(raw), mode="r:") as tf:
-        for info in tf.getmembers():
-            if not info.isfile():
-                continue
-            handle = tf.extractfile(info)
-            data = handle.read() if handle is not None else b""
-            if len(data) != info.size:
-                raise tarfile.ReadError(f"member {info.name} is truncated")
-            members.append((info.name, data))
-    return members
+def _drain(handle) -> int:
+    """Read a member to its end in chunks (checking it), returning its size."""
+    size = 0
+    while True:
+        block = handle.read(_CHUNK)
+        if not block:
+            return size
+        size += len(block)
+
 
+def _open_tar(content: bytes, gzipped: bool) -> tarfile.TarFile:
+    # Decompresses as it reads, so the unpacked archive is never held whole.
+    return tarfile.open(fileobj=io.BytesIO(content), mode="r:gz" if gzipped else "r:")
 
-def decode_members(path: str, content: bytes) -> list[tuple[str | None, bytes]]:
-    """All text members of one landed file, reading the whole file first.
 
-    Raises when any part cannot be read, so callers emit nothing for it.
+def verify_members(path: str, content: bytes) -> list[tuple[str | None, int]]:
+    """Names and unpacked sizes of a landed file's text members.
+
+    Reads every member to its end (checksums and lengths included) while
+    keeping only sizes; raises when any part cannot be read.
     """
     kind = file_kind(path)
     if kind == "csv":
-        return [(None, content)]
+        return [(None, len(content))]
     if kind == "csv.gz":
-        return [(None, gzip.decompress(content))]
+        with gzip.GzipFile(fileobj=io.BytesIO(content)) as handle:
+            return [(None, _drain(handle))]
     if kind == "zip":
-        return _zip_members(content)
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            out = []
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                with zf.open(info) as handle:
+                    out.append((info.filename, _drain(handle)))
+            return out
     if kind in ("tar", "tar.gz"):
-        return _tar_members(content, gzipped=kind == "tar.gz")
+        out = []
+        with _open_tar(content, kind == "tar.gz") as tf:
+            for info in tf:
+                if not info.isfile():
+                    continue
+                handle = tf.extractfile(info)
+                size = _drain(handle) if handle is not None else 0
+                if size != info.size:
+                    raise tarfile.ReadError(f"member {info.name} is truncated")
+                out.append((info.name, size))
+        return out
     raise ValueError(f"unsupported file type: {path}")
 
 
+def iter_members(path: str, content: bytes) -> Iterator[tuple[str | None, bytes]]:
+    """Text members of a landed file, one at a time, after the whole file verified.
+
+    Memory holds the packed file and one unpacked member, never the whole
+    unpacked archive. Raises before yielding anything if any part is unreadable.
+    """
+    verify_members(path, content)
+    kind = file_kind(path)
+    if kind == "csv":
+        yield None, content
+    elif kind == "csv.gz":
+        yield None, gzip.decompress(content)
+    elif kind == "zip":
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for info in zf.infolist():
+                if not info.is_dir():
+                    yield info.filename, zf.read(info)
+    else:
+        with _open_tar(content, kind == "tar.gz") as tf:
+            for info in tf:
+                if info.isfile():
+                    handle = tf.extractfile(info)
+                    yield info.name, handle.read() if handle is not None else b""
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out: dict[str, list] = {"path": [], "member": [], "line_no": [], "value": [], "error": []}
 
@@ -137,8 +177,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
+            members = iter_members(path, bytes(content))
             try:
-                members = decode_members(path, bytes(content))
+                # The first member comes only after the whole file verified.
+                first = next(members, None)
             except Exception as exc:  # any decoding failure quarantines the file
                 out["path"].append(path)
                 out["member"].append(None)
@@ -146,7 +188,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["value"].append(None)
                 out["error"].append(f"{type(exc).__name__}: {exc}")
                 continue
-            for member, data in members:
+            if first is None:
+                continue
+            for member, data in itertools.chain([first], members):
                 for i, line in enumerate(split_text_lines(data), start=1):
                     out["path"].append(path)
                     out["member"].append(member)
@@ -224,8 +268,8 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         for path, content, length in zip(batch["path"], batch["content"], batch["length"]):
             kind = file_kind(path)
             try:
-                members = decode_members(path, bytes(content))
-                unpacked = sum(len(d) for _, d in members)
+                members = verify_members(path, bytes(content))
+                unpacked = sum(size for _, size in members)
                 rows.append((path, kind, True, len(members), unpacked, length))
             except Exception:  # an unreadable archive is reported, not raised
                 rows.append((path, kind, False, None, None, length))
