@@ -134,7 +134,9 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     """k-means clusters of countries by their category shares (Spark ML).
 
     Returns country, cluster, lines (the country's data rows with a
-    category) and top_category.
+    category) and top_category. The sparse feature vectors are built by a
+    small Python function over one row per country (not per trade line);
+    a pivot to one column per category measured slower.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.linalg import SparseVector, VectorUDT
