@@ -208,3 +208,16 @@ def test_sigma_clipping_distributed_rounds_match(spark):
     m, s, n, passes = _clip(prices)
     assert math.isclose(row.mean, m, rel_tol=1e-9) and math.isclose(row.std, s, rel_tol=1e-9)
     assert (row.n_kept, row.n_removed, row.iterations) == (n, len(prices) - n, passes)
+
+
+def test_exact_median_when_the_bracket_misses(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # A sketch that always answers the group maximum, as a wrong estimate.
+    monkeypatch.setattr(
+        quantiles.F, "percentile_approx", lambda col, qs, acc: F.array(*[F.max(col) for _ in qs])
+    )
+    rows = [("a", float(v)) for v in [5, 1, 4, 2, 3]] + [("b", 1.0), ("b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v").collect()}
+    assert got == {"a": 3.0, "b": 1.5}
