@@ -1,0 +1,2 @@
+"""Structured Streaming versions of the jobs, with checkpoints and
+exactly-once or idempotent sinks."""
