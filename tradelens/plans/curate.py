@@ -133,9 +133,13 @@ def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bo
     else:
         current = spark.read.schema(state_schema).parquet(head["data"])
         merged_files = spark.read.schema(FILES_SCHEMA).parquet(head["files"])
-    fresh = table.join(merged_files, "source_file", "left_anti")
+    # File names alone (one column of the run) decide what is new.
+    new_files = (
+        table.select("source_file").distinct().join(merged_files, "source_file", "left_anti")
+    )
+    fresh = table.join(new_files, "source_file", "left_semi")
     state = records.latest_versions(current.unionByName(records.keyed_versions(fresh)))
-    files = merged_files.unionByName(fresh.select("source_file")).distinct()
+    files = merged_files.unionByName(new_files)
 
     data = store.new_folder(version, "state")
     state.select(*records.CURRENT_STATE_COLUMNS).write.mode("errorifexists").parquet(data)
