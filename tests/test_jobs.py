@@ -149,3 +149,15 @@ def test_upsert_equals_current_state_whatever_the_split(spark, scratch_dir):
     assert_same_rows(got.collect(), got.columns, expected.collect(), expected.columns)
     winner = [r for r in got.collect() if r.comm_code == "09" and r.year == "2016"]
     assert [(w.source_file, w.price) for w in winner] == [("c", "3")]
+
+
+def test_failing_report_leaves_no_folder(spark, scratch_dir):
+    src = _text_files(
+        os.path.join(scratch_dir, "in"), [["Brazil;2016;c;d;Export;1;w;u;1,5;A"]]
+    )
+    out = os.path.join(scratch_dir, "avg")
+    assert jobs.main(["average-export-amount", src, out], spark) == 1
+    assert not os.path.exists(out)
+    ok = os.path.join(scratch_dir, "avg-price")
+    assert jobs.main(["average-price", src, ok], spark) == 0
+    assert _report(ok) == ["2016\t1.0"]

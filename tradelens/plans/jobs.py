@@ -54,8 +54,18 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def run_report(spark: SparkSession, job: str, input_path: str, output_path: str) -> None:
-    """Run one report job from ``REPORT_JOBS`` and write its folder."""
-    reports.write_lines(REPORT_JOBS[job](read_lines(spark, input_path)), output_path)
+    """Run one report job from ``REPORT_JOBS`` and write its folder.
+
+    The report (one line per key) is computed before the output folder is
+    opened, so a job that fails, such as on an unparsable quantity, leaves
+    no folder behind.
+    """
+    rendered = REPORT_JOBS[job](read_lines(spark, input_path)).persist()
+    try:
+        rendered.count()
+        reports.write_lines(rendered, output_path)
+    finally:
+        rendered.unpersist()
 
 
 def _write_three(result: DataFrame, folders: dict[str, str]) -> None:
@@ -82,6 +92,7 @@ def three_count_reports_job(
     """
     result = counts.three_count_reports(read_lines(spark, input_path), country).persist()
     try:
+        result.count()
         _write_three(result, {"country": country_dir, "year": year_dir, "category": category_dir})
     finally:
         result.unpersist()
@@ -143,6 +154,7 @@ def resume_three_count_reports(
     if todo:
         result = counts.three_count_reports(read_lines(spark, input_path), country).persist()
         try:
+            result.count()
             _write_three(result, todo)
         finally:
             result.unpersist()
