@@ -75,12 +75,15 @@ def apply_category_classifier(model: dict[str, DataFrame], rows: DataFrame) -> D
         F.max(F.struct(F.col("word_support"), F.col("word_category"))).alias("_w")
     )
     with_chapter = rows.withColumn("chapter", F.substring("comm_code", 1, 2))
+    # Size bounds: a two-digit chapter has at most 100 values and the
+    # overall majority is one row, so both are broadcast; a join on the
+    # constant key must never shuffle every row to one task.
     joined = (
         with_chapter.join(model["code"], "comm_code", "left")
-        .join(model["chapter"], "chapter", "left")
+        .join(F.broadcast(model["chapter"]), "chapter", "left")
         .join(by_word, POSITION, "left")
         .withColumn("_all", F.lit(1))
-        .join(model["overall"], "_all", "left")
+        .join(F.broadcast(model["overall"]), "_all", "left")
     )
     predicted = F.coalesce(
         F.col("comm_code_category"),
