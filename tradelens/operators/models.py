@@ -49,10 +49,15 @@ def _majority(df: DataFrame, key: str, label: str = "category") -> DataFrame:
     )
 
 
+def _chapter():
+    """The code's first two characters when both are ASCII digits (at most 100 values)."""
+    return F.when(F.col("comm_code").rlike("^[0-9]{2}"), F.substring("comm_code", 1, 2))
+
+
 def fit_category_classifier(train: DataFrame) -> dict[str, DataFrame]:
     """Lookup tables learned from labelled rows: by code, by chapter, by description word."""
     by_code = _majority(train, "comm_code")
-    chapters = train.withColumn("chapter", F.substring("comm_code", 1, 2))
+    chapters = train.withColumn("chapter", _chapter())
     by_chapter = _majority(chapters, "chapter")
     words = train.select(
         F.explode(F.array_distinct(F.split("commodity", r"[^\p{L}\p{N}]+"))).alias("word"),
@@ -74,7 +79,7 @@ def apply_category_classifier(model: dict[str, DataFrame], rows: DataFrame) -> D
     by_word = words.groupBy(*POSITION).agg(
         F.max(F.struct(F.col("word_support"), F.col("word_category"))).alias("_w")
     )
-    with_chapter = rows.withColumn("chapter", F.substring("comm_code", 1, 2))
+    with_chapter = rows.withColumn("chapter", _chapter())
     # Size bounds: a two-digit chapter has at most 100 values and the
     # overall majority is one row, so both are broadcast; a join on the
     # constant key must never shuffle every row to one task.
