@@ -173,9 +173,11 @@ def test_extremes_true_values(spark):
     assert rng == {"MAX": 0.0, "MIN": -5.0}
 
 
-def _fails(df):
+def _fails(build):
+    """The job fails, whether while rendering (line numbers are computed
+    eagerly) or while collecting."""
     with pytest.raises((Py4JJavaError, PySparkException)):
-        df.collect()
+        build().collect()
 
 
 BAD_PRICE = ["Brazil;2016;c;d;Export;abc;w;u;1;A"]
@@ -190,13 +192,13 @@ def test_bad_price(spark):
     assert _lines(_render("avg_price", df)) == []
     assert _lines(_render("avg_amount", df)) == ["2016\t1.0"]
     assert _lines(_render("price_range", df)) == []
-    _fails(_render("extremes", df))
+    _fails(lambda: _render("extremes", df))
 
 
 def test_bad_amount(spark):
     df = lines(spark, BAD_AMOUNT)
     assert _lines(_render("avg_price", df)) == ["2016\t1.0"]
-    _fails(_render("avg_amount", df))
+    _fails(lambda: _render("avg_amount", df))
     assert _lines(_render("extremes", df)) == [
         "2016;Brazil\tMinPrice: 1.0 (Amount: 1,5), MaxPrice: 1.0 (Amount: 1,5)"
     ]
@@ -213,9 +215,9 @@ def test_bad_but_filtered_first(spark):
 def test_engine_only_spellings_are_not_numbers(spark):
     df = lines(spark, SPARK_SPELLINGS)
     assert _lines(_render("avg_price", df)) == []
-    _fails(_render("avg_amount", df))
+    _fails(lambda: _render("avg_amount", df))
     assert _lines(_render("price_range", df)) == []
-    _fails(_render("extremes", df))
+    _fails(lambda: _render("extremes", df))
 
 
 @pytest.mark.parametrize("job", sorted(CLEAN_EXPECTED))

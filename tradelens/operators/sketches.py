@@ -68,12 +68,13 @@ def category_heavy_hitters(lines: DataFrame, threshold: float = 0.02) -> DataFra
     """
     rows = data_rows(lines, fields=("category",))
     cats = rows.select(jtrim("category").alias("category")).where(F.col("category") != "")
-    counted = cats.groupBy("category").agg(F.count(F.lit(1)).alias("est_transactions"))
-    total = F.sum("est_transactions").over(Window.partitionBy())
-    return (
-        counted.withColumn("_total", total)
-        .where(F.col("est_transactions") >= F.lit(threshold) * F.col("_total"))
-        .select("category", "est_transactions")
+    counted = cut_lineage(
+        cats.groupBy("category").agg(F.count(F.lit(1)).alias("est_transactions"))
+    )
+    # The total is one number; it comes back to the driver as the threshold.
+    total = counted.agg(F.sum("est_transactions")).first()[0] or 0
+    return counted.where(F.col("est_transactions") >= F.lit(threshold * total)).select(
+        "category", "est_transactions"
     )
 
 

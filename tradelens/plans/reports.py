@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import java_double_text
+from tradelens.plans.lineage import cut_lineage
 
 MAX_LABEL = "Transação mais cara em {year} no {place}"
 MIN_LABEL = "Transação mais barata em {year} no {place}"
@@ -39,16 +40,37 @@ def render_means(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def number_lines(rendered: DataFrame) -> DataFrame:
-    """Number rendered lines from 1 in sort-key order.
+def number_in_order(df: DataFrame, order: list[str], name: str = "line_no") -> DataFrame:
+    """Add consecutive numbers from 1 following ``order``, without a global window.
 
-    The global row number runs over the report, one row per group, whose
-    size is bounded by the number of keys rather than by the input.
+    The rows are range-sorted and written once; each gets its partition and
+    position from ``monotonically_increasing_id`` (partition index in the
+    upper bits). Per-partition counts, one row per partition, give every
+    partition its starting number. No task ever holds more than its own
+    partition.
     """
-    order = Window.orderBy(F.col("sort_key"), F.col("line"))
-    return rendered.select(
-        F.row_number().over(order).cast("bigint").alias("line_no"), "line"
+    ids = F.monotonically_increasing_id()
+    tagged = cut_lineage(
+        df.orderBy(*order).select(
+            "*",
+            F.shiftrightunsigned(ids, 33).alias("_part"),
+            ids.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
+        )
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    numbered = tagged.join(F.broadcast(starts), "_part").withColumn(
+        name, (F.col("_start") + F.col("_pos") + 1).cast("bigint")
     )
+    return numbered.drop("_part", "_pos", "_start")
+
+
+def number_lines(rendered: DataFrame) -> DataFrame:
+    """Number rendered lines from 1 in sort-key order."""
+    return number_in_order(rendered, ["sort_key", "line"]).select("line_no", "line")
 
 
 def price_extremes_text_report(extremes: DataFrame) -> DataFrame:
