@@ -152,6 +152,7 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     # One pass over the lines; the small share table feeds the category
     # index, the features and every k-means round.
     shares = cut_lineage(country_category_shares(lines))
+    # One row per distinct category: the ordering window sees the vocabulary only.
     index = shares.select("category").distinct().withColumn(
         "idx", F.dense_rank().over(Window.orderBy("category")) - 1
     )
