@@ -161,3 +161,25 @@ def test_failing_report_leaves_no_folder(spark, scratch_dir):
     ok = os.path.join(scratch_dir, "avg-price")
     assert jobs.main(["average-price", src, ok], spark) == 0
     assert _report(ok) == ["2016\t1.0"]
+
+
+def test_file_quality_counts_each_outcome(spark):
+    t = dt.datetime(2024, 5, 1)
+    rows = [
+        ("f", 0, "Country;Year;a;b;Flow;Price;W;U;Qty;Cat", t),
+        ("f", 40, "Brazil;2016;1;x;Export;10;1;kg;1;c", t),
+        ("f", 40, "Brazil;2016;1;x;Export;10;1;kg;1;c", t),  # the same line ingested twice
+        ("f", 80, "", t),
+        ("f", 81, "Brazil;2016;1;x;Export;10;1;kg;1;", t),  # nine fields
+        ("f", 120, "Brazil;2016;1;x;Export;1,250;1;kg;n/a;c", t),
+        ("f", 160, "Brazil;2016;1;x;Export;inf;1;kg;;\t", t),
+        ("g", 0, "Chile;2016;1;x;Export;;1;kg;2; c", t),
+    ]
+    got = {r.source_file: r for r in records.file_quality_report(trade_table(spark, rows)).collect()}
+    f = got["f"]
+    assert (f.lines, f.repeated_rows, f.headers, f.empty, f.bad_width, f.data_rows) == (
+        6, 1, 1, 1, 1, 3
+    )
+    assert (f.bad_price, f.bad_amount, f.blank_category) == (2, 1, 1)
+    g = got["g"]
+    assert (g.lines, g.data_rows, g.bad_price, g.bad_amount, g.blank_category) == (1, 1, 0, 0, 0)
