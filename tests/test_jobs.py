@@ -183,3 +183,19 @@ def test_file_quality_counts_each_outcome(spark):
     assert (f.bad_price, f.bad_amount, f.blank_category) == (2, 1, 1)
     g = got["g"]
     assert (g.lines, g.data_rows, g.bad_price, g.bad_amount, g.blank_category) == (1, 1, 0, 0, 0)
+
+
+def test_duplicate_lines_count_positions_not_copies(spark):
+    t = dt.datetime(2024, 5, 1)
+    line = "Brazil;2016;1;x;Export;10;1;kg;1;c"
+    rows = [
+        ("a", 0, line, t),
+        ("a", 0, line, t),  # a copy of the same position
+        ("a", 50, line, t),
+        ("b", 0, line, t + dt.timedelta(days=3)),
+        ("b", 60, line + ";", t),  # other text: the trailing ';' counts
+        ("c", 0, "Country;" + line, t),  # a header never counts
+        ("c", 90, "Country;" + line, t),
+    ]
+    got = [tuple(r) for r in records.duplicate_trade_lines(trade_table(spark, rows)).collect()]
+    assert got == [(line, 3, 2, t, t + dt.timedelta(days=3))]
