@@ -24,3 +24,20 @@ def test_number_in_order_keeps_other_columns(spark):
     got = reports.number_in_order(df, ["v"], "n").orderBy("n").collect()
     assert [r.n for r in got] == list(range(1, 501))
     assert [r.v for r in got] == sorted(r.v for r in got)
+
+
+def test_written_report_reads_back_in_order(spark, scratch_dir):
+    import glob
+    import os
+
+    keys = [f"{i:05d}" for i in range(10000)]
+    random.Random(9).shuffle(keys)
+    counts = spark.createDataFrame([(k, len(k)) for k in keys], "year string, transactions bigint")
+    out = os.path.join(scratch_dir, "report")
+    reports.write_count_report(counts.repartition(11), "year", out, value="transactions")
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    lines = []
+    for p in parts:
+        with open(p, encoding="utf-8") as f:
+            lines.extend(line.rstrip("\n") for line in f)
+    assert lines == [f"{i:05d}\t5" for i in range(10000)]
