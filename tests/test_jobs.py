@@ -199,3 +199,22 @@ def test_duplicate_lines_count_positions_not_copies(spark):
     ]
     got = [tuple(r) for r in records.duplicate_trade_lines(trade_table(spark, rows)).collect()]
     assert got == [(line, 3, 2, t, t + dt.timedelta(days=3))]
+
+
+def test_legacy_extremes_from_the_command_line(spark, scratch_dir):
+    src = _text_files(
+        os.path.join(scratch_dir, "in"),
+        [["Chile;2016;c;d;Export;NaN;w;u;4;A", "Brazil;2016;c;d;Export;-5;w;u;2;A"]],
+    )
+    out = os.path.join(scratch_dir, "legacy")
+    assert jobs.main(["price-extremes-legacy", src, out], spark) == 0
+    assert _report(out) == [
+        "2016;Brazil\tMinPrice: -5.0 (Amount: 2), MaxPrice: 4.9E-324 (Amount: )",
+        "2016;Chile\tMinPrice: 1.7976931348623157E308 (Amount: ), MaxPrice: 4.9E-324 (Amount: )",
+    ]
+    rng = os.path.join(scratch_dir, "legacy-range")
+    assert jobs.main(["price-range-legacy", src, rng], spark) == 0
+    assert _report(rng) == [
+        "Transação mais cara em 2016 no Brasil\t4.9E-324",
+        "Transação mais barata em 2016 no Brasil\t-5.0",
+    ]

@@ -47,6 +47,14 @@ REPORT_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "price-extremes": lambda lines: reports.price_extremes_text_report(
         measures.price_extremes_per_year_country(lines)
     ),
+    # The same two reports with the legacy seed values for groups without a
+    # positive or finite price.
+    "price-range-legacy": lambda lines: reports.price_range_text_report(
+        measures.price_range_for_country_year(lines, legacy_extremes=True)
+    ),
+    "price-extremes-legacy": lambda lines: reports.price_extremes_text_report(
+        measures.price_extremes_per_year_country(lines, legacy_extremes=True)
+    ),
 }
 
 REPORTS = ("country", "year", "category")
