@@ -152,3 +152,19 @@ def test_text_files_read_from_a_folder(spark, scratch_dir):
     got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in rows.collect())
     assert got == [("a.csv", 1, "h"), ("a.csv", 2, "1"), ("a.csv", 3, "2"),
                    ("b.csv.gz", 1, "x"), ("b.csv.gz", 2, "y")]
+
+
+def test_text_reader_handles_marks_endings_and_gzip(spark, scratch_dir):
+    from tradelens.sources.lines import read_lines
+
+    folder = os.path.join(scratch_dir, "feeds")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"\xef\xbb\xbf" + TEXT.replace("\n", "\r\n").encode())
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write(TEXT.replace("\n", "\r").encode())
+    with open(os.path.join(folder, "c.csv.gz"), "wb") as f:
+        f.write(gzip.compress(TEXT.rstrip("\n").encode()))
+    per_year = counts.transactions_per_year(read_lines(spark, folder))
+    # Each file holds the clean feed once; its header must be recognized in all three.
+    assert sorted(tuple(r) for r in per_year.collect()) == [("2015", 9), ("2016", 15)]
