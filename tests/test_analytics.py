@@ -39,3 +39,24 @@ def test_chained_index_restarts_after_a_gap(spark):
         assert math.isclose(got[("01_a", year)][1], index), year
     assert got[("02_b", 2010)] == (10.0, 100.0)
     assert got[("02_b", 2012)] == (30.0, 100.0)
+
+
+def test_year_over_year_needs_the_previous_calendar_year(spark):
+    feed = [
+        "Peru;2010;1;x;Export;100;1;kg;1;a",
+        "Peru;2011;1;x;Export;150;1;kg;1;a",
+        "Peru;2013;1;x;Export;60;1;kg;1;a",
+        "Peru;2014;1;x;Export;0;1;kg;1;a",
+        "Peru;2015;1;x;Export;5;1;kg;1;a",
+        "Peru;2015;1;x;Import;999;1;kg;1;a",  # imports never count
+    ]
+    got = {r.year: (r.export_value, r.prev_value, r.change)
+           for r in analytics.year_over_year_export_change(lines(spark, feed)).collect()}
+    assert got[2010] == (100.0, None, None)
+    assert got[2011] == (150.0, 100.0, 0.5)
+    assert got[2013] == (60.0, None, None)  # 2012 has no exports
+    assert got[2014] == (0.0, 60.0, -1.0)
+    assert got[2015] == (5.0, 0.0, None)  # no change from zero
+    running = {r.year: r.cumulative_value
+               for r in analytics.cumulative_exports_per_country(lines(spark, feed)).collect()}
+    assert running == {2010: 100.0, 2011: 250.0, 2013: 310.0, 2014: 310.0, 2015: 315.0}
