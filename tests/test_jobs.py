@@ -218,3 +218,28 @@ def test_legacy_extremes_from_the_command_line(spark, scratch_dir):
         "Transação mais cara em 2016 no Brasil\t4.9E-324",
         "Transação mais barata em 2016 no Brasil\t-5.0",
     ]
+
+
+def test_top_priced_rows_break_ties_by_position_and_drop_copies(spark):
+    t = dt.datetime(2024, 5, 1)
+    rows = [
+        ("b", 10, "Peru;2016;1;x;Export;50;1;kg;1;c", t),
+        ("a", 30, "Chile;2016;2;x;Export;50;1;kg;1;c", t),
+        ("a", 30, "Chile;2016;2;x;Export;50;1;kg;1;c", t),  # a copy
+        ("a", 20, "Togo;2016;3;x;Export;70;1;kg;1;c", t),
+        ("a", 40, "Mali;2016;4;x;Export;Infinity;1;kg;1;c", t),  # not finite
+        ("a", 50, "Fiji;2016;5;x;Export;10;1;kg;1;c", t),
+        ("a", 60, "Fiji;2015;5;x;Export;1;1;kg;1;c", t),
+    ]
+    got = [
+        (r.year, r.rank, r.price, r.country, r.source_file, r.byte_offset)
+        for r in records.top_priced_rows_per_year(trade_table(spark, rows), k=3)
+        .orderBy("year", "rank")
+        .collect()
+    ]
+    assert got == [
+        ("2015", 1, 1.0, "Fiji", "a", 60),
+        ("2016", 1, 70.0, "Togo", "a", 20),
+        ("2016", 2, 50.0, "Chile", "a", 30),
+        ("2016", 3, 50.0, "Peru", "b", 10),
+    ]
