@@ -6,15 +6,14 @@ folder the cluster names in ``spark.checkpoint.dir`` and read it back: the
 intermediate is computed once, later passes read narrow columnar files, and
 a lost executor never forces a replay of earlier passes. (An eager
 ``DataFrame.checkpoint`` would compute its input twice: once to count, once
-to write.) Without that setting, intermediates are persisted to memory and
-disk instead, and Spark recomputes a lost block from its lineage.
+to write.)
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,14 +26,34 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return current.get() if current.isDefined() else None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and return a DataFrame reading the materialized rows."""
-    spark = df.sparkSession
+def work_root(spark: SparkSession) -> str:
+    """The folder for intermediates and outputs that every executor can reach.
+
+    It is the session's ``spark.checkpoint.dir``. A session on one machine
+    that names none gets a temporary folder; on a cluster that would scatter
+    the files over the executors' own disks, so the setting is required there.
+    """
     root = checkpoint_root(spark)
     if root:
-        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that all executors share, "
+            f"such as one on HDFS or an object store (master is {master})"
+        )
+    root = tempfile.mkdtemp(prefix="tradelens-run-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A path under the work folder that no earlier run has used."""
+    return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and return a DataFrame reading the written rows."""
+    path = new_folder(df.sparkSession, "tables")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
