@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.checksums import ids_crc32
+from tradelens.llm.html_text import extract_main_text
+from tradelens.llm.mixing import count_words, mix_sources
+from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality_classifier import fit_quality_model
 from tradelens.llm.quality_rules import POLICIES, fails, rule_ledger
 from tradelens.llm.token_files import read_token_files, write_token_files
-from tradelens.plans.lineage import new_folder
+from tradelens.llm.url_filter import judge_urls
+from tradelens.llm.warc import read_archives, write_archives
+from tradelens.plans.lineage import cut_lineage, new_folder
 
 END_ID = 2
 # Documents scored below this are rejected.
@@ -78,3 +83,55 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"),
         ids_crc32(F.col("ids")).alias("ids_crc32"),
     )
+
+
+URL_RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page by its url: the longest rule decides, else its host's reputation.
+
+    The last number in a page's url is the id of the document it shows, whose
+    label says whether the page was a good one.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    number = F.expr(r"try_cast(regexp_extract(url, '/(\\d+)(?:\\.html|/)?(?:[?#].*)?$', 1) AS bigint)")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    outcomes = pages.select("url", number.alias("doc_id")).join(labels, "doc_id")
+    return judge_urls(pages, outcomes, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with weights 1, 2, 3 by source."""
+    docs = _table(spark, tables_dir, "documents")
+    sizes = cut_lineage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
+    return mix_sources(sizes).select("doc_id", "size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to archives that store equal payloads once, and list what they hold."""
+    path = new_folder(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path, payloads=False).select(
+        F.col("key").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.col("refers_to").cast("bigint").alias("refers_to"), "url",
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id among its near-duplicates."""
+    groups = near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    texts = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
