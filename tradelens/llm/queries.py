@@ -15,6 +15,7 @@ from tradelens.llm.checksums import ids_crc32
 from tradelens.llm.html_text import extract_main_text
 from tradelens.llm.mixing import count_words, mix_sources
 from tradelens.llm.near_duplicates import near_duplicate_groups
+from tradelens.llm.nearest import build_index, nearest_neighbours
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality_classifier import fit_quality_model
 from tradelens.llm.quality_rules import POLICIES, fails, rule_ledger
@@ -135,3 +136,11 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     texts = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    index = build_index(_table(spark, tables_dir, "embeddings"))
+    return nearest_neighbours(index, F.col("id") % 20 == 0).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score"
+    )
