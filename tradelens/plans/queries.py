@@ -9,13 +9,12 @@ write or explain it.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import analytics, counts, measures, models, records, requests, sketches
 from tradelens.plans import curate, reports
-from tradelens.plans.lineage import checkpoint_root
+from tradelens.plans.lineage import new_folder
 from tradelens.sources import archives, compaction
 from tradelens.streaming import jobs as streams
 
@@ -288,12 +287,7 @@ def landed_archive_inventory(spark, tables_dir):
 
 
 def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    if out_dir:
-        return out_dir
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir or pass out_dir for streaming jobs")
-    return f"{root.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+    return out_dir or new_folder(spark, f"runs/{name}")
 
 
 def _table_glob(tables_dir: str, name: str) -> str:
