@@ -40,10 +40,11 @@ MARKS = frozenset(
 )
 # Marks of a page's head, which an article may use for its own title.
 HEAD_MARKS = frozenset(["header", "masthead"])
-CONTAINERS = frozenset("article body div html main section table tbody td th tr".split())
+# The tags html and body may be left out of a page, so they aren't part of paths.
+CONTAINERS = frozenset("article div main section table tbody td th tr".split())
 BLOCKS = CONTAINERS | LEFT_OUT | frozenset(
-    "address blockquote caption center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
-    "hgroup hr li ol p pre summary tfoot thead ul".split()
+    "address blockquote body caption center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr html li ol p pre summary tfoot thead ul".split()
 )
 RAW = frozenset(["iframe", "noscript", "script", "style", "textarea", "title"])
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -21,6 +21,8 @@ from tradelens.llm import urls
 from tradelens.plans.lineage import cut_lineage
 
 MAX_BAD_SHARE = 0.5
+# A level above counts for as many labelled pages at least.
+LEAST_PRIOR = 2.0
 # Standard deviations between the posterior mean and its lower bound.
 CAUTION = 1.64
 
@@ -52,7 +54,7 @@ def _spread(groups: DataFrame, of: str, mean: Column) -> float:
         F.sum((bad - pages * mean) ** 2 / pages), F.sum(chance), F.sum(chance * (pages - 1))
     ).first()
     correlation = (squares - expected) / room if room else 0.0
-    return 1 / min(max(correlation, 0.001), 0.999) - 1
+    return max(1 / max(correlation, 0.001) - 1, LEAST_PRIOR)
 
 
 def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
