@@ -81,7 +81,7 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), END_ID
     )
     return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"),
+        "doc_id", "start", "n_tokens",
         ids_crc32(F.col("ids")).alias("ids_crc32"),
     )
 

@@ -48,9 +48,10 @@ def write_token_files(
                         keys.slice(at, 256),
                         pa.array(np.full(len(ids), part, np.int32)),
                         pa.array(start + ends[:-1]),
+                        pa.array(np.diff(ends)),
                         tokens,
                     ],
-                    ["doc_id", "part", "start_in_part", "ids"],
+                    ["doc_id", "part", "start_in_part", "n_tokens", "ids"],
                 )
                 start += int(ends[-1])
 
@@ -59,26 +60,30 @@ def write_token_files(
         docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(encoded, f"doc_id {kind}, part int, start_in_part bigint, ids array<int>")
+        .mapInArrow(
+            encoded,
+            f"doc_id {kind}, part int, start_in_part bigint, n_tokens bigint, ids array<int>",
+        )
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
         .option("orc.row.index.stride", ROWS_PER_INDEX_ENTRY)
         .option("orc.stripe.size", STRIPE_BYTES)
-        .option("compression", "zstd")
+        # Run-length encoding leaves a general compressor little to do.
+        .option("compression", "none")
         .mode("errorifexists")
         .orc(path)
     )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored documents: doc_id, start in the whole corpus, ids."""
+    """The stored documents: doc_id, start in the whole corpus, n_tokens, ids."""
     stored = spark.read.orc(path)
     # One row per file, so the window over all of them stays small.
-    tokens = F.max(F.col("start_in_part") + F.size("ids"))
+    tokens = F.sum("n_tokens")
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     parts = (
         stored.groupBy("part").agg(tokens.alias("tokens")).select("part", before.alias("before"))
     )
     return stored.join(F.broadcast(parts), "part").select(
-        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "ids"
+        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )

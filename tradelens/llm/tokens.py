@@ -10,6 +10,7 @@ words of a corpus have been seen before.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -18,7 +19,9 @@ import numpy as np
 # Pieces that one Python worker remembers, about 200 bytes each. The first
 # ones seen stay, as frequent words come early; later ones are encoded again
 # in each batch, so memory stays bounded however many words there are.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 800_000
+# New pieces encoded in one call.
+_TOGETHER = 256
 
 _SPACE = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?!\S)")
@@ -44,16 +47,20 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_pieces = max_pieces
         self.numbers = _Numbers()
-        # Piece k has the ids flat[ends[k] : ends[k + 1]].
-        self.ends = np.zeros(1, np.int64)
+        # Piece k has the lengths[k] ids of flat from starts[k] on.
+        self.starts = self.lengths = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit arrays."""
+        before = self.starts, self.lengths, self.flat
         coded = [self._codes(text) for text in texts]
         self._learn()
         encoded = [self._ids(codes) for codes in coded]
-        self._forget()
+        if len(self.numbers) > self.max_pieces:
+            self.starts, self.lengths, self.flat = before
+            while len(self.numbers) > len(self.starts):
+                self.numbers.popitem()
         return encoded
 
     def _codes(self, text: str):
@@ -67,29 +74,43 @@ class PieceEncoder:
 
     def _learn(self):
         """Encode the pieces that have a number but no ids yet."""
-        fresh = []
-        missing = len(self.numbers) - (len(self.ends) - 1)
-        for key, _ in zip(reversed(self.numbers), range(missing)):
-            fresh.append(" " + key if isinstance(key, str) else key[0])
-        if fresh:
-            encoded = self.tokenizer.encode_batch_fast(fresh[::-1], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            joined = np.fromiter((i for piece in ids for i in piece), np.uint32, lengths.sum())
-            self.flat = np.concatenate([self.flat, joined])
-
-    def _forget(self):
-        while len(self.numbers) > self.max_pieces:
-            self.numbers.popitem()
-        self.ends = self.ends[: len(self.numbers) + 1]
-        self.flat = self.flat[: self.ends[-1]]
+        known = len(self.starts)
+        fresh = [key for key, _ in zip(reversed(self.numbers), range(len(self.numbers) - known))]
+        fresh.reverse()
+        starts = np.zeros(len(fresh), np.int64)
+        lengths = np.zeros(len(fresh), np.int64)
+        flat, end = [self.flat], len(self.flat)
+
+        def add(places, ids, counts):
+            nonlocal end
+            lengths[places] = counts
+            starts[places] = end + np.cumsum(counts) - counts
+            flat.append(np.array(ids, np.uint32))
+            end += len(ids)
+
+        # Where white space ends a piece, an id's place doesn't show its owner.
+        plain = [k for k, key in enumerate(fresh) if isinstance(key, str) and not key[-1:].isspace() and key]
+        for at in range(0, len(plain), _TOGETHER):
+            places = plain[at : at + _TOGETHER]
+            words = [fresh[k] for k in places]
+            found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+            # Where each id begins tells which word it belongs to.
+            ends = np.cumsum([len(word) + 1 for word in words])
+            begins = np.fromiter(itertools.chain.from_iterable(found.offsets), np.int64)[::2]
+            owners = np.searchsorted(ends, begins, side="right")
+            add(places, found.ids, np.bincount(owners, minlength=len(words)))
+        for k in sorted(set(range(len(fresh))).difference(plain)):
+            text = " " + fresh[k] if isinstance(fresh[k], str) else fresh[k][0]
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            add([k], ids, np.array([len(ids)]))
+        self.starts = np.concatenate([self.starts, starts])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.flat = np.concatenate(flat)
 
     def _ids(self, codes) -> np.ndarray:
         if isinstance(codes, str):
             return np.array(self.tokenizer.encode(codes, add_special_tokens=False).ids, np.uint32)
-        starts = self.ends[codes]
-        lengths = self.ends[codes + 1] - starts
+        starts, lengths = self.starts[codes], self.lengths[codes]
         after = np.cumsum(lengths)
         return self.flat[np.repeat(starts - after + lengths, lengths) + np.arange(after[-1])]
 
