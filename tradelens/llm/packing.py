@@ -121,10 +121,10 @@ def pack_documents(
         done, number = None, 0
         for batch in batches:
             done = done or _Documents(batch.column(0).type)
-            keys, texts = (column.to_pylist() for column in batch.columns)
-            for at in range(0, len(texts), 256):
-                encoded = document_ids(texts[at : at + 256], tokenizer_path, end_id)
-                for document in zip(keys[at : at + 256], encoded):
+            for at in range(0, batch.num_rows, 256):
+                keys, texts = (column.slice(at, 256).to_pylist() for column in batch.columns)
+                encoded = document_ids(texts, tokenizer_path, end_id)
+                for document in zip(keys, encoded):
                     for closed in windows.place(document, len(document[1])):
                         done.add(closed, True, task + number)
                         number += 1

@@ -19,7 +19,7 @@ import numpy as np
 # Pieces that one Python worker remembers, about 200 bytes each. The first
 # ones seen stay, as frequent words come early; later ones are encoded again
 # in each batch, so memory stays bounded however many words there are.
-MAX_PIECES = 800_000
+MAX_PIECES = 600_000
 # New pieces encoded in one call.
 _TOGETHER = 256
 
