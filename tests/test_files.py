@@ -50,12 +50,12 @@ def _files(spark, items):
 
 
 def test_split_text_lines_endings_and_marks():
-    assert archives.split_text_lines(b"a\r\nb\rc\nd") == ["a", "b", "c", "d"]
-    assert archives.split_text_lines(b"a\n") == ["a"]
-    assert archives.split_text_lines(b"\xef\xbb\xbfa\n\n") == ["a", ""]
-    assert archives.split_text_lines(b"") == []
-    assert archives.split_text_lines(b"\xef\xbb\xbf") == []
-    assert archives.split_text_lines(b"\n") == [""]
+    assert _lines_of(b"a\r\nb\rc\nd") == ["a", "b", "c", "d"]
+    assert _lines_of(b"a\n") == ["a"]
+    assert _lines_of(b"\xef\xbb\xbfa\n\n") == ["a", ""]
+    assert _lines_of(b"") == []
+    assert _lines_of(b"\xef\xbb\xbf") == []
+    assert _lines_of(b"\n") == [""]
 
 
 def test_every_layout_gives_the_same_counts(spark):
@@ -111,7 +111,7 @@ def test_compaction_keeps_path_and_line_order(spark, scratch_dir):
         ("in/c.csv", b""),
         ("in/skip.csv.gz", gzip.compress(b"z\n")),
     ]
-    files = _files(spark, items)
+    files = _files(spark, items).where("path LIKE '%.csv'")
     dest = os.path.join(scratch_dir, "out")
     rows = compaction.compact_text_files(files, dest, num_files=2, separator="--")
     got = [(r.seq, r.source_path, r.value) for r in rows.orderBy("seq").collect()]
@@ -132,11 +132,12 @@ def test_compaction_keeps_path_and_line_order(spark, scratch_dir):
 def test_compact_folder_takes_direct_children_only(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(os.path.join(src, "sub"))
-    for name, body in (("x.csv", "x1\n"), ("y.csv", "y1\ny2\n"), ("sub/z.csv", "z\n")):
+    for name, body in (("x.csv", "x1\n"), ("y.csv", "y1\ny2\n"), ("part-00000", "p\n"),
+                       ("sub/z.csv", "z\n" * 5000), ("_SUCCESS", "")):
         with open(os.path.join(src, name), "w") as f:
             f.write(body)
     rows = compaction.compact_folder(spark, src, os.path.join(scratch_dir, "dst"))
-    assert [r.value for r in rows.orderBy("seq").collect()] == ["x1", "y1", "y2"]
+    assert [r.value for r in rows.orderBy("seq").collect()] == ["p", "x1", "y1", "y2"]
 
 
 def test_text_files_read_from_a_folder(spark, scratch_dir):
@@ -168,3 +169,37 @@ def test_text_reader_handles_marks_endings_and_gzip(spark, scratch_dir):
     per_year = counts.transactions_per_year(read_lines(spark, folder))
     # Each file holds the clean feed once; its header must be recognized in all three.
     assert sorted(tuple(r) for r in per_year.collect()) == [("2015", 9), ("2016", 15)]
+
+
+def _lines_of(data):
+    return list(archives.text_lines(io.BytesIO(data)))
+
+
+def _plain_tar(members):
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as tf:
+        for name, body in members:
+            info = tarfile.TarInfo(name)
+            info.size = len(body)
+            tf.addfile(info, io.BytesIO(body))
+    return packed.getvalue()
+
+
+def test_damaged_tars_give_no_lines(spark):
+    # Made-up damage: cuts and changed bytes behind a first, whole member.
+    whole = _plain_tar([("a.csv", b"a\n"), ("b.csv", b"b\n")])
+    packed = gzip.compress(whole)
+    damaged_header = whole[:1024] + b"\xff" * 200 + whole[1224:]
+    items = [
+        ("good.tar", whole), ("good.tgz", packed),
+        ("cut-between.tar", whole[:1024]), ("cut-in-header.tar", whole[:1300]),
+        ("bad-header.tar", damaged_header), ("bad-header.tar.gz", gzip.compress(damaged_header)),
+        ("bad-sum.tgz", packed[:-8] + b"\x00" * 4 + packed[-4:]), ("cut-trailer.tgz", packed[:-3]),
+    ]
+    files = _files(spark, items)
+    got = sorted((r.archive, r.value) for r in archives.tar_lines(files).collect())
+    assert got == [("good.tar", "a"), ("good.tar", "b"), ("good.tgz", "a"), ("good.tgz", "b")]
+    bad = {r.path for r in archives.unreadable_files(files).collect()}
+    assert bad == {name for name, _ in items[2:]}
+    readable = {r.path for r in archives.archive_inventory(files).collect() if r.readable}
+    assert readable == {"good.tar", "good.tgz"}

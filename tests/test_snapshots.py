@@ -49,3 +49,34 @@ def test_upsert_stopped_before_commit_changes_nothing(spark, scratch_dir, monkey
     got = curate.read_current_state(spark, target)
     expected = records.latest_trade_records(trade_table(spark, first + second))
     assert_same_rows(got.collect(), got.columns, expected.collect(), expected.columns)
+
+
+def test_a_stop_while_writing_the_commit_leaves_the_table_readable(spark, scratch_dir, monkeypatch):
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "t"))
+    assert table.commit(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+
+    def stopped(self, source, target):
+        raise RuntimeError("stopped before the commit appeared")
+
+    with monkeypatch.context() as m:
+        m.setattr(SnapshotTable, "_rename", stopped)
+        with pytest.raises(RuntimeError):
+            table.commit(spark.createDataFrame([("a", 2)], SCHEMA), 1)
+    assert not table.has_version(1)
+    assert [tuple(r) for r in table.read(SCHEMA).collect()] == [("a", 1)]
+    # The batch is replayed and not taken for committed.
+    assert table.commit(spark.createDataFrame([("a", 2)], SCHEMA), 1)
+    assert [tuple(r) for r in table.read(SCHEMA).collect()] == [("a", 2)]
+
+
+def test_a_commit_that_exists_is_reported_and_storage_errors_are_raised(spark, scratch_dir):
+    from py4j.protocol import Py4JJavaError
+
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "t"))
+    assert table.commit_record(0, data="first")
+    assert not table.commit_record(0, data="second")
+    assert table.latest()["data"] == "first"
+    blocked = os.path.join(scratch_dir, "file")
+    open(blocked, "w").close()
+    with pytest.raises(Py4JJavaError):
+        SnapshotTable(spark, os.path.join(blocked, "t")).commit_record(0, data="lost")

@@ -199,12 +199,11 @@ def test_sigma_clipping_keeps_identical_prices(spark):
     assert (row.n_kept, row.n_removed, row.iterations, row.std) == (3, 0, 1, 0.0)
 
 
-def test_sigma_clipping_distributed_rounds_match(spark):
+def test_sigma_clipping_of_one_large_group_takes_several_rounds(spark):
     rng = np.random.default_rng(5)
     prices = [float(x) for x in rng.normal(50, 3, 300)] + [400.0, 900.0, 5000.0]
     values = [f"X;2016;E;x;Export;{p!r};1;kg;1;c" for p in prices]
-    # A bound of 10 rows per task sends this group through distributed rounds.
-    row = sketches.sigma_clipped_mean_price(lines(spark, values), max_rows_per_task=10).collect()[0]
+    row = sketches.sigma_clipped_mean_price(lines(spark, values).repartition(6)).collect()[0]
     m, s, n, passes = _clip(prices)
     assert math.isclose(row.mean, m, rel_tol=1e-9) and math.isclose(row.std, s, rel_tol=1e-9)
     assert (row.n_kept, row.n_removed, row.iterations) == (n, len(prices) - n, passes)
@@ -221,3 +220,17 @@ def test_exact_median_when_the_bracket_misses(spark, monkeypatch):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v").collect()}
     assert got == {"a": 3.0, "b": 1.5}
+
+
+def test_exact_median_with_one_very_common_value(spark):
+    rows = [("a", 5.0)] * 30_000 + [("a", float(v)) for v in range(100)] + [("b", 1.0), ("b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: (r.median, r.n) for r in quantiles.exact_median(df, ["g"], "v", accuracy=100).collect()}
+    assert got == {"a": (5.0, 30_100), "b": (1.5, 2)}
+
+
+def test_spelling_variants_fold_each_character_alone(spark):
+    # Invented names: a capital sigma at the end of a word folds like any other.
+    values = [f"{name};2016;1;x;Export;1;1;kg;1;c" for name in ("\u039f\u03a3", "\u03bf\u03c3")]
+    got = sketches.country_spelling_variants(lines(spark, values)).collect()
+    assert {r.folded for r in got} == {"\u03bf\u03c3"} and len(got) == 2

@@ -10,6 +10,10 @@ extra spellings are rejected here so results do not depend on the engine.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +76,40 @@ def finite_double(c: Column | str) -> Column:
     return F.when(is_finite(parsed), parsed)
 
 
+def shortest_double_text(value: float | None) -> str | None:
+    """A double in Java's form, with the fewest digits that read back exactly."""
+    if value is None:
+        return None
+    if math.isnan(value):
+        return "NaN"
+    if math.isinf(value):
+        return "Infinity" if value > 0 else "-Infinity"
+    shortest = Decimal(repr(value)).normalize()
+    if len(shortest.as_tuple().digits) == 1:
+        # Two digits are printed anyway, so they may as well be the nearest.
+        shortest = Decimal(f"{value:.1e}").normalize()
+    sign, digits, exponent = shortest.as_tuple()
+    figures = "".join(map(str, digits))
+    point = len(figures) + exponent  # digits before the decimal point
+    minus = "-" if sign else ""
+    if value == 0 or -3 < point <= 7:
+        padded = figures.rjust(len(figures) - min(point - 1, 0), "0").ljust(point, "0")
+        whole = max(point, 1)
+        return f"{minus}{padded[:whole]}.{padded[whole:] or '0'}"
+    return f"{minus}{figures[0]}.{figures[1:] or '0'}E{point - 1}"
+
+
 def java_double_text(c: Column | str) -> Column:
-    """Print a double as ``Double.toString`` does: '150.0', '1.0E7', 'NaN'."""
-    return F.coalesce(_col(c).cast("string"), F.lit("null"))
+    """Print a double in Java's form: '150.0', '1.0E7', 'NaN'; 'null' for NULL.
+
+    Spark's own cast prints a digit too many for some large values, so report
+    lines, of which there is one per key, are printed by a small function.
+    """
+
+    def printed(values: pa.Array) -> pa.Array:
+        return pa.array(map(shortest_double_text, values.to_pylist()), pa.string())
+
+    return F.coalesce(F.arrow_udf(printed, "string")(_col(c).cast("double")), F.lit("null"))
 
 
 def four_digit_year(c: Column | str) -> Column:

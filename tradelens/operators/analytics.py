@@ -227,8 +227,12 @@ def price_histogram_per_category(lines: DataFrame) -> DataFrame:
 def decimal_exponent(x: Column) -> Column:
     """floor(log10(x)) for x > 0, corrected where the logarithm rounds across a power."""
     guess = F.floor(F.log10(x)).cast("int")
-    too_high = F.pow(F.lit(10.0), guess) > x
-    too_low = F.pow(F.lit(10.0), guess + 1) <= x
+
+    def power(exponent: Column) -> Column:
+        # Read from text, a power of ten is the double nearest to it.
+        return F.concat(F.lit("1e"), exponent.cast("string")).cast("double")
+
+    too_high, too_low = power(guess) > x, power(guess + 1) <= x
     return (
         F.when(too_high, guess - 1).when(too_low, guess + 1).otherwise(guess).cast("int")
     )
@@ -403,7 +407,8 @@ PRICE_HISTOGRAM_PER_CATEGORY_SQL = f"""{_FINITE},
 b AS (SELECT t_category AS category, fp, CAST(floor(log10(fp)) AS INT) AS g FROM v
       WHERE t_category <> '' AND fp > 0)
 SELECT category,
-  CAST(CASE WHEN pow(10, g) > fp THEN g - 1 WHEN pow(10, g + 1) <= fp THEN g + 1 ELSE g END
+  CAST(CASE WHEN CAST('1e' || g AS DOUBLE) > fp THEN g - 1
+            WHEN CAST('1e' || (g + 1) AS DOUBLE) <= fp THEN g + 1 ELSE g END
     AS INT) AS bucket,
   count(*) AS transactions
 FROM b GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ with joins, so training and scoring scale with the cluster:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import evaluate_once, finite_double, four_digit_year
@@ -25,15 +25,14 @@ from tradelens.sources.fields import data_rows
 
 
 def _labelled_rows(table: DataFrame) -> DataFrame:
-    rows = data_rows(
-        distinct_positions(table), keep=POSITION, fields=("comm_code", "commodity", "category")
-    )
-    return rows.select(
+    rows = data_rows(table, keep=POSITION, fields=("comm_code", "commodity", "category"))
+    labelled = rows.select(
         *POSITION,
         jtrim("comm_code").alias("comm_code"),
         F.lower(jtrim("commodity")).alias("commodity"),
         jtrim("category").alias("category"),
     ).where(F.col("comm_code") != "")
+    return distinct_positions(labelled)
 
 
 def _majority(df: DataFrame, key: str, label: str = "category") -> DataFrame:
@@ -62,7 +61,7 @@ def fit_category_classifier(train: DataFrame) -> dict[str, DataFrame]:
     words = train.select(
         F.explode(F.array_distinct(F.split("commodity", r"[^\p{L}\p{N}]+"))).alias("word"),
         "category",
-    ).where(F.length("word") > 2)
+    ).where(F.col("word") != "")
     by_word = _majority(words, "word")
     overall = _majority(train.withColumn("_all", F.lit(1)), "_all")
     return {"code": by_code, "chapter": by_chapter, "word": by_word, "overall": overall}
@@ -142,12 +141,10 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     """k-means clusters of countries by their category shares (Spark ML).
 
     Returns country, cluster, lines (the country's data rows with a
-    category) and top_category. The sparse feature vectors are built by a
-    small Python function over one row per country (not per trade line);
-    a pivot to one column per category measured slower.
+    category) and top_category.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.ml.functions import array_to_vector
 
     # One pass over the lines; the small share table feeds the category
     # index, the features and every k-means round.
@@ -160,31 +157,44 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
     indexed = shares.join(index, "category")
     per_country = indexed.groupBy("country").agg(
         F.first("lines").alias("lines"),
-        F.sort_array(F.collect_list(F.struct("idx", "share"))).alias("_cells"),
+        F.map_from_entries(F.collect_list(F.struct("idx", "share"))).alias("_cells"),
         F.max(F.struct("n", F.col("category"))).alias("_top"),
     )
 
-    def to_vector(cells):
-        return SparseVector(width, [c["idx"] for c in cells], [c["share"] for c in cells])
-
-    features = cut_lineage(
-        per_country.withColumn("features", F.udf(to_vector, VectorUDT())("_cells"))
+    # A country's share of every category, in the order of the index.
+    shares_of_all = F.transform(
+        F.sequence(F.lit(0), F.lit(max(width, 1) - 1)),
+        lambda idx: F.coalesce(F.element_at("_cells", idx), F.lit(0.0)),
     )
+    features = cut_lineage(per_country.withColumn("features", array_to_vector(shares_of_all)))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select(
         "country", F.col("cluster").cast("int"), "lines", F.col("_top.category").alias("top_category")
     )
 
 
+# Lines that a wider group counts for when a narrower one is compared with it.
+PRIOR_LINES = 10
+
+
+def _blend(own: Column, lines: Column, wider: Column) -> Column:
+    """A group's own figure, drawn towards the wider group's if it has few lines."""
+    return (F.coalesce(own * lines, F.lit(0.0)) + PRIOR_LINES * wider) / (
+        F.coalesce(lines, F.lit(0)) + PRIOR_LINES
+    )
+
+
 def price_anomaly_scores(table: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Robust z-score of each line's log unit value within its commodity, year and flow.
+    """How far each line's unit value is from what its like usually cost.
 
     Unit value is price per unit of quantity (price alone when the quantity
-    is missing or zero). The centre and spread are the group's median and
-    median absolute deviation from Spark's quantile sketches; a score above
-    about 3.5 marks an unusual price. Country-level drift is reported
-    beside it as the line's deviation from its country's median in the same
-    group.
+    is missing or zero), compared as a logarithm. What is usual is the median
+    of the line's commodity, year and flow, moved by how much its country
+    usually pays above or below others for the commodity. The distance is
+    counted in standard deviations, estimated from quartiles; above about 3.5
+    a price is unusual. Centres and spreads of groups with few lines are drawn
+    towards those of the commodity, and the commodity's towards those of all
+    lines, so a pair of lines can't make each other look extreme.
     """
     rows = data_rows(
         table, keep=POSITION,
@@ -202,23 +212,42 @@ def price_anomaly_scores(table: DataFrame, accuracy: int = 10000) -> DataFrame:
         price=finite_double("price"),
         amount=finite_double("amount"),
     ).where((F.col("price") > 0) & (F.col("comm_code") != ""))
-    unit = F.when(F.col("amount") > 0, F.col("price") / F.col("amount")).otherwise(F.col("price"))
-    # Read by three aggregates and the final join: parsed once, written once.
+    priced = F.when(F.col("amount") > 0, F.col("price") / F.col("amount")).otherwise(F.col("price"))
+    # Read by four aggregates and the final join: parsed once, written once.
     scored = cut_lineage(
-        typed.withColumn("unit_value", unit).withColumn("_x", F.log(F.col("unit_value")))
+        typed.withColumn("unit_value", priced).withColumn("_x", F.log(F.col("unit_value")))
+    )
+
+    def quartiles(keys: list[str], name: str) -> DataFrame:
+        found = scored.groupBy(*keys).agg(
+            F.percentile_approx("_x", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.count(F.lit(1)).alias(f"{name}_n"),
+        )
+        # Of a normal distribution, the quartiles are 1.349 deviations apart.
+        return found.select(
+            *keys, f"{name}_n", F.col("_q")[1].alias(f"{name}_mid"),
+            ((F.col("_q")[2] - F.col("_q")[0]) / 1.349).alias(f"{name}_dev"),
+        )
+
+    overall = quartiles([], "all").first()
+    everything = F.lit(overall["all_dev"] or 1.0)
+    commodity = quartiles(["comm_code"], "code").withColumn(
+        "code_dev", _blend(F.col("code_dev"), F.col("code_n"), everything)
     )
     group = ["comm_code", "year", "flow"]
-    centre = scored.groupBy(*group).agg(
-        F.percentile_approx("_x", 0.5, accuracy).alias("_med"), F.count(F.lit(1)).alias("group_rows")
+    usual = quartiles(group, "own").join(commodity, "comm_code").select(
+        *group,
+        F.col("own_n").alias("group_rows"),
+        _blend(F.col("own_mid"), F.col("own_n"), F.col("code_mid")).alias("_mid"),
+        _blend(F.col("own_dev"), F.col("own_n"), F.col("code_dev")).alias("_dev"),
     )
-    dev = scored.join(centre, group).withColumn("_dev", F.abs(F.col("_x") - F.col("_med")))
-    spread = dev.groupBy(*group).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
-    country = scored.groupBy(*group, "country").agg(
-        F.percentile_approx("_x", 0.5, accuracy).alias("_cmed")
+    shift = quartiles(["comm_code", "country"], "place").join(commodity, "comm_code").select(
+        "comm_code", "country",
+        _blend(F.col("place_mid") - F.col("code_mid"), F.col("place_n"), F.lit(0.0)).alias("_shift"),
     )
-    out = dev.join(spread, group).join(country, group + ["country"])
-    scale = F.greatest(F.col("_mad") * 1.4826, F.lit(1e-9))
-    return out.select(
+    # A commodity at one fixed price still has prices a few percent apart.
+    scale = F.greatest(F.col("_dev"), F.lit(0.05))
+    return scored.join(usual, group).join(shift, ["comm_code", "country"]).select(
         *POSITION,
         "country",
         "comm_code",
@@ -228,8 +257,8 @@ def price_anomaly_scores(table: DataFrame, accuracy: int = 10000) -> DataFrame:
         "amount",
         "unit_value",
         "group_rows",
-        ((F.col("_x") - F.col("_med")) / scale).alias("score"),
-        ((F.col("_cmed") - F.col("_med")) / scale).alias("country_shift"),
+        ((F.col("_x") - F.col("_mid") - F.col("_shift")) / scale).alias("score"),
+        (F.col("_shift") / scale).alias("country_shift"),
     )
 
 
@@ -244,7 +273,7 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
     used; NULL only when the unit never has a known quantity.
     """
     rows = data_rows(
-        distinct_positions(table), keep=POSITION,
+        table, keep=POSITION,
         fields=("comm_code", "price", "weight_kg", "quantity_name", "amount"),
     )
     typed = evaluate_once(
@@ -260,7 +289,7 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
         amount=finite_double("amount"),
     )
     # Read by two ratio aggregates and the scoring pass: parsed once.
-    typed = cut_lineage(typed)
+    typed = cut_lineage(distinct_positions(typed))
     known = typed.where(F.col("amount") > 0)
     per_kg = F.when(F.col("weight") > 0, F.col("amount") / F.col("weight"))
     per_usd = F.when(F.col("price") > 0, F.col("amount") / F.col("price"))
@@ -302,11 +331,13 @@ def missing_amount_imputation(table: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def export_value_forecast(lines: DataFrame) -> DataFrame:
-    """Next-year export value per country from a least-squares trend over its years.
+# How much of a country's trend is expected to last into the next year. Yearly
+# values scatter, and a trend fitted to few of them overshoots.
+TREND_KEPT = 0.5
 
-    Countries with one year of exports forecast that year's value.
-    """
+
+def yearly_exports(lines: DataFrame) -> DataFrame:
+    """Export value per country and four-digit year."""
     rows = data_rows(lines, fields=("country", "year", "flow", "price"))
     counted = evaluate_once(
         rows,
@@ -317,22 +348,43 @@ def export_value_forecast(lines: DataFrame) -> DataFrame:
         (F.col("flow") == "Export") & (F.col("country") != "") & F.col("year").isNotNull()
         & F.col("price").isNotNull()
     )
-    yearly = counted.groupBy("country", "year").agg(F.sum("price").alias("value"))
-    fit = yearly.groupBy("country").agg(
+    return counted.groupBy("country", "year").agg(F.sum("price").alias("value"))
+
+
+def forecast_next_year(yearly: DataFrame) -> DataFrame:
+    """Each country's value in the year after its last, from (country, year, value).
+
+    The level is the geometric mean of its values, weighted towards recent
+    years, and moves by part of the yearly growth rate fitted to their
+    logarithms. Forecasts are therefore never negative. Years without a
+    positive value don't count; a country with none of them is expected to
+    export nothing.
+    """
+    last = yearly.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_years"),
         F.max("year").alias("last_year"),
         F.max_by("value", "year").alias("last_value"),
-        F.regr_slope("value", "year").alias("slope"),
-        F.regr_intercept("value", "year").alias("intercept"),
     )
-    forecast_year = F.col("last_year") + 1
-    trend = F.col("intercept") + F.col("slope") * forecast_year
-    return fit.select(
+    logs = yearly.join(last.select("country", "last_year"), "country").where("value > 0")
+    age = F.col("last_year") - F.col("year")
+    weight = F.pow(F.lit(0.7), age)
+    fit = logs.groupBy("country").agg(
+        (F.sum(weight * F.log("value")) / F.sum(weight)).alias("_level"),
+        (F.sum(weight * age) / F.sum(weight)).alias("_age"),
+        F.coalesce(F.regr_slope(F.log("value"), F.col("year")), F.lit(0.0)).alias("growth"),
+    )
+    ahead = (F.col("_age") + 1) * F.col("growth") * TREND_KEPT
+    return last.join(fit, "country", "left").select(
         "country",
         "n_years",
         "last_year",
         "last_value",
-        forecast_year.alias("forecast_year"),
-        F.coalesce(trend, F.col("last_value")).alias("forecast_value"),
-        "slope",
+        (F.col("last_year") + 1).alias("forecast_year"),
+        F.coalesce(F.exp(F.col("_level") + ahead), F.lit(0.0)).alias("forecast_value"),
+        "growth",
     )
+
+
+def export_value_forecast(lines: DataFrame) -> DataFrame:
+    """Next-year export value of every country."""
+    return forecast_next_year(yearly_exports(lines))

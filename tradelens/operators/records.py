@@ -77,8 +77,19 @@ def distinct_positions(table: DataFrame) -> DataFrame:
 
 
 def duplicate_trade_lines(table: DataFrame) -> DataFrame:
-    """Data line texts found at two or more positions, with where and when they landed."""
+    """Data line texts found at two or more positions, with where and when they landed.
+
+    Hashes of the texts find out which may be repeated; only those are then
+    compared as texts.
+    """
     rows = data_rows_with_value(table, keep=POSITION + ["landed_at"], fields=())
+    rows = rows.withColumn("_hash", F.xxhash64("value"))
+    place = F.struct(*POSITION)
+    repeated = (
+        rows.groupBy("_hash").agg(F.min(place).alias("_a"), F.max(place).alias("_b"))
+        .where("_a <> _b").select("_hash")
+    )
+    rows = rows.join(repeated, "_hash", "left_semi")
     positions = rows.groupBy("value", *POSITION).agg(
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at")
     )
@@ -156,51 +167,48 @@ def keyed_versions(table: DataFrame) -> DataFrame:
 def file_quality_report(table: DataFrame) -> DataFrame:
     """Per feed file, counts of lines by outcome.
 
-    Positions are deduplicated first (a shuffle on file and offset, so a
-    large file spreads over many tasks); the per-file counts are then
-    partial-aggregated.
+    Every line is first turned into a few flags. Copies of a position are
+    then merged (a shuffle on file and offset, so a large file spreads over
+    many tasks), and the per-file counts are partial-aggregated.
     """
-    positions = table.groupBy(*POSITION).agg(
-        F.first("value").alias("value"),
-        F.first("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
     parts = split_fields("value")
-    reason = (
-        F.when(is_header("value"), F.lit("header"))
-        .when(F.col("value") == "", F.lit("empty"))
-        .when(F.size(parts) != WIDTH, F.lit("width"))
-        .otherwise(F.lit("data"))
-    )
-    tagged = positions.select(
-        "source_file",
-        "landed_at",
-        "copies",
-        reason.alias("outcome"),
-        F.get(parts, FIELD_NAMES.index("price")).alias("price"),
-        F.get(parts, FIELD_NAMES.index("amount")).alias("amount"),
-        F.get(parts, FIELD_NAMES.index("category")).alias("category"),
+    header, empty = is_header("value"), F.col("value") == ""
+    data = ~header & ~empty & (F.size(parts) == WIDTH)
+
+    def field(name):
+        return F.get(parts, FIELD_NAMES.index(name))
+
+    flags = {
+        "headers": header,
+        "empty": ~header & empty,
+        "bad_width": ~header & ~empty & (F.size(parts) != WIDTH),
+        "data_rows": data,
+        "bad_price": data & (measure_status(field("price")) == "invalid"),
+        "bad_amount": data & (measure_status(field("amount")) == "invalid"),
+        "blank_category": data & (jtrim(field("category")) == ""),
+    }
+    positions = (
+        table.select(*POSITION, "landed_at", *(flag.alias(name) for name, flag in flags.items()))
+        .groupBy(*POSITION)
+        .agg(
+            F.first("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("copies"),
+            *(F.first(name).alias(name) for name in flags),
+        )
     )
-    is_data = F.col("outcome") == "data"
-    return tagged.groupBy("source_file").agg(
+    return positions.groupBy("source_file").agg(
         F.first("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(F.col("outcome") == "header").alias("headers"),
-        F.count_if(F.col("outcome") == "empty").alias("empty"),
-        F.count_if(F.col("outcome") == "width").alias("bad_width"),
-        F.count_if(is_data).alias("data_rows"),
-        F.count_if(is_data & (measure_status("price") == "invalid")).alias("bad_price"),
-        F.count_if(is_data & (measure_status("amount") == "invalid")).alias("bad_amount"),
-        F.count_if(is_data & (jtrim("category") == "")).alias("blank_category"),
+        *(F.count_if(F.col(name)).alias(name) for name in flags),
     )
 
 
 def typed_trade_rows(table: DataFrame) -> DataFrame:
     """One typed row per distinct data-row position: trimmed text, parsed numbers."""
-    rows = data_rows(distinct_positions(table), keep=POSITION + ["landed_at"])
+    rows = data_rows(table, keep=POSITION + ["landed_at"])
     text = {c: jtrim(c) for c in FIELD_NAMES}
-    return rows.select(
+    typed = rows.select(
         *POSITION,
         "landed_at",
         text["country"].alias("country"),
@@ -214,6 +222,7 @@ def typed_trade_rows(table: DataFrame) -> DataFrame:
         java_double("amount").alias("amount"),
         text["category"].alias("category"),
     )
+    return distinct_positions(typed)
 
 
 def top_priced_rows_per_year(table: DataFrame, k: int = 10) -> DataFrame:

@@ -85,7 +85,9 @@ def fold_country_name(name: str | None) -> str | None:
     text = unicodedata.normalize("NFKC", name).strip()
     if len(text) >= 2 and text[0] == '"' and text[-1] == '"':
         text = text[1:-1]
-    return text.lower()
+    # Character by character: lower-casing the whole text would give a capital
+    # sigma another form at the end of a word.
+    return "".join(character.lower() for character in text)
 
 
 def _fold_names(names: pd.Series) -> pd.Series:
@@ -113,182 +115,62 @@ def country_spelling_variants(lines: DataFrame) -> DataFrame:
     )
 
 
-SIGMA_SCHEMA = (
-    "comm_code string, year string, mean double, std double, "
-    "n_kept long, n_removed long, iterations int"
-)
-_SIGMA_KEYS = ["comm_code", "year"]
-
-
-def clip_groups_frame(frame: pd.DataFrame, sigmas: float = 3.0) -> pd.DataFrame:
-    """Iterative sigma clipping of every group in ``frame`` at once (vectorized).
-
-    ``frame`` has comm_code, year and price. Each round computes every
-    active group's mean and population standard deviation, drops prices
-    further than ``sigmas`` deviations, and retires the groups that lost
-    nothing. A group of identical prices has zero spread and keeps them all.
-    """
-    keys = _SIGMA_KEYS
-    totals = frame.groupby(keys, sort=False).size().rename("n_total")
-    active = frame[keys + ["price"]]
-    done = []
-    rounds = 0
-    while len(active):
-        rounds += 1
-        grouped = active.groupby(keys, sort=False)["price"]
-        stats = grouped.agg(["mean", "min", "max", "size"])
-        stats["std"] = grouped.std(ddof=0)
-        same = stats["min"] == stats["max"]
-        stats.loc[same, "mean"] = stats.loc[same, "min"]
-        stats.loc[same, "std"] = 0.0
-        joined = active.join(stats[["mean", "std"]], on=keys)
-        keep = (joined["std"] == 0) | (
-            (joined["price"] - joined["mean"]).abs() <= sigmas * joined["std"]
-        )
-        kept_counts = keep.groupby([active[k] for k in keys], sort=False).sum()
-        final = kept_counts == stats["size"]
-        finished = stats[final]
-        done.append(
-            pd.DataFrame(
-                {
-                    "mean": finished["mean"],
-                    "std": finished["std"],
-                    "n_kept": finished["size"].astype("int64"),
-                    "iterations": rounds,
-                }
-            )
-        )
-        retired = final[final].index
-        still = ~joined.set_index(keys).index.isin(retired)
-        active = active[keep.to_numpy() & still]
-    out = pd.concat(done) if done else pd.DataFrame(columns=["mean", "std", "n_kept", "iterations"])
-    out = out.join(totals, how="left")
-    out["n_removed"] = (out["n_total"] - out["n_kept"]).astype("int64")
-    out = out.reset_index()
-    return out[["comm_code", "year", "mean", "std", "n_kept", "n_removed", "iterations"]].astype(
-        {"n_kept": "int64", "n_removed": "int64", "iterations": "int32"}
-    )
-
-
-def _clip_bucket(sigmas: float):
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        return clip_groups_frame(frame, sigmas)
-
-    return run
-
-
-def sigma_clipped_mean_price(
-    lines: DataFrame,
-    sigmas: float = 3.0,
-    max_rows_per_task: int = 200_000,
-    rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
-    """Mean and spread per commodity and year after repeated 3-sigma clipping.
-
-    Groups of at most ``max_rows_per_task`` prices are hashed into buckets
-    of about ``rows_per_bucket`` rows and clipped whole inside one task per
-    bucket (``applyInPandas``, vectorized across the bucket's groups): one
-    pass over the data however many rounds a group needs. Larger groups are
-    clipped by distributed rounds (:func:`sigma_clip_distributed`), so no
-    group larger than the bound ever gathers in one task.
-    """
+def sigma_clipped_mean_price(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Mean and spread per commodity and year after repeated 3-sigma clipping."""
     rows = data_rows(lines, fields=("comm_code", "year", "price"))
-    keys = _SIGMA_KEYS
-    priced = cut_lineage(
-        evaluate_once(
-            rows,
-            [jtrim("comm_code").alias("comm_code"), jtrim("year").alias("year")],
-            price=finite_double("price"),
-        ).where((F.col("comm_code") != "") & (F.col("year") != "") & F.col("price").isNotNull())
-    )
-    sizes = cut_lineage(priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    small_rows = sizes.where(F.col("_n") <= max_rows_per_task).agg(F.sum("_n")).first()[0] or 0
-    parallelism = priced.sparkSession.sparkContext.defaultParallelism
-    buckets = max(parallelism, -(-int(small_rows) // rows_per_bucket))
-    bounded = sizes.where(F.col("_n") <= max_rows_per_task).select(*keys)
-    large = sizes.where(F.col("_n") > max_rows_per_task).select(*keys)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    small_result = (
-        priced.join(bounded, keys, "left_semi")
-        .withColumn("_bucket", bucket)
-        .groupBy("_bucket")
-        .applyInPandas(_clip_bucket(sigmas), SIGMA_SCHEMA)
-    )
-    if large.isEmpty():
-        return small_result
-    large_rows = priced.join(large, keys, "left_semi")
-    return small_result.unionByName(sigma_clip_distributed(large_rows, keys, sigmas))
-
-
-def sigma_clip_distributed(priced: DataFrame, keys: list[str], sigmas: float = 3.0) -> DataFrame:
-    """Iterative sigma clipping in distributed rounds, for groups of any size.
-
-    Each round joins the rows of the groups still changing to their mean and
-    population standard deviation, keeps the prices within ``sigmas``
-    deviations and aggregates the survivors. A group is final at the first
-    round that removes nothing, which the unchanged count shows. The
-    surviving rows and statistics are written to the checkpoint folder
-    between rounds, so each round reads short plans and narrow files. Every
-    round but the last removes at least one price from each group still
-    active, so the loop ends.
+    priced = evaluate_once(
+        rows,
+        [jtrim("comm_code").alias("comm_code"), jtrim("year").alias("year")],
+        price=finite_double("price"),
+    ).where((F.col("comm_code") != "") & (F.col("year") != "") & F.col("price").isNotNull())
+    return sigma_clip(cut_lineage(priced), ["comm_code", "year"], sigmas)
+
+
+def sigma_clip(priced: DataFrame, keys: list[str], sigmas: float = 3.0) -> DataFrame:
+    """Repeatedly drop the prices more than ``sigmas`` deviations from their group's mean.
+
+    What a round keeps is a range of prices, so a group is carried from round
+    to round as one row: the range kept so far, with its mean and population
+    standard deviation. Each round aggregates the prices of the groups still
+    changing, partially in every task, so a group of any size is spread over
+    all of them. A group is final at the first round that removes nothing.
     """
 
-    def stats_of(rows: DataFrame) -> DataFrame:
-        agg = rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_kept"),
-            F.avg("price").alias("_avg"),
-            F.stddev_pop("price").alias("_std"),
-            F.min("price").alias("_min"),
-            F.max("price").alias("_max"),
-        )
-        same = F.col("_min") == F.col("_max")
+    def summary(rows: DataFrame, *carried: str) -> DataFrame:
+        same = F.min("price") == F.max("price")
+        # Identical prices have no spread, although a rounded mean may sit an
+        # ulp away from them.
         return cut_lineage(
-            agg.select(
-                *keys,
-                "n_kept",
-                F.when(same, F.col("_min")).otherwise(F.col("_avg")).alias("mean"),
-                F.when(same, F.lit(0.0)).otherwise(F.col("_std")).alias("std"),
+            rows.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n_kept"),
+                F.when(same, F.min("price")).otherwise(F.avg("price")).alias("mean"),
+                F.when(same, F.lit(0.0)).otherwise(F.stddev_pop("price")).alias("std"),
+                F.min("price").alias("_low"),
+                F.max("price").alias("_high"),
+                *(F.first(c).alias(c) for c in carried),
             )
         )
 
-    active = priced
-    stats = stats_of(active)
-    original = stats.select(*keys, F.col("n_kept").alias("n_total"))
-    finished: list[DataFrame] = []
+    active = summary(priced).withColumn("_total", F.col("n_kept"))
+    result = None
     for passes in itertools.count(1):
-        # Identical prices have zero spread and are all kept, although a
-        # rounded mean may sit an ulp away from them.
-        within = (F.col("std") == 0) | (
+        before = active.withColumn("_before", F.col("n_kept")).drop("n_kept")
+        within = F.col("price").between(F.col("_low"), F.col("_high")) & (
             F.abs(F.col("price") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
         )
-        kept = cut_lineage(active.join(stats, keys).where(within).select(*keys, "price"))
-        new_stats = stats_of(kept)
-        # One row per group still active: written, so later rounds never
-        # replay the chain of earlier comparisons.
-        compared = cut_lineage(
-            stats.join(new_stats.select(*keys, F.col("n_kept").alias("_n_new")), keys)
+        kept = summary(priced.join(before, keys).where(within), "_total", "_before")
+        final = kept.where(F.col("n_kept") == F.col("_before")).select(
+            *keys,
+            "mean",
+            "std",
+            "n_kept",
+            (F.col("_total") - F.col("n_kept")).alias("n_removed"),
+            F.lit(passes).cast("int").alias("iterations"),
         )
-        finished.append(
-            compared.where(F.col("_n_new") == F.col("n_kept")).select(
-                *keys, "mean", "std", "n_kept", F.lit(passes).alias("iterations")
-            )
-        )
-        still = compared.where(F.col("_n_new") < F.col("n_kept")).select(*keys)
-        if still.isEmpty():
-            break
-        active = kept.join(still, keys, "left_semi")
-        stats = new_stats.join(still, keys, "left_semi")
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.join(original, keys).select(
-        *keys,
-        "mean",
-        "std",
-        "n_kept",
-        (F.col("n_total") - F.col("n_kept")).alias("n_removed"),
-        F.col("iterations").cast("int").alias("iterations"),
-    )
+        result = final if result is None else result.unionByName(final)
+        active = kept.where(F.col("n_kept") < F.col("_before")).drop("_before")
+        if active.isEmpty():
+            return result
 
 
 # Reference SQL (DuckDB, over a ``trade_lines`` view) for the exact

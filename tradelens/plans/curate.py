@@ -64,7 +64,7 @@ def curate_trade_table(spark: SparkSession, table: DataFrame, target: str) -> bo
         partitions[value] = f"{data}/{_PART}={value}"
 
     quarantine = store.new_folder(version, "quarantine")
-    records.rejected_line_quarantine(records.distinct_positions(table)).write.mode(
+    records.distinct_positions(records.rejected_line_quarantine(table)).write.mode(
         "errorifexists"
     ).parquet(quarantine)
     return store.commit_record(
@@ -137,8 +137,10 @@ def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bo
     new_files = (
         table.select("source_file").distinct().join(merged_files, "source_file", "left_anti")
     )
-    fresh = table.join(new_files, "source_file", "left_semi")
-    state = records.latest_versions(current.unionByName(records.keyed_versions(fresh)))
+    fresh = records.keyed_versions(table).join(new_files, "source_file", "left_semi")
+    state = records.latest_versions(
+        current.unionByName(fresh.select(*records.CURRENT_STATE_COLUMNS))
+    )
     files = merged_files.unionByName(new_files)
 
     data = store.new_folder(version, "state")

@@ -169,6 +169,13 @@ def resume_three_count_reports(
     return outcome
 
 
+def write_count_reports(
+    result: DataFrame, country_dir: str, year_dir: str, category_dir: str
+) -> None:
+    """Write (report, key, transactions) rows as one ``key<TAB>count`` folder per report."""
+    _write_three(result, dict(zip(REPORTS, (country_dir, year_dir, category_dir))))
+
+
 def read_count_reports(
     spark: SparkSession, country_dir: str, year_dir: str, category_dir: str
 ) -> DataFrame:

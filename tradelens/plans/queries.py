@@ -9,12 +9,12 @@ write or explain it.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators import analytics, counts, measures, models, records, requests, sketches
-from tradelens.plans import curate, reports
-from tradelens.plans.lineage import new_folder
+from tradelens.plans import curate, jobs, reports
+from tradelens.plans.lineage import cut_lineage, new_folder
 from tradelens.sources import archives, compaction
 from tradelens.streaming import jobs as streams
 
@@ -108,8 +108,13 @@ def flow_counts_per_country_year(spark, tables_dir):
     return counts.flow_counts_per_country_year(_values(spark, tables_dir))
 
 
-def three_count_reports_all_countries(spark, tables_dir):
-    return counts.three_count_reports_all_countries(_values(spark, tables_dir))
+def three_count_reports_all_countries(spark, tables_dir, out_dir=None):
+    """Write a report folder each for countries, years and categories, and read them back."""
+    target = _run_dir(spark, "all-countries", out_dir)
+    folders = [f"{target}/{name}" for name in jobs.REPORTS]
+    result = counts.three_count_reports_all_countries(_values(spark, tables_dir))
+    jobs.write_count_reports(cut_lineage(result), *folders)
+    return jobs.read_count_reports(spark, *folders)
 
 
 def distinct_commodities_per_country(spark, tables_dir):
@@ -207,8 +212,12 @@ def split_trade_fields(spark, tables_dir):
     return records.split_trade_fields(trade_lines(spark, tables_dir))
 
 
-def rejected_line_quarantine(spark, tables_dir):
-    return records.rejected_line_quarantine(trade_lines(spark, tables_dir))
+def rejected_line_quarantine(spark, tables_dir, out_dir=None):
+    """Write every rejected row, repeats included, to a quarantine table and read it back."""
+    target = f"{_run_dir(spark, 'rejected', out_dir)}/quarantine"
+    rejected = records.rejected_line_quarantine(trade_lines(spark, tables_dir))
+    rejected.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 def parse_trade_measures(spark, tables_dir):
@@ -355,10 +364,10 @@ def curate_trade_table(spark, tables_dir, out_dir=None):
 
 
 def compact_trade_text(spark, tables_dir, out_dir=None, num_files=1, separator=None):
+    """Compact the plain feed files, which are those ending in ``.csv``."""
     target = _run_dir(spark, "compacted", out_dir)
-    return compaction.compact_text_files(
-        landed_files(spark, tables_dir), f"{target}/text", num_files, separator
-    )
+    plain = landed_files(spark, tables_dir).where(F.col("path").endswith(".csv"))
+    return compaction.compact_text_files(plain, f"{target}/text", num_files, separator)
 
 
 # Models.

@@ -2,8 +2,9 @@
 
 Upserts (streaming micro-batches, incremental loads) rewrite a target
 table. Each rewrite goes to a fresh data folder; it becomes the table only
-when a small commit file naming it is created, and creating a commit file
-that already exists fails. Readers follow the newest commit. So a run
+when a small commit file naming it appears. The file is written under another
+name and then renamed, so it appears whole or not at all, and renaming it to a
+commit that already exists fails. Readers follow the newest commit. So a run
 stopped halfway leaves the table as it was, and a replayed batch whose
 commit exists is recognized and skipped. Nothing is ever deleted; folders
 of abandoned attempts stay where they are.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -99,15 +101,31 @@ class SnapshotTable:
         return self.commit_record(version, data=data, **info)
 
     def commit_record(self, version: int, **record) -> bool:
-        """Publish a version whose data folders are already written."""
+        """Publish a version whose data folders are already written.
+
+        False if another attempt committed this version first; any other
+        failure is raised, so a batch is never taken for committed.
+        """
         record = json.dumps({"version": version, **record})
-        try:
-            stream = self._fs.create(self._commit_path(version), False)
-        except Exception:
-            # Another attempt committed this version first.
-            return False
+        draft = self._Path(f"{self.root}/{_COMMITS}/_{version:020d}-{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(record.encode("utf-8")))
         finally:
             stream.close()
+        try:
+            self._rename(draft, self._commit_path(version))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                raise
+            self._fs.delete(draft, False)
+            return False
         return True
+
+    def _rename(self, source, target) -> None:
+        """Rename a file, failing if the target exists."""
+        sc = self.spark.sparkContext
+        fs = sc._jvm.org.apache.hadoop.fs
+        options = sc._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+        files = fs.FileContext.getFileContext(self._fs.getUri(), sc._jsc.hadoopConfiguration())
+        files.rename(source, target, options)

@@ -5,10 +5,10 @@ Input is a DataFrame in the binary file listing layout (``path``,
 ``spark.read.format("binaryFile")`` over a folder. Spark has no zip, tar or
 gzip decoder for binary columns, so decoding runs in ``mapInPandas``: each
 file is decoded inside one task, files spread over all tasks, and the
-output leaves in bounded Arrow batches. Each file is read twice in memory:
-once to verify every member, then member by member to emit lines, so a task
-holds the packed file and one unpacked member at a time. No path taken from
-an archive is ever written to disk and no shell is run.
+output leaves in bounded Arrow batches. Each file is read twice: once to
+verify every member to the archive's end mark and checksum, then line by line
+from the open member, so a task holds the packed file and a batch of lines.
+No path taken from an archive is ever written to disk and no shell is run.
 
 Lines end at LF, CRLF or a lone CR; a final line without an ending counts,
 nothing follows a final ending, an empty file gives no lines, and a UTF-8
@@ -21,19 +21,16 @@ from __future__ import annotations
 
 import gzip
 import io
-import itertools
-import re
 import tarfile
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOM = b"\xef\xbb\xbf"
-_LINE_END = re.compile(r"\r\n|\r|\n")
 _BATCH_ROWS = 8192
 
 DECODED_SCHEMA = T.StructType(
@@ -58,22 +55,16 @@ INVENTORY_SCHEMA = T.StructType(
 )
 
 
-def split_text_lines(data: bytes) -> list[str]:
-    """Lines of a file's bytes: BOM dropped, LF/CRLF/CR endings, UTF-8."""
-    if data.startswith(BOM):
-        data = data[len(BOM):]
-    if not data:
-        return []
-    text = data.decode("utf-8", errors="replace")
-    parts = _LINE_END.split(text)
-    if parts and parts[-1] == "" and _LINE_END.search(text[-2:]):
-        parts.pop()
-    return parts
+def text_lines(handle) -> Iterator[str]:
+    """Lines of an open binary file: BOM dropped, LF/CRLF/CR endings, UTF-8."""
+    with io.TextIOWrapper(handle, "utf-8-sig", errors="replace") as text:
+        for line in text:
+            yield line.removesuffix("\n")
 
 
 def file_kind(path: str) -> str | None:
     """'csv', 'csv.gz', 'zip', 'tar' or 'tar.gz' from the file name, else None."""
-    p = path.lower()
+    p = path
     if p.endswith(".tar.gz") or p.endswith(".tgz"):
         return "tar.gz"
     if p.endswith(".tar"):
@@ -100,73 +91,84 @@ def _drain(handle) -> int:
         size += len(block)
 
 
-def _open_tar(content: bytes, gzipped: bool) -> tarfile.TarFile:
-    # Decompresses as it reads, so the unpacked archive is never held whole.
-    return tarfile.open(fileobj=io.BytesIO(content), mode="r:gz" if gzipped else "r:")
+class _LastRead:
+    """A readable file that remembers the last bytes read from it."""
 
+    def __init__(self, stream):
+        self.stream, self.last = stream, b""
 
-def verify_members(path: str, content: bytes) -> list[tuple[str | None, int]]:
-    """Names and unpacked sizes of a landed file's text members.
+    def __getattr__(self, name):
+        return getattr(self.stream, name)
 
-    Reads every member to its end (checksums and lengths included) while
-    keeping only sizes; raises when any part cannot be read.
+    def read(self, size=-1):
+        self.last = self.stream.read(size)
+        return self.last
+
+
+def _tar_members(content: bytes, gzipped: bool) -> Iterator[tuple[str, int, io.BufferedIOBase]]:
+    """Name, size and open file of each member, read as it is unpacked.
+
+    Raises at the end if the archive stops anywhere but at its end mark: a tar
+    cut between two members, or with a damaged header, looks complete so far.
     """
-    kind = file_kind(path)
+    stream = io.BytesIO(content)
+    source = _LastRead(gzip.GzipFile(fileobj=stream) if gzipped else stream)
+    with tarfile.open(fileobj=source, mode="r:") as tf:
+        for info in tf:
+            if info.isfile():
+                yield info.name, info.size, tf.extractfile(info)
+    if source.last != bytes(tarfile.BLOCKSIZE):
+        raise tarfile.ReadError("the archive has no end mark")
+    _drain(source)  # checks the gzip checksum, which comes last
+
+
+def _zip_members(content: bytes) -> Iterator[tuple[str, int, io.BufferedIOBase]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for info in zf.infolist():
+            if not info.is_dir():
+                with zf.open(info) as handle:
+                    yield info.filename, info.file_size, handle
+
+
+def open_members(
+    path: str, content: bytes, kind: str | None = None
+) -> Iterator[tuple[str | None, int | None, io.BufferedIOBase]]:
+    """Name, size and open file of each text member, to be read before the next is taken.
+
+    ``kind`` overrides what the path's ending says.
+    """
+    kind = kind or file_kind(path)
     if kind == "csv":
-        return [(None, len(content))]
+        return iter([(None, len(content), io.BytesIO(content))])
     if kind == "csv.gz":
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as handle:
-            return [(None, _drain(handle))]
+        return iter([(None, None, gzip.GzipFile(fileobj=io.BytesIO(content)))])
     if kind == "zip":
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            out = []
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                with zf.open(info) as handle:
-                    out.append((info.filename, _drain(handle)))
-            return out
+        return _zip_members(content)
     if kind in ("tar", "tar.gz"):
-        out = []
-        with _open_tar(content, kind == "tar.gz") as tf:
-            for info in tf:
-                if not info.isfile():
-                    continue
-                handle = tf.extractfile(info)
-                size = _drain(handle) if handle is not None else 0
-                if size != info.size:
-                    raise tarfile.ReadError(f"member {info.name} is truncated")
-                out.append((info.name, size))
-        return out
+        return _tar_members(content, kind == "tar.gz")
     raise ValueError(f"unsupported file type: {path}")
 
 
-def iter_members(path: str, content: bytes) -> Iterator[tuple[str | None, bytes]]:
-    """Text members of a landed file, one at a time, after the whole file verified.
+def verify_members(
+    path: str, content: bytes, kind: str | None = None
+) -> list[tuple[str | None, int]]:
+    """Names and unpacked sizes of a landed file's text members.
 
-    Memory holds the packed file and one unpacked member, never the whole
-    unpacked archive. Raises before yielding anything if any part is unreadable.
+    Reads every member to its end (checksums and lengths included) while
+    keeping only sizes; raises when any part cannot be read.
     """
-    verify_members(path, content)
-    kind = file_kind(path)
-    if kind == "csv":
-        yield None, content
-    elif kind == "csv.gz":
-        yield None, gzip.decompress(content)
-    elif kind == "zip":
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                if not info.is_dir():
-                    yield info.filename, zf.read(info)
-    else:
-        with _open_tar(content, kind == "tar.gz") as tf:
-            for info in tf:
-                if info.isfile():
-                    handle = tf.extractfile(info)
-                    yield info.name, handle.read() if handle is not None else b""
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    found = []
+    for name, size, handle in open_members(path, content, kind):
+        read = _drain(handle)
+        if size is not None and read != size:
+            raise EOFError(f"member {name} is truncated")
+        found.append((name, read))
+    return found
+
+
+def _decode_batches(
+    batches: Iterator[pd.DataFrame], kind: str | None = None
+) -> Iterator[pd.DataFrame]:
     out: dict[str, list] = {"path": [], "member": [], "line_no": [], "value": [], "error": []}
 
     def flush():
@@ -177,10 +179,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            members = iter_members(path, bytes(content))
+            content = bytes(content)
             try:
-                # The first member comes only after the whole file verified.
-                first = next(members, None)
+                verify_members(path, content, kind)
             except Exception as exc:  # any decoding failure quarantines the file
                 out["path"].append(path)
                 out["member"].append(None)
@@ -188,10 +189,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["value"].append(None)
                 out["error"].append(f"{type(exc).__name__}: {exc}")
                 continue
-            if first is None:
-                continue
-            for member, data in itertools.chain([first], members):
-                for i, line in enumerate(split_text_lines(data), start=1):
+            for member, _, handle in open_members(path, content, kind):
+                for i, line in enumerate(text_lines(handle), start=1):
                     out["path"].append(path)
                     out["member"].append(member)
                     out["line_no"].append(i)
@@ -207,13 +206,22 @@ def decode_landed_files(files: DataFrame) -> DataFrame:
     """Lines of every landed file, plus one error row per unreadable file.
 
     Columns: path, member (NULL for plain and gzip files), line_no, value,
-    error (NULL on line rows).
+    error (NULL on line rows). The files are dealt out by path first, as one
+    split of the input may hold many.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    spread = files.select("path", "content").repartition("path")
+    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
+def plain_file_lines(files: DataFrame) -> DataFrame:
+    """path, line_no, value for every line of every file, read as plain text whatever its name."""
+    spread = files.select("path", "content").repartition("path")
+    decoded = spread.mapInPandas(partial(_decode_batches, kind="csv"), DECODED_SCHEMA)
+    return decoded.select("path", "line_no", "value")
 
 
 def _with_kinds(files: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    p = F.lower(F.col("path"))
+    p = F.col("path")
     kind = (
         F.when(p.endswith(".tar.gz") | p.endswith(".tgz"), F.lit("tar.gz"))
         .when(p.endswith(".tar"), F.lit("tar"))
@@ -281,6 +289,6 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def archive_inventory(files: DataFrame) -> DataFrame:
     """Each landed archive: kind, whether it reads completely, members and sizes."""
     archives = _with_kinds(files, ("zip", "tar", "tar.gz"))
-    return archives.select("path", "content", "length").mapInPandas(
+    return archives.select("path", "content", "length").repartition("path").mapInPandas(
         _inventory_batches, INVENTORY_SCHEMA
     )

@@ -1,19 +1,19 @@
 """Order-preserving compaction of many small text files into a few.
 
 Files are taken in ascending path order and their lines in file order; an
-optional separator line follows each file. Every line gets a global
-sequence number: per-file line counts (one row per file) give each file's
-starting offset, so numbering never gathers the lines themselves in one
-task. The output is range-partitioned on the sequence number into
+optional separator line follows each file. The lines are numbered through
+counts per partition, so numbering never gathers them, or one row per file,
+in one task. The output is range-partitioned on that number into
 ``num_files`` ordered part files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.sources.archives import text_file_lines
+from tradelens.plans.reports import number_in_order
+from tradelens.sources.archives import plain_file_lines
 
 
 def direct_children(files: DataFrame, folder: str) -> DataFrame:
@@ -23,51 +23,29 @@ def direct_children(files: DataFrame, folder: str) -> DataFrame:
 
 
 def compacted_lines(files: DataFrame, separator: str | None = None) -> DataFrame:
-    """seq, source_path, value for the plain ``.csv`` files of ``files``, in order.
-
-    The file-offset window runs over one row per file, not per line.
-    """
-    plain = plain_text_files(files)
-    lines = text_file_lines(plain).select(F.col("path").alias("source_path"), "line_no", "value")
+    """seq, source_path, value for the lines of all ``files``, read as plain text, in order."""
+    lines = plain_file_lines(files).withColumn("_ends", F.lit(False))
     if separator is not None:
-        per_file = lines.groupBy("source_path").agg(F.max("line_no").alias("_n"))
-        seps = (
-            plain.select(F.col("path").alias("source_path"))
-            .join(per_file, "source_path", "left")
-            .select(
-                "source_path",
-                (F.coalesce(F.col("_n"), F.lit(0)) + 1).alias("line_no"),
-                F.lit(separator).alias("value"),
-                F.lit(True).alias("_sep"),
-            )
+        ends = files.select(
+            "path", F.lit(0).cast("bigint").alias("line_no"), F.lit(separator).alias("value"),
+            F.lit(True).alias("_ends"),
         )
-        lines = lines.withColumn("_sep", F.lit(False)).unionByName(seps)
-    else:
-        lines = lines.withColumn("_sep", F.lit(False))
-    sizes = lines.groupBy("source_path").agg(F.count(F.lit(1)).alias("_lines"))
-    before = F.sum("_lines").over(
-        Window.orderBy("source_path").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select("source_path", F.coalesce(before, F.lit(0)).alias("_start"))
-    return lines.join(offsets, "source_path").select(
-        (F.col("_start") + F.col("line_no") - 1).alias("seq"),
-        F.when(~F.col("_sep"), F.col("source_path")).alias("source_path"),
+        lines = lines.unionByName(ends)
+    numbered = number_in_order(lines, ["path", "_ends", "line_no"], "seq")
+    return numbered.select(
+        (F.col("seq") - 1).alias("seq"),
+        F.when(~F.col("_ends"), F.col("path")).alias("source_path"),
         "value",
     )
 
 
-def plain_text_files(files: DataFrame) -> DataFrame:
-    """Rows of ``files`` whose path ends with '.csv'."""
-    return files.where(F.lower(F.col("path")).endswith(".csv"))
-
-
 def compact_text_files(
     files: DataFrame, destination: str, num_files: int = 1, separator: str | None = None
 ) -> DataFrame:
     """Write the files' lines, in order, as ``num_files`` text files at a new ``destination``.
 
-    Returns the compacted rows (seq, source_path, value); separator rows
-    have a NULL source_path.
+    Every row of ``files`` is taken, whatever its name. Returns the compacted
+    rows (seq, source_path, value); separator rows have a NULL source_path.
     """
     rows = compacted_lines(files, separator)
     ordered = rows.repartitionByRange(num_files, "seq").sortWithinPartitions("seq")
@@ -79,9 +57,13 @@ def compact_folder(
     spark: SparkSession, folder: str, destination: str, num_files: int = 1,
     separator: str | None = None,
 ) -> DataFrame:
-    """Compact the plain text files directly inside ``folder``."""
-    listed = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*")
-    qualified = listed.select("path", "content")
-    parent = qualified.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("p")).first()
-    base = parent["p"] if parent else folder
-    return compact_text_files(direct_children(qualified, base), destination, num_files, separator)
+    """Compact the files directly inside ``folder``.
+
+    Names starting with ``_`` or ``.`` mark a job's own bookkeeping, such as
+    its success marker, and are skipped.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    children = direct_children(listed.select("path", "content"), fs.makeQualified(path).toString())
+    return compact_text_files(children, destination, num_files, separator)
