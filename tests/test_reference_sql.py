@@ -49,6 +49,8 @@ PAIRS = {
     "parse_trade_measures": records.PARSE_TRADE_MEASURES_SQL,
     "duplicate_trade_lines": records.DUPLICATE_TRADE_LINES_SQL,
     "latest_trade_records": records.LATEST_TRADE_RECORDS_SQL,
+    "trade_record_history": records.TRADE_RECORD_HISTORY_SQL,
+    "revealed_comparative_advantage": analytics.REVEALED_COMPARATIVE_ADVANTAGE_SQL,
     "file_quality_report": records.FILE_QUALITY_REPORT_SQL,
     "top_priced_rows_per_year": records.TOP_PRICED_ROWS_PER_YEAR_SQL,
     "category_heavy_hitters": sketches.CATEGORY_HEAVY_HITTERS_SQL,

@@ -80,3 +80,23 @@ def test_a_commit_that_exists_is_reported_and_storage_errors_are_raised(spark, s
     open(blocked, "w").close()
     with pytest.raises(Py4JJavaError):
         SnapshotTable(spark, os.path.join(blocked, "t")).commit_record(0, data="lost")
+
+
+def test_merges_leave_the_files_of_untouched_parts(spark, scratch_dir):
+    t0 = dt.datetime(2024, 1, 1)
+    first = [("f1", k, f"Brazil;2016;{k};x;Export;5;1;kg;1;c", t0) for k in range(200)]
+    second = [("f2", 0, "Brazil;2016;7;x;Export;9;1;kg;1;c", t0 + dt.timedelta(days=1))]
+    target = os.path.join(scratch_dir, "current")
+    store = SnapshotTable(spark, f"{target}/current")
+    curate.upsert_trade_lines(spark, trade_table(spark, first), target)
+    before = store.latest()["parts"]
+    curate.upsert_trade_lines(spark, trade_table(spark, second), target)
+    after = store.latest()["parts"]
+    assert len(before) > 10
+    assert [name for name in before if before[name] != after[name]] == [
+        name for name in after if "v00000000000000000001" in after[name]
+    ]
+    assert sum(before[name] != after[name] for name in before) == 1
+    expected = records.latest_trade_records(trade_table(spark, first + second))
+    got = curate.read_current_state(spark, target)
+    assert_same_rows(got.collect(), got.columns, expected.collect(), expected.columns)

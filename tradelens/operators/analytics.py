@@ -224,6 +224,31 @@ def price_histogram_per_category(lines: DataFrame) -> DataFrame:
     )
 
 
+def revealed_comparative_advantage(lines: DataFrame) -> DataFrame:
+    """How strongly each country specialises in exporting each category.
+
+    ``advantage`` is the category's share of the country's export value over
+    its share of all countries' export value.
+    """
+    rows = _trimmed(lines, ("country", "flow", "category", "price"))
+    exports = evaluate_once(
+        rows.where((F.col("flow") == "Export") & (F.col("country") != "") & (F.col("category") != "")),
+        ["country", "category"],
+        price=finite_double("price"),
+    ).where(F.col("price") > 0)
+    # Everything after this works on one row per country and category.
+    values = cut_lineage(
+        exports.groupBy("country", "category").agg(F.sum("price").alias("export_value"))
+    )
+    total = values.agg(F.sum("export_value")).first()[0] or 0.0
+    of_country = F.sum("export_value").over(Window.partitionBy("country"))
+    of_category = F.sum("export_value").over(Window.partitionBy("category"))
+    share = F.col("export_value") / of_country
+    return values.select(
+        "country", "category", "export_value", (share / (of_category / F.lit(total))).alias("advantage")
+    )
+
+
 def decimal_exponent(x: Column) -> Column:
     """floor(log10(x)) for x > 0, corrected where the logarithm rounds across a power."""
     guess = F.floor(F.log10(x)).cast("int")
@@ -419,3 +444,11 @@ SELECT t_country AS country, t_year AS year, t_flow AS flow,
   count(*) AS transactions, coalesce(sum(fp), 0) AS value
 FROM v WHERE t_country <> '' AND t_year <> '' AND t_flow <> ''
 GROUP BY CUBE (t_country, t_year, t_flow)"""
+
+REVEALED_COMPARATIVE_ADVANTAGE_SQL = f"""{_FINITE},
+e AS (SELECT t_country AS country, t_category AS category, sum(fp) AS export_value FROM v
+      WHERE t_flow = 'Export' AND t_country <> '' AND t_category <> '' AND fp > 0 GROUP BY 1, 2)
+SELECT country, category, export_value,
+  export_value / sum(export_value) OVER (PARTITION BY country)
+    / (sum(export_value) OVER (PARTITION BY category) / sum(export_value) OVER ()) AS advantage
+FROM e"""

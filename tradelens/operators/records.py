@@ -164,6 +164,31 @@ def keyed_versions(table: DataFrame) -> DataFrame:
     return _keyed_versions(table).select(*CURRENT_STATE_COLUMNS)
 
 
+def trade_record_history(table: DataFrame) -> DataFrame:
+    """Every version of each trade record, with the time span in which it was current.
+
+    Of the rows that landed together, the last by file and offset counts. A
+    version lasts while price, amount and category stay the same.
+    """
+    said = ["price", "amount", "category"]
+    landed = (
+        keyed_versions(table).groupBy(*NATURAL_KEY, "landed_at")
+        .agg(F.max(F.struct("source_file", "byte_offset", *said)).alias("_w"))
+        .select(*NATURAL_KEY, "landed_at", *(f"_w.{c}" for c in said))
+    )
+    by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
+    now = F.struct(*said)
+    starts = F.when(F.lag(now).over(by_time).eqNullSafe(now), 0).otherwise(1)
+    first_rows = landed.withColumn("_starts", starts).where("_starts = 1")
+    return first_rows.select(
+        *NATURAL_KEY,
+        F.row_number().over(by_time).cast("int").alias("version"),
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(by_time).alias("valid_to"),
+        *said,
+    )
+
+
 def file_quality_report(table: DataFrame) -> DataFrame:
     """Per feed file, counts of lines by outcome.
 
@@ -361,3 +386,18 @@ SELECT DISTINCT source_file, byte_offset, timezone('UTC', landed_at) AS landed_a
   weight_num AS weight_kg, t_quantity_name AS quantity_name, amount_num AS amount,
   t_category AS category
 FROM d"""
+
+TRADE_RECORD_HISTORY_SQL = f"""WITH {_ROWS},
+l AS (SELECT t_country AS country, t_year AS year, t_comm_code AS comm_code, t_flow AS flow,
+        landed_at, t_price AS price, t_amount AS amount, t_category AS category
+      FROM d WHERE {_NON_EMPTY_KEY}
+      QUALIFY row_number() OVER (PARTITION BY t_country, t_year, t_comm_code, t_flow, landed_at
+                                 ORDER BY source_file DESC, byte_offset DESC) = 1),
+s AS (SELECT * FROM l
+      WINDOW w AS (PARTITION BY country, year, comm_code, flow ORDER BY landed_at)
+      QUALIFY lag({{'p': price, 'a': amount, 'c': category}}) OVER w
+              IS DISTINCT FROM {{'p': price, 'a': amount, 'c': category}})
+SELECT country, year, comm_code, flow, CAST(row_number() OVER w AS INT) AS version,
+  timezone('UTC', landed_at) AS valid_from, timezone('UTC', lead(landed_at) OVER w) AS valid_to,
+  price, amount, category
+FROM s WINDOW w AS (PARTITION BY country, year, comm_code, flow ORDER BY landed_at)"""

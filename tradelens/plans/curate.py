@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators import records
+from tradelens.plans.lineage import cut_lineage
 from tradelens.plans.snapshots import SnapshotTable
 
 CURATED_SCHEMA = T.StructType(
@@ -107,6 +108,45 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField(c, {"byte_offset": T.LongType(), "landed_at": T.TimestampType()}.get(c, T.StringType()))
+        for c in records.CURRENT_STATE_COLUMNS
+    ]
+)
+# The current-state table is split by a hash of the natural key.
+STATE_PARTS = 64
+_STATE_PART = "key_part"
+
+
+def merge_current_state(store: SnapshotTable, versions: DataFrame, version: int, **info) -> bool:
+    """Merge versions of trade records into the current-state table and commit it.
+
+    Only the parts of the table that hold keys of ``versions`` are read and
+    written anew; the others keep their files.
+    """
+    part = F.pmod(F.xxhash64(*records.NATURAL_KEY), F.lit(STATE_PARTS)).cast("int")
+    fresh = cut_lineage(versions.select(*records.CURRENT_STATE_COLUMNS, part.alias(_STATE_PART)))
+    touched = [str(row[0]) for row in fresh.select(_STATE_PART).distinct().collect()]
+    parts = dict((store.latest() or {"parts": {}})["parts"])
+    merged = fresh.drop(_STATE_PART)
+    stored = [parts[name] for name in touched if name in parts]
+    if stored:
+        current = store.spark.read.schema(STATE_SCHEMA).parquet(*stored)
+        merged = merged.unionByName(current)
+    data = store.new_folder(version, "state")
+    (
+        records.latest_versions(merged)
+        .withColumn(_STATE_PART, part)
+        # Few files per part, however large or small the parts are.
+        .hint("rebalance", _STATE_PART)
+        .write.mode("errorifexists")
+        .partitionBy(_STATE_PART)
+        .parquet(data)
+    )
+    parts.update({name: f"{data}/{_STATE_PART}={name}" for name in touched})
+    return store.commit_record(version, parts=parts, **info)
+
 
 def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bool:
     """Merge the data rows of ``table`` into the current-state table at ``target``.
@@ -120,39 +160,24 @@ def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bo
     store = SnapshotTable(spark, f"{target.rstrip('/')}/current")
     head = store.latest()
     version = store.next_version()
-    state_schema = T.StructType(
-        [
-            T.StructField(c, T.LongType() if c == "byte_offset" else T.TimestampType()
-                          if c == "landed_at" else T.StringType())
-            for c in records.CURRENT_STATE_COLUMNS
-        ]
-    )
     if head is None:
-        current = spark.createDataFrame([], state_schema)
         merged_files = spark.createDataFrame([], FILES_SCHEMA)
     else:
-        current = spark.read.schema(state_schema).parquet(head["data"])
-        merged_files = spark.read.schema(FILES_SCHEMA).parquet(head["files"])
+        merged_files = spark.read.schema(FILES_SCHEMA).parquet(*head["files"])
     # File names alone (one column of the run) decide what is new.
-    new_files = (
+    new_files = cut_lineage(
         table.select("source_file").distinct().join(merged_files, "source_file", "left_anti")
     )
-    fresh = records.keyed_versions(table).join(new_files, "source_file", "left_semi")
-    state = records.latest_versions(
-        current.unionByName(fresh.select(*records.CURRENT_STATE_COLUMNS))
-    )
-    files = merged_files.unionByName(new_files)
-
-    data = store.new_folder(version, "state")
-    state.select(*records.CURRENT_STATE_COLUMNS).write.mode("errorifexists").parquet(data)
     listed = store.new_folder(version, "files")
-    files.write.mode("errorifexists").parquet(listed)
-    return store.commit_record(version, data=data, files=listed)
+    new_files.write.mode("errorifexists").parquet(listed)
+    fresh = records.keyed_versions(table).join(new_files, "source_file", "left_semi")
+    files = (head["files"] if head else []) + [listed]
+    return merge_current_state(store, fresh, version, files=files)
 
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table as of the newest commit."""
-    head = SnapshotTable(spark, f"{target.rstrip('/')}/current").latest()
-    if head is None:
+    store = SnapshotTable(spark, f"{target.rstrip('/')}/current")
+    if store.latest() is None:
         raise FileNotFoundError(f"no committed current-state table at {target}")
-    return spark.read.parquet(head["data"]).select(*records.CURRENT_STATE_COLUMNS)
+    return store.read(STATE_SCHEMA)

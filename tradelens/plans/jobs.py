@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import counts, measures
 from tradelens.plans import reports
+from tradelens.plans.lineage import cut_lineage
+from tradelens.sources.archives import decode_landed_files
 from tradelens.sources.lines import read_lines
 
 REPORT_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -193,6 +195,25 @@ def read_count_reports(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def landed_files_count_reports(
+    spark: SparkSession, files: DataFrame, out_dir: str, country: str = "Brazil"
+) -> DataFrame:
+    """From landed files of every format to three report folders, in one run.
+
+    Writes ``country``, ``year`` and ``category`` under ``out_dir``, and the
+    files that can't be read to their end under ``unreadable``. Returns the
+    reports as (report, key, transactions) rows.
+    """
+    folders = [f"{out_dir.rstrip('/')}/{name}" for name in REPORTS]
+    decoded = cut_lineage(decode_landed_files(files))
+    decoded.where("error IS NOT NULL").select("path", "error").write.mode("errorifexists").json(
+        f"{out_dir.rstrip('/')}/unreadable"
+    )
+    lines = decoded.where("error IS NULL").select("value")
+    write_count_reports(cut_lineage(counts.three_count_reports(lines, country)), *folders)
+    return read_count_reports(spark, *folders)
+
+
 USAGE = (
     "usage: python -m tradelens.plans.jobs three-reports <input> <country> <year> <category>\n"
     "       python -m tradelens.plans.jobs resume-three-reports <input> <country> <year> "

@@ -290,6 +290,19 @@ def landed_archive_inventory(spark, tables_dir):
     return archives.archive_inventory(landed_files(spark, tables_dir))
 
 
+def landed_files_count_reports(spark, tables_dir, out_dir=None):
+    target = _run_dir(spark, "landed-reports", out_dir)
+    return jobs.landed_files_count_reports(spark, landed_files(spark, tables_dir), target)
+
+
+def revealed_comparative_advantage(spark, tables_dir):
+    return analytics.revealed_comparative_advantage(_values(spark, tables_dir))
+
+
+def trade_record_history(spark, tables_dir):
+    return records.trade_record_history(trade_lines(spark, tables_dir))
+
+
 # Streaming jobs. They stream the trade-lines (or landed-files) table of
 # ``tables_dir`` and keep checkpoints and sinks in a fresh folder under the
 # session's shared checkpoint folder, unless ``out_dir`` is given.

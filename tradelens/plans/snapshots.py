@@ -77,7 +77,10 @@ class SnapshotTable:
         head = self.latest()
         if head is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(head["data"])
+        paths = sorted(head["parts"].values()) if "parts" in head else [head["data"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def next_version(self) -> int:
         head = self.latest()

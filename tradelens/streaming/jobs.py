@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelens.functions.numbers import java_double
 from tradelens.functions.text import jtrim
 from tradelens.operators.measures import extremes_with_amounts
-from tradelens.operators.records import CURRENT_STATE_COLUMNS, keyed_versions, latest_versions
+from tradelens.operators.records import keyed_versions
+from tradelens.plans.curate import STATE_SCHEMA, merge_current_state
 from tradelens.plans.snapshots import SnapshotTable
 from tradelens.sources.archives import decode_landed_files
 from tradelens.sources.fields import data_rows, field_count, is_header, rejection_reason
@@ -326,13 +327,12 @@ def latest_records_query(stream: DataFrame, out_dir: str, once: bool = True):
     versions = keyed_versions(stream)
     table_dir, checkpoint = _paths(out_dir, "latest_records")
     table = SnapshotTable(stream.sparkSession, table_dir)
-    schema = versions.schema
+    schema = STATE_SCHEMA
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             return
-        merged = latest_versions(table.read(schema).unionByName(batch))
-        table.commit(merged.select(*CURRENT_STATE_COLUMNS), batch_id)
+        merge_current_state(table, batch, batch_id)
 
     writer = versions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
