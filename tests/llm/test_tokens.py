@@ -31,6 +31,7 @@ def test_pieces_have_the_ids_of_whole_texts(name):
     texts = [text or "" for text in ODD_TEXTS] + [
         "it's  two   spaces\n\n and \t tabs \n", " leading", "trailing ", "It’s ÉTÉ, naïve; 3.14%",
         "before  <|endoftext|>  after", words(500, 1), " ́combining é",
+        "one.\nTwo, 3,000.5 .6 ,7\n\n8.\n .. a.,b it's.\n'Tis \nLast.\n", "\nİ, क़. naïve. a\0b. c",
     ]
     encoder = PieceEncoder(tokenizer_path(name), max_pieces=50)
     for _ in range(2):  # the second time from remembered pieces

@@ -1,9 +1,11 @@
 """Token ids of whole texts, each distinct piece of text encoded once.
 
 A subword tokenizer splits a text into pieces before it merges symbols, and
-no piece reaches across a space that a visible character follows. So a text
-is cut at every such space, each distinct piece is encoded once by the
-``tokenizers`` library, and a text's ids are looked up and joined. The ids
+no piece reaches across a space that a visible character follows, from a
+letter or digit to a full stop or comma after it, or across the start of a
+single line break. So a text is cut at all of these, each distinct piece is
+encoded once by the ``tokenizers`` library, and a text's ids are looked up
+and joined. The ids
 equal those of encoding the whole text, several times sooner, because most
 words of a corpus have been seen before.
 """
@@ -25,6 +27,12 @@ _TOGETHER = 256
 
 _SPACE = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?!\S)")
+# Marks a piece that follows the one before it without a space.
+_JOINED = "\0"
+# Marks are cut off only from common letters: a normaliser may turn others into
+# a letter and an accent, which belongs with the mark.
+_LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ÿΑ-Ρα-ωА-Яа-я"
+_CUT_BEFORE = re.compile(rf"[.,](?<=[{_LETTERS}].)|\n(?<=\S\n)(?=\S)")
 
 
 class _Numbers(dict):
@@ -65,11 +73,10 @@ class PieceEncoder:
 
     def _codes(self, text: str):
         """The numbers of a text's pieces; a text naming a special token stays whole."""
-        if any(token in text for token in self.special):
+        if _JOINED in text or any(token in text for token in self.special):
             return text
+        text = _JOINED + _CUT_BEFORE.sub(rf" {_JOINED}\g<0>", text)
         pieces = _SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-        # The first piece has no space before it, so it has a key of its own.
-        pieces[0] = (pieces[0],)
         return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
 
     def _learn(self):
@@ -88,20 +95,24 @@ class PieceEncoder:
             flat.append(np.array(ids, np.uint32))
             end += len(ids)
 
-        # Where white space ends a piece, an id's place doesn't show its owner.
-        plain = [k for k, key in enumerate(fresh) if isinstance(key, str) and not key[-1:].isspace() and key]
+        # Pieces that begin with white space can follow each other in one text.
+        # Where white space also ends one, an id's place doesn't show its owner.
+        texts = [key[1:] if key.startswith(_JOINED) else " " + key for key in fresh]
+        plain = [
+            k for k, text in enumerate(texts)
+            if text.startswith((" ", "\n")) and not text[-1].isspace()
+        ]
         for at in range(0, len(plain), _TOGETHER):
             places = plain[at : at + _TOGETHER]
-            words = [fresh[k] for k in places]
-            found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+            words = [texts[k] for k in places]
+            found = self.tokenizer.encode("".join(words), add_special_tokens=False)
             # Where each id begins tells which word it belongs to.
-            ends = np.cumsum([len(word) + 1 for word in words])
+            ends = np.cumsum([len(word) for word in words])
             begins = np.fromiter(itertools.chain.from_iterable(found.offsets), np.int64)[::2]
             owners = np.searchsorted(ends, begins, side="right")
             add(places, found.ids, np.bincount(owners, minlength=len(words)))
         for k in sorted(set(range(len(fresh))).difference(plain)):
-            text = " " + fresh[k] if isinstance(fresh[k], str) else fresh[k][0]
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.tokenizer.encode(texts[k], add_special_tokens=False).ids
             add([k], ids, np.array([len(ids)]))
         self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
