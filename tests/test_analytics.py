@@ -60,3 +60,29 @@ def test_year_over_year_needs_the_previous_calendar_year(spark):
     running = {r.year: r.cumulative_value
                for r in analytics.cumulative_exports_per_country(lines(spark, feed)).collect()}
     assert running == {2010: 100.0, 2011: 250.0, 2013: 310.0, 2014: 310.0, 2015: 315.0}
+
+
+def test_fitness_and_complexity_of_three_countries(spark):
+    made = ("Peru", "Chile", "Cuba")
+    price = {("Peru", "a"): 10, ("Peru", "b"): 30, ("Peru", "c"): 60,
+             ("Chile", "a"): 40, ("Chile", "b"): 60, ("Cuba", "a"): 100}
+    feed = [f"{c};2010;1;x;Export;{p};1;kg;1;{k}" for (c, k), p in price.items()]
+    total = sum(price.values())
+
+    def share(k):
+        return sum(p for (_, j), p in price.items() if j == k) / total
+
+    linked = {(c, k) for (c, k), p in price.items() if p / 100 >= share(k)}
+    fitness, complexity = dict.fromkeys(made, 1.0), dict.fromkeys("abc", 1.0)
+    for _ in range(5):
+        f = {c: sum(complexity[k] for d, k in linked if d == c) for c in made}
+        q = {k: 1 / sum(1 / fitness[c] for c, j in linked if j == k) for k in "abc"}
+        fitness = {c: 3 * v / sum(f.values()) for c, v in f.items()}
+        complexity = {k: 3 * v / sum(q.values()) for k, v in q.items()}
+    got = analytics.export_fitness_and_complexity(lines(spark, feed), rounds=5).collect()
+    scores = {(r.kind, r.name): r.score for r in got}
+    assert len(scores) == len(got) == 6
+    for kind, expected in (("country", fitness), ("category", complexity)):
+        for name, score in expected.items():
+            assert math.isclose(scores[kind, name], score, rel_tol=1e-9)
+    assert sum(r.links for r in got) == 2 * len(linked)

@@ -57,6 +57,7 @@ PAIRS = {
     "request_transaction_counts": requests.REQUEST_TRANSACTION_COUNTS_SQL,
     "request_price_ranges": requests.REQUEST_PRICE_RANGES_SQL,
     "request_average_prices": requests.REQUEST_AVERAGE_PRICES_SQL,
+    "request_totals_as_known": requests.REQUEST_TOTALS_AS_KNOWN_SQL,
 }
 
 

@@ -41,3 +41,13 @@ def test_written_report_reads_back_in_order(spark, scratch_dir):
         with open(p, encoding="utf-8") as f:
             lines.extend(line.rstrip("\n") for line in f)
     assert lines == [f"{i:05d}\t5" for i in range(10000)]
+
+
+def test_report_files_read_back_in_file_order(spark, scratch_dir):
+    lines = spark.range(0, 1000, 1, 7).selectExpr("1000 - id AS line_no", "lpad(1000 - id, 4, '0') AS line")
+    out = f"{scratch_dir}/report"
+    reports.write_lines(lines, out, partitions=4)
+    got = sorted((r.line_no, r.file_no, r.line) for r in reports.read_report_files(spark, out).collect())
+    assert [(n, line) for n, _, line in got] == [(i, f"{i:04d}") for i in range(1, 1001)]
+    files = [file_no for _, file_no, _ in got]
+    assert files == sorted(files) and set(files) == set(range(max(files) + 1))

@@ -249,6 +249,55 @@ def revealed_comparative_advantage(lines: DataFrame) -> DataFrame:
     )
 
 
+def export_fitness_and_complexity(lines: DataFrame, rounds: int = 20) -> DataFrame:
+    """Rank countries by export fitness and categories by complexity.
+
+    A country is linked to the categories it specialises in. It is fit when
+    these are complex, and a category is complex when no unfit country
+    exports it, so each score follows from the other's over repeated rounds.
+    One row per country and per category, with its number of links; scores
+    average 1 within each kind.
+    """
+    advantage = revealed_comparative_advantage(lines)
+    # A country that exports as the world does has an advantage of 1, give or take rounding.
+    pairs = advantage.where(F.col("advantage") >= 0.999999999).select("country", "category")
+
+    def seen_from(kind: str, name: str, other: str) -> DataFrame:
+        return pairs.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), F.col(other).alias("other"))
+
+    links = cut_lineage(
+        seen_from("country", "country", "category").unionByName(
+            seen_from("category", "category", "country")
+        )
+    )
+    is_country = F.col("kind") == "country"
+
+    def averaging_one(scores: DataFrame) -> DataFrame:
+        means = scores.groupBy("kind").agg(F.avg("score").alias("_mean"))
+        return scores.join(means, "kind").withColumn("score", F.col("score") / F.col("_mean")).drop("_mean")
+
+    scores = links.groupBy("kind", "name").agg(
+        F.count(F.lit(1)).alias("links"), F.lit(1.0).alias("score")
+    )
+    for _ in range(rounds):
+        # A country adds up complexities; a category adds up the inverses of fitnesses.
+        others = averaging_one(scores).select(
+            F.when(is_country, "category").otherwise("country").alias("kind"),
+            F.col("name").alias("other"),
+            F.when(is_country, 1 / F.col("score")).otherwise(F.col("score")).alias("_part"),
+        )
+        total = F.sum("_part")
+        scores = cut_lineage(
+            links.join(others, ["kind", "other"])
+            .groupBy("kind", "name")
+            .agg(
+                F.count(F.lit(1)).alias("links"),
+                F.when(is_country, total).otherwise(1 / total).alias("score"),
+            )
+        )
+    return averaging_one(scores).select("kind", "name", "links", "score")
+
+
 def decimal_exponent(x: Column) -> Column:
     """floor(log10(x)) for x > 0, corrected where the logarithm rounds across a power."""
     guess = F.floor(F.log10(x)).cast("int")

@@ -11,17 +11,18 @@ without touching raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import evaluate_once, java_double
+from tradelens.functions.numbers import evaluate_once, finite_double, java_double
 from tradelens.functions.text import fold_case, jtrim
+from tradelens.operators.records import NATURAL_KEY, keyed_versions
 from tradelens.sources.fields import data_rows, sql_data_rows, sql_jtrim
 
 KEYS = ["country", "year", "flow"]
 
 
-def _request_keys(requests: DataFrame, fold_country: bool) -> DataFrame:
+def _request_keys(requests: DataFrame, fold_country: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     country = jtrim("country")
     if fold_country:
         country = fold_case(country)
@@ -36,6 +37,7 @@ def _request_keys(requests: DataFrame, fold_country: bool) -> DataFrame:
         jtrim("year").alias("r_year"),
         jtrim("flow").alias("r_flow"),
         level.cast("int").alias("r_level"),
+        *keep,
     )
 
 
@@ -135,10 +137,66 @@ def request_average_prices(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def request_totals_as_known(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Records and trade value per request, as known when it was made and as known now.
+
+    A record is a country, year, commodity code and flow; what is known of it
+    at a time is its row that landed last until then. Between two requests
+    only the last such row matters, so each row is placed among the request
+    times, and rows are added up by the first and last request that saw them.
+    The request times are held as one array: a request is a person's question,
+    and each adds eight bytes.
+    """
+    landed = keyed_versions(table).groupBy(*NATURAL_KEY, "landed_at").agg(
+        F.max(F.struct("source_file", "byte_offset", "price")).alias("_w")
+    )
+    by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
+    known = landed.select(
+        *KEYS, "landed_at", F.lead("landed_at").over(by_time).alias("_until"),
+        F.coalesce(finite_double("_w.price"), F.lit(0.0)).alias("_price"),
+    )
+    times = requests.agg(F.sort_array(F.collect_set("requested_at")).alias("_times"))
+
+    def requests_before(time: str):
+        return F.size(F.filter("_times", lambda t: t < F.col(time)))
+
+    # Seen by requests number _first to _end - 1; a row without successor is current.
+    placed = known.join(F.broadcast(times)).select(
+        *KEYS, "_price", F.col("_until").isNull().alias("_now"),
+        F.when(F.col("landed_at").isNotNull(), requests_before("landed_at")).alias("_first"),
+        F.when(F.col("_until").isNull(), F.size("_times")).otherwise(requests_before("_until")).alias("_end"),
+    )
+    span = ["_now", "_first", "_end"]
+    finest = (
+        placed.where(F.col("_now") | (F.col("_first") < F.col("_end")))
+        .groupBy(*KEYS, *span)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_price").alias("_v"))
+    )
+    subsets = [[k for i, k in enumerate(KEYS) if not level >> (2 - i) & 1] for level in range(8)]
+    sums = finest.groupingSets([subset + span for subset in subsets], *KEYS, *span).agg(
+        F.shiftright(F.grouping_id(), len(span)).cast("int").alias("level"),
+        F.sum("_n").alias("_n"), F.sum("_v").alias("_v"),
+    )
+    number = F.array_position("_times", F.col("requested_at")) - 1
+    numbered = requests.join(F.broadcast(times)).withColumn("_number", number)
+    keys = _request_keys(numbered, fold_country=False, keep=("_number",))
+    then = (F.col("_first") <= F.col("_number")) & (F.col("_number") < F.col("_end"))
+
+    def total(of: str, when):
+        return F.coalesce(F.sum(F.when(when, F.col(of))), F.lit(0))
+
+    return _match(sums, keys).groupBy("request_id").agg(
+        total("_n", then).alias("records_then"),
+        total("_v", then).alias("value_then"),
+        total("_n", F.col("_now")).alias("records_now"),
+        total("_v", F.col("_now")).alias("value_now"),
+    )
+
+
 # Reference SQL (DuckDB, over ``trade_lines`` and ``report_requests``
 # views): every request is tested against every data row.
 
-_ROWS = sql_data_rows()
+_ROWS = sql_data_rows("source_file, byte_offset, landed_at")
 _REQ_MATCH = (
     f"(r.year IS NULL OR d.t_year = {sql_jtrim('r.year')}) "
     f"AND (r.flow IS NULL OR d.t_flow = {sql_jtrim('r.flow')})"
@@ -168,3 +226,22 @@ FROM report_requests r JOIN d
   ON (r.country IS NULL OR d.t_country = {sql_jtrim('r.country')}) AND {_REQ_MATCH}
 WHERE d.price_num IS NOT NULL
 GROUP BY 1, 2"""
+
+REQUEST_TOTALS_AS_KNOWN_SQL = f"""WITH {_ROWS},
+k AS (SELECT t_country, t_year, t_flow, landed_at,
+        CASE WHEN isfinite(price_num) THEN price_num ELSE 0 END AS price,
+        lead(landed_at) OVER (PARTITION BY t_country, t_year, t_comm_code, t_flow
+                              ORDER BY landed_at NULLS FIRST) AS until
+      FROM (SELECT * FROM d
+            WHERE t_country <> '' AND t_year <> '' AND t_comm_code <> '' AND t_flow <> ''
+            QUALIFY row_number() OVER (
+              PARTITION BY t_country, t_year, t_comm_code, t_flow, landed_at
+              ORDER BY source_file DESC, byte_offset DESC) = 1)),
+m AS (SELECT r.request_id, d.price, d.until IS NULL AND d.price IS NOT NULL AS now,
+        d.landed_at <= r.requested_at AND (d.until IS NULL OR d.until > r.requested_at) AS known
+      FROM report_requests r LEFT JOIN k AS d
+        ON (r.country IS NULL OR d.t_country = {sql_jtrim('r.country')}) AND {_REQ_MATCH})
+SELECT request_id, count(*) FILTER (known) AS records_then,
+  coalesce(sum(price) FILTER (known), 0) AS value_then,
+  count(*) FILTER (now) AS records_now, coalesce(sum(price) FILTER (now), 0) AS value_now
+FROM m GROUP BY request_id"""

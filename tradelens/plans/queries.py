@@ -76,6 +76,13 @@ def price_extremes_text_report(spark, tables_dir):
     return reports.price_extremes_text_report(extremes)
 
 
+def price_extremes_per_year_country_text_files(spark, tables_dir, out_dir=None):
+    """Write the extremes report to a new folder of text files and read it back in order."""
+    target = f"{_run_dir(spark, 'extremes-report', out_dir)}/report"
+    reports.write_lines(price_extremes_text_report(spark, tables_dir), target)
+    return reports.read_report_files(spark, target)
+
+
 def price_range_text_report(spark, tables_dir):
     price_range = measures.price_range_for_country_year(_values(spark, tables_dir))
     return reports.price_range_text_report(price_range)
@@ -150,6 +157,12 @@ def request_average_prices(spark, tables_dir):
     )
 
 
+def request_totals_as_known(spark, tables_dir):
+    return requests.request_totals_as_known(
+        trade_lines(spark, tables_dir), table(spark, tables_dir, "report_requests")
+    )
+
+
 # Analytics over countries, years and commodities.
 
 
@@ -299,6 +312,10 @@ def revealed_comparative_advantage(spark, tables_dir):
     return analytics.revealed_comparative_advantage(_values(spark, tables_dir))
 
 
+def export_fitness_and_complexity(spark, tables_dir):
+    return analytics.export_fitness_and_complexity(_values(spark, tables_dir))
+
+
 def trade_record_history(spark, tables_dir):
     return records.trade_record_history(trade_lines(spark, tables_dir))
 

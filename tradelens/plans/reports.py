@@ -12,7 +12,7 @@ report in order, without funnelling it through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import java_double_text
@@ -122,6 +122,25 @@ def write_lines(rendered: DataFrame, path: str, partitions: int | None = None) -
     ordered.select("line").write.mode("errorifexists").text(path)
 
 
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a written report in order: file_no from 0, line_no from 1, line.
+
+    Files follow each other by name. A large file may be read in several
+    blocks; within one, Spark's row ids follow the lines.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    lines = number_in_order(text, ["_file", "_block", "_row"])
+    files = number_in_order(lines.select("_file").distinct(), ["_file"], "_number")
+    return lines.join(files, "_file").select(
+        (F.col("_number") - 1).cast("int").alias("file_no"), "line_no", "line"
+    )
+
+
 def write_count_report(df: DataFrame, key: str, path: str, value: str = "transactions") -> None:
     """Write a ``key<TAB>count`` report sorted by key."""
     write_lines(render_counts(df, key, value), path)
