@@ -18,6 +18,7 @@ from tradelens.sources.fields import data_rows, sql_data_rows
 
 EXPORT = "Export"
 IMPORT = "Import"
+ROUNDS_PER_JOB = 5
 
 
 def _trimmed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -279,15 +280,15 @@ def export_fitness_and_complexity(lines: DataFrame, rounds: int = 20) -> DataFra
     scores = links.groupBy("kind", "name").agg(
         F.count(F.lit(1)).alias("links"), F.lit(1.0).alias("score")
     )
-    for _ in range(rounds):
+    for number in range(1, rounds + 1):
         # A country adds up complexities; a category adds up the inverses of fitnesses.
-        others = averaging_one(scores).select(
+        others = scores.select(
             F.when(is_country, "category").otherwise("country").alias("kind"),
             F.col("name").alias("other"),
             F.when(is_country, 1 / F.col("score")).otherwise(F.col("score")).alias("_part"),
         )
         total = F.sum("_part")
-        scores = cut_lineage(
+        scores = (
             links.join(others, ["kind", "other"])
             .groupBy("kind", "name")
             .agg(
@@ -295,6 +296,10 @@ def export_fitness_and_complexity(lines: DataFrame, rounds: int = 20) -> DataFra
                 F.when(is_country, total).otherwise(1 / total).alias("score"),
             )
         )
+        # A factor common to all scores stays one in the next round, so a few
+        # rounds run as one job before the averages are divided out.
+        if number % ROUNDS_PER_JOB == 0:
+            scores = averaging_one(cut_lineage(scores))
     return averaging_one(scores).select("kind", "name", "links", "score")
 
 
