@@ -8,6 +8,9 @@ and each page then meets the original of its digest.
 Payloads are UTF-8; a null payload is empty. Repeated rows of an original are
 all responses. A null url is stored as ``about:blank``. Keys become part of
 the record ids, so they must be whole numbers or text without white space.
+
+A page without a key is known by its url and digest instead. It is an original
+only if no page with a key has its payload.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_ID = "urn:page:"
+KEYLESS_ID = "urn:keyless-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END_OF_RECORD = "\r\n\r\n"
 # Bounds the size of one file, which a reading task holds in packed form.
@@ -47,7 +51,7 @@ def resolve_revisits(
     """Each page (key, url, payload, digest, bytes) with the original it revisits.
 
     ``original`` is a struct of the key and url of the page whose response
-    stores the payload, or null for a response. Payloads of fewer than
+    stores the payload, or null for a response. Its key may be null. Payloads of fewer than
     ``min_bytes`` bytes are all responses.
     """
     content = F.coalesce(F.col(payload), F.lit(""))
@@ -61,14 +65,23 @@ def resolve_revisits(
     originals = (
         records.where(F.col("bytes") >= min_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct("key", "url")).alias("original"))
+        .agg(F.min(F.struct(F.col("key").isNull(), "key", "url")).alias("first"))
+        .select("digest", F.struct("first.key", "first.url").alias("original"))
+    )
+    revisits = ~F.col("original.key").eqNullSafe(F.col("key")) | (
+        F.col("key").isNull() & (F.col("original.url") != F.col("url"))
     )
-    revisits = F.col("original.key") != F.col("key")
     return records.join(originals, "digest", "left").withColumn(
         "original", F.when((F.col("bytes") >= min_bytes) & revisits, F.col("original"))
     )
 
 
+def _record_id(key: Column, url: Column) -> Column:
+    """The id of a page's record, whose payload digest is in the column ``digest``."""
+    keyless = F.concat(F.lit(f"<{KEYLESS_ID}"), F.sha1(url.cast("binary")), F.lit(":"), F.col("digest"))
+    return F.concat(F.coalesce(F.concat(F.lit(f"<{RECORD_ID}"), key), keyless), F.lit(">"))
+
+
 def write_archives(pages: DataFrame, path: str, date: Column | None = None, **columns) -> None:
     """Write one record per page into gzipped archives under ``path``, which must be new.
 
@@ -92,7 +105,7 @@ def write_archives(pages: DataFrame, path: str, date: Column | None = None, **co
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", F.lit(f"<{RECORD_ID}"), F.col("key"), F.lit(">")),
+        header("WARC-Record-ID", _record_id(F.col("key"), F.col("url"))),
         header("WARC-Date", stamp),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
@@ -100,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, date: Column | None = None, **co
             revisit,
             F.concat(
                 header("WARC-Profile", F.lit(REVISIT_PROFILE)),
-                header("WARC-Refers-To", F.lit(f"<{RECORD_ID}"), F.col("original.key"), F.lit(">")),
+                header("WARC-Refers-To", _record_id(F.col("original.key"), F.col("original.url"))),
                 header("WARC-Refers-To-Target-URI", F.col("original.url")),
                 header("WARC-Refers-To-Date", stamp),
             ),
@@ -124,8 +137,13 @@ def write_archives(pages: DataFrame, path: str, date: Column | None = None, **co
 
 
 def _headers(stream) -> dict[str, str]:
-    """Header lines up to the blank one; the first, which has no name, under an empty name."""
-    found = {"": stream.readline().decode().strip()}
+    """Header lines up to the blank one; the first, which has no name, under an empty name.
+
+    Nothing at the end of the stream.
+    """
+    if not (first := stream.readline()):
+        return {}
+    found = {"": first.decode().strip()}
     while (line := stream.readline().strip()):
         name, _, value = line.decode().partition(":")
         found[name.lower()] = value.strip()
@@ -137,8 +155,10 @@ def _records(packed: bytes):
     with gzip.open(io.BytesIO(packed)) as archive:
         while True:
             headers = _headers(archive)
-            if not headers[""]:
+            if not headers:
                 return
+            if not headers[""]:
+                raise ValueError("damaged archive: a record has no header")
             block = io.BytesIO(archive.read(int(headers["content-length"])))
             archive.read(len(END_OF_RECORD))
             length = int(_headers(block)["content-length"])
@@ -160,7 +180,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     Columns: record_type, key, url, payload_digest, payload_bytes, refers_to
     (the key of the original of a revisit) and payload, which only responses
     have; leave ``payloads`` out where only the headers are needed. Payloads
-    are checked against their digests either way.
+    are checked against their digests either way. The key of a page without
+    one is null, also in refers_to; the digest still leads to the payload.
     """
 
     names = ["record_type", "key", "url", "payload_digest", "payload_bytes", "refers_to", "payload"]
@@ -191,5 +212,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         "payload_bytes bigint, refers_to string, payload binary",
     )
     return found.withColumns(
-        {name: F.regexp_replace(name, f"^{RECORD_ID}", "") for name in ("key", "refers_to")}
+        {
+            name: F.when(
+                ~F.col(name).startswith(KEYLESS_ID), F.regexp_replace(name, f"^{RECORD_ID}", "")
+            )
+            for name in ("key", "refers_to")
+        }
     )
