@@ -6,6 +6,10 @@ A host's pages vote on these paths, and every page is then read again at its
 host's winning path. A page without such a container keeps its own choice, so
 an unusual page neither loses its text nor changes the others'.
 
+An article is taken whole: headings, paragraphs and loose text beside the
+chosen container belong to it, and an article or main element is not divided.
+Only containers without paragraphs, such as lists of links, are left beside.
+
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
 and styles are left out wherever they stand, known by tag, role, id or class.
 Broken pages are read as far as they go: unclosed tags end with their parent,
@@ -40,6 +44,8 @@ MARKS = frozenset(
 )
 # Marks of a page's head, which an article may use for its own title.
 HEAD_MARKS = frozenset(["header", "masthead"])
+ARTICLES = frozenset(["article", "main"])
+PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 # The tags html and body may be left out of a page, so they aren't part of paths.
 CONTAINERS = frozenset("article div main section table tbody td th tr".split())
 BLOCKS = CONTAINERS | LEFT_OUT | frozenset(
@@ -63,14 +69,24 @@ _NAME_WORD = re.compile(r"[a-z]+")
 class Container:
     """An element that may hold an article."""
 
-    __slots__ = ("path", "parent", "own", "length", "inner", "start", "end")
+    __slots__ = (
+        "path", "tag", "parent", "own", "paragraphs", "prose", "articles", "length", "inner",
+        "start", "end",
+    )
 
-    def __init__(self, path, parent, start):
-        self.path, self.parent, self.start = path, parent, start
+    def __init__(self, path, tag, parent, start):
+        self.path, self.tag, self.parent, self.start = path, tag, parent, start
         self.end = None  # where its parts end
         self.length = 0  # characters of text, inner containers included
+        self.own = False  # has text outside its inner containers
+        self.paragraphs = False  # has headings or paragraphs there
+        self.prose = 0  # inner containers with text in headings or paragraphs
+        self.articles = tag in ARTICLES  # is or holds an article or main element
         self.inner = []
 
+    def has_prose(self) -> bool:
+        return self.prose > 0 or (self.own and self.paragraphs)
+
 
 def _naming(attributes: str) -> tuple[frozenset[str], str]:
     """The words of an element's id, class and role, and its class without digits."""
@@ -91,7 +107,7 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
     """
     page = page or ""
     parts: list[str] = []
-    root = Container("", None, 0)
+    root = Container("", "", None, 0)
     current = root
     # Open elements: (tag, container or None, whether it is left out).
     opened: list[tuple] = []
@@ -108,6 +124,8 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
             if container:
                 container.end = len(parts)
                 container.parent.length += container.length
+                container.parent.prose += container.has_prose()
+                container.parent.articles |= container.articles
                 current = container.parent
 
     while True:
@@ -116,6 +134,7 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
         if text and not skipped:
             parts.append(html.unescape(text) if "&" in text else text)
             current.length += len(text)
+            current.own = current.own or not text.isspace()
         if not found:
             break
         at = found.end()
@@ -146,8 +165,10 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
             out = out or not MARKS.isdisjoint(words)
             if not articles:
                 out = out or tag == "header" or not HEAD_MARKS.isdisjoint(words)
+        if tag in PROSE and not out and not skipped:
+            current.paragraphs = True
         if tag in CONTAINERS and not out and not skipped:
-            container = Container(f"{current.path}>{tag}{kind}", current, len(parts))
+            container = Container(f"{current.path}>{tag}{kind}", tag, current, len(parts))
             current.inner.append(container)
             current = container
             opened.append((tag, container, False))
@@ -162,16 +183,44 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
     return root, parts
 
 
+def _gives_way(outer: Container, inner: Container) -> bool:
+    """Whether what stands in ``outer`` beside ``inner`` is no part of the article."""
+    if outer.tag in ARTICLES:
+        return False
+    if inner.articles and 2 * inner.length >= outer.length:
+        return True
+    return not outer.own and outer.prose == inner.has_prose()
+
+
 def article(root: Container) -> Container:
-    """The innermost container that holds nearly all of the page's text."""
+    """The outermost container that holds the whole article and little else."""
     chosen = root
     while True:
         inner = max(chosen.inner, key=lambda c: c.length, default=None)
         if inner is None or not inner.length or inner.length < INNER_SHARE * chosen.length:
             return chosen
+        if not _gives_way(chosen, inner):
+            return chosen
         chosen = inner
 
 
+def with_rest(containers: list[Container]) -> list[Container]:
+    """The containers, each widened to the article that it is a part of."""
+    widened = []
+    for container in containers:
+        whole = inner = container
+        while inner.parent:
+            if not _gives_way(inner.parent, inner):
+                whole = inner.parent
+            inner = inner.parent
+        widened.append(whole)
+    found = []
+    for container in sorted(widened, key=lambda c: (c.start, -c.end)):
+        if not found or container.start >= found[-1].end:
+            found.append(container)
+    return found
+
+
 def containers_at(root: Container, path: str) -> list[Container]:
     """The outermost containers with a path, in page order."""
     found, waiting = [], [root]
@@ -190,7 +239,7 @@ def page_text(page: str | None, path: str | None) -> str:
     chosen = containers_at(root, path) if path is not None else []
     if not any(container.length for container in chosen):
         chosen = [article(root)]
-    text = "\n".join("".join(parts[c.start : c.end]) for c in chosen)
+    text = "\n".join("".join(parts[c.start : c.end]) for c in with_rest(chosen))
     return " ".join(text.split())
 
 
