@@ -12,6 +12,7 @@ Only containers without paragraphs, such as lists of links, are left beside.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
 and styles are left out wherever they stand, known by tag, role, id or class.
+A wrapper around the page's article is never left out for its name.
 Broken pages are read as far as they go: unclosed tags end with their parent,
 and a tag, comment or script cut off at the end is dropped. A null or empty
 page has an empty text. Repeated rows are read, and vote, each.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,8 @@ LEFT_OUT = frozenset(
     "aside button dialog fieldset footer form head iframe input label menu nav noscript object "
     "option script select style svg template textarea title".split()
 )
-# Words in an element's id, class or role that mark it as something else.
+# Names in an element's id, class or role that mark it as something else. A
+# name may join several of them, or add where it stands: "site-footer".
 MARKS = frozenset(
     "ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disqus footer form gdpr menu modal "
@@ -44,6 +47,7 @@ MARKS = frozenset(
 )
 # Marks of a page's head, which an article may use for its own title.
 HEAD_MARKS = frozenset(["header", "masthead"])
+PLACES = frozenset("area bar block bottom box left links list posts right section site top".split())
 ARTICLES = frozenset(["article", "main"])
 PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 # The tags html and body may be left out of a page, so they aren't part of paths.
@@ -63,7 +67,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _NAMING = re.compile(r"""\b(id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME_WORD = re.compile(r"[a-z]+")
+_NAME_BREAK = re.compile(r"[\W\d_]+")
 
 
 class Container:
@@ -88,39 +92,56 @@ class Container:
         return self.prose > 0 or (self.own and self.paragraphs)
 
 
-def _naming(attributes: str) -> tuple[frozenset[str], str]:
-    """The words of an element's id, class and role, and its class without digits."""
-    words, kind = set(), ""
+@lru_cache(maxsize=10_000)
+def _marked(name: str) -> tuple[bool, bool]:
+    """Whether a whole name marks something else, and whether it marks a head."""
+    words = set(_NAME_BREAK.split(name)) - PLACES - {""}
+    return bool(words) and words <= MARKS, bool(words) and words <= MARKS | HEAD_MARKS
+
+
+def _naming(attributes: str) -> tuple[bool, bool, str]:
+    """Whether an element's names mark something else or a head, and its class without digits."""
+    other = head = False
+    kind = ""
     for name, *values in _NAMING.findall(attributes):
-        value = "".join(values).lower()
-        words.update(_NAME_WORD.findall(value))
+        names = "".join(values).lower().split()
+        for one in names:
+            marks = _marked(one)
+            other, head = other or marks[0], head or marks[1]
         if name.lower() == "class":
-            kind = "." + ".".join(re.sub(r"\d+", "", value).split())
-    return frozenset(words), kind
+            kind = "." + ".".join(re.sub(r"\d+", "", " ".join(names)).split())
+    return other, head, kind
 
 
-def read_page(page: str | None) -> tuple[Container, list[str]]:
+def read_page(
+    page: str | None, wrappers: frozenset[int] = frozenset()
+) -> tuple[Container, list[str]]:
     """The page as a tree of containers over a list of text parts.
 
     A part is text as it stands between tags, or a line feed between blocks.
-    Parts of elements to leave out are missing.
+    Parts of elements to leave out are missing. ``wrappers`` are the places of
+    tags whose names are ignored. A page whose article turns out to lie inside
+    elements left out for their names is read again with these as wrappers.
     """
     page = page or ""
     parts: list[str] = []
     root = Container("", "", None, 0)
     current = root
-    # Open elements: (tag, container or None, whether it is left out).
+    # Open elements: (tag, container or None, whether it is left out, its
+    # place if that is for its name).
     opened: list[tuple] = []
     skipped = 0  # open elements that are left out
     articles = 0  # open article and main elements
     at = 0
+    shown = False  # an article or main element is not left out
+    around_main, around_articles = set(), set()  # places of left-out elements
 
     def close(count):
         nonlocal current, skipped, articles
         while len(opened) > count:
-            tag, container, out = opened.pop()
+            tag, container, out, _ = opened.pop()
             skipped -= out
-            articles -= tag in ("article", "main")
+            articles -= tag in ARTICLES
             if container:
                 container.end = len(parts)
                 container.parent.length += container.length
@@ -159,27 +180,39 @@ def read_page(page: str | None) -> tuple[Container, list[str]]:
         # A block ends an open paragraph, also one that is left out.
         if tag in BLOCKS and opened and opened[-1][0] == "p":
             close(len(opened) - 1)
-        words, kind = _naming(attributes) if attributes.strip() else (frozenset(), "")
-        out = tag in LEFT_OUT
-        if tag not in ("article", "body", "html", "main"):
-            out = out or not MARKS.isdisjoint(words)
-            if not articles:
-                out = out or tag == "header" or not HEAD_MARKS.isdisjoint(words)
-        if tag in PROSE and not out and not skipped:
+        other, head, kind = _naming(attributes) if attributes.strip() else (False, False, "")
+        place = None
+        # Some sites put the whole page into one form.
+        out = tag in LEFT_OUT and tag != "form"
+        if not out and tag not in ("article", "body", "html", "main") and found.start() not in wrappers:
+            out = other or tag == "form" or (not articles and (head or tag == "header"))
+            place = found.start() if out else None
+        if tag in ARTICLES:
+            if not skipped:
+                shown = True
+            elif all(element[3] is not None for element in opened if element[2]):
+                around = around_main if tag == "main" else around_articles
+                around.update(element[3] for element in opened if element[2])
+        elif tag in PROSE and not out and not skipped:
             current.paragraphs = True
         if tag in CONTAINERS and not out and not skipped:
             container = Container(f"{current.path}>{tag}{kind}", tag, current, len(parts))
             current.inner.append(container)
             current = container
-            opened.append((tag, container, False))
+            opened.append((tag, container, False, None))
         elif out or tag in CONTAINERS:
-            opened.append((tag, None, out))
+            opened.append((tag, None, out, place))
         else:
             continue
         skipped += out
-        articles += tag in ("article", "main")
+        articles += tag in ARTICLES
     close(0)
     root.end = len(parts)
+    # Beside an article in plain sight, those inside marked elements are
+    # comments or teasers.
+    around = around_main if shown else around_main | around_articles
+    if around and not wrappers:
+        return read_page(page, frozenset(around))
     return root, parts
 
 
