@@ -99,3 +99,15 @@ def test_repeated_rows_and_empty_tables(documents):
     assert near_duplicate_groups(docs).count() == 2
     assert without_near_duplicates(docs).count() == 1
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_different_texts_stay_without_keys_and_under_repeated_keys(spark):
+    texts = [words(60, seed) for seed in range(20, 32)]
+    rows = [(None, text) for text in texts[:6]] + [(None, texts[0])]  # one copy
+    rows += [(7, text) for text in texts[6:10]]
+    # The copies of key 3's text go, not the other texts under their keys.
+    rows += [(3, texts[10]), (7, texts[10]), (None, texts[10]), (9, texts[10]), (9, texts[11])]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    expected = [(None, text) for text in texts[:6]] + [(7, text) for text in texts[6:10]]
+    expected += [(3, texts[10]), (9, texts[11])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)

@@ -100,6 +100,14 @@ def near_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first, root): distinct fingerprints with the root of their group."""
+    roots = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -110,10 +118,7 @@ def near_duplicate_groups(
     """
     hashed = cut_lineage(docs.select(key, fingerprints(F.col(text), run).alias("fingerprint")))
     distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min(key).alias("first")))
-    roots = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _with_roots(distinct, max_distance)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = rooted.join(groups, "root").select("fingerprint", "component_id")
     return hashed.join(members, "fingerprint").select(key, "fingerprint", "component_id")
@@ -122,12 +127,24 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """``docs`` with the document of the smallest key of each group, once."""
-    kept = near_duplicate_groups(docs, key, text, run, max_distance).where(
-        F.col("component_id").eqNullSafe(F.col(key))
-    )
-    mark = free_name(docs, "kept_key")
-    return (
-        docs.join(kept.select(F.col(key).alias(mark)), docs[key].eqNullSafe(F.col(mark)), "leftsemi")
-        .dropDuplicates([key])
+    """``docs`` with the document of the smallest key of each group, once.
+
+    A document without a key is kept only if its group has no key at all.
+    Documents are told apart by key and text, so neither missing nor repeated
+    keys make different texts one.
+    """
+    hashed = cut_lineage(
+        docs.select(
+            F.struct(
+                F.col(key).isNull().alias("keyless"), F.col(key).alias("key"),
+                F.xxhash64(text).alias("text_hash"),
+            ).alias("document"),
+            fingerprints(F.col(text), run).alias("fingerprint"),
+        )
     )
+    distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("document").alias("first")))
+    first = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+    kept_key, kept_hash = free_name(docs, "kept_key"), free_name(docs, "kept_hash")
+    kept = first.select(F.col("first.key").alias(kept_key), F.col("first.text_hash").alias(kept_hash))
+    same = docs[key].eqNullSafe(F.col(kept_key)) & (F.xxhash64(docs[text]) == F.col(kept_hash))
+    return docs.join(kept, same).dropDuplicates([kept_key, kept_hash]).drop(kept_key, kept_hash)
