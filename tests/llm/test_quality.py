@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS, words
-from tradelens.llm.quality_classifier import add_quality_score, fit_quality_model
+from tradelens.llm.quality_classifier import add_quality_score, fit_quality_model, terms
 from tradelens.llm.quality_rules import (
     POLICIES,
     RULES,
@@ -109,6 +109,28 @@ def test_classifier_separates_held_out_documents(spark, documents):
     assert sum(right) >= 95
 
 
+def test_classifier_tells_words_apart_that_end_alike(spark, documents):
+    answers = [k % 2 for k in range(400)]
+    texts = []
+    for k, good in enumerate(answers):
+        chosen = random.Random(k)
+        stems = [chosen.randrange(300) * 2 + good for _ in range(chosen.randrange(30, 90))]
+        texts.append(" ".join(f"w{stem}{chosen.choice(['ing', 'ness', 'ated'])}" for stem in stems))
+    labels = [(k, good) for k, good in enumerate(answers) if k < 300]
+    docs = documents(texts)
+    model = fit_quality_model(docs, spark.createDataFrame(labels, "doc_id bigint, quality int"))
+    rows = add_quality_score(docs.where("doc_id >= 300"), model).collect()
+    assert sum((row["quality_score"] >= 0.5) == answers[row["doc_id"]] for row in rows) >= 95
+
+
+def test_a_word_has_the_same_terms_anywhere():
+    one = [part[0] for part in terms("straße")]
+    assert [[part[k] for part in terms("a  \n straße x straße")] for k in (1, 3)] == [one, one]
+    whole, endings = terms("kill will skill 中文字 中国字")
+    assert len(set(whole)) == 5
+    assert len(set(endings)) == 2
+
+
 def test_scores_without_labels_are_a_constant(spark, documents):
     docs = documents(["some text", None])
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id bigint, quality int"))

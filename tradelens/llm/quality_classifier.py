@@ -4,17 +4,17 @@ Three passes over the texts, none of which shuffles them:
 
 1. Word vectors. Every term has a fixed random index vector with a few +1 and
    -1 entries. A term's word vector is the sum of the index vectors of the
-   words around it, over all documents. A term is the last three bytes of a
-   word, hashed to one of ``TERMS`` numbers: endings carry grammar, case and
-   junk in any language, and the table has a fixed size however large the
-   vocabulary grows.
+   words around it, over all documents. Each word has two terms: the whole
+   word, which carries its meaning, and its last three bytes, which carry
+   grammar, case and junk also in words never seen before. Terms are hashed to
+   numbers, so the table has a fixed size however large the vocabulary grows.
 2. Training. A two-layer network learns from labelled documents; a part of
    them, kept out of the training, sets the temperature that turns its
    outputs into calibrated probabilities.
 3. Scoring of every document.
 
-A document is pooled into the mean and the spread of its word vectors, the
-likeness of neighbouring words, and its length. A null text counts as empty
+A document is pooled into the mean and the spread of its word vectors and the
+likeness of neighbouring words, for both kinds of terms, and its length. A null text counts as empty
 and has a score like any other. Repeated rows are scored each.
 """
 
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.columns import free_name
 
-TERMS = 4096
+WORD_TERMS = 1 << 17
+ENDING_TERMS = 1 << 12
+TERMS = WORD_TERMS + ENDING_TERMS  # the endings come last
 DIMENSIONS = 32
+FEATURES = 2 * (2 * DIMENSIONS + 2) + 1
 SIGNS = 4  # +1 or -1 entries of an index vector
 REACH = 2  # neighbours on each side that count as context
 
@@ -36,26 +39,44 @@ _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\x0b\x0c\r")] = True
 
 
-def index_vectors() -> np.ndarray:
-    """The random index vector of each term, the same in every task and run."""
+# A random number for each byte of a word, and none for the space between words.
+_BYTES = np.random.default_rng(20240602).integers(1, 1 << 63, 256, np.uint64)
+_BYTES[_SPACE] = 0
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The places and signs of each term's random entries, the same in every task and run."""
     random = np.random.default_rng(20240601)
-    vectors = np.zeros((TERMS, DIMENSIONS), np.float32)
-    for vector in vectors:
-        vector[random.choice(DIMENSIONS, SIGNS, replace=False)] = random.choice([-1, 1], SIGNS)
-    return vectors
+    places = np.argsort(random.random((TERMS, DIMENSIONS), np.float32), axis=1)[:, :SIGNS]
+    return places.astype(np.int64), random.choice(np.array([-1, 1], np.int64), (TERMS, SIGNS))
+
+
+def _slot(codes: np.ndarray, size: int) -> np.ndarray:
+    """Well mixed numbers below ``size``, a power of two; products wrap."""
+    codes = (codes ^ (codes >> np.uint64(32))) * _MIX
+    return (codes >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
-def terms(text: str | None) -> np.ndarray:
-    """The term number of each word of a text, in order."""
+def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The term numbers of a text's words and of their endings, in order."""
     data = np.frombuffer(b"   " + (text or "").encode() + b" ", np.uint8)
     space = _SPACE[data]
     ends = np.flatnonzero(~space[:-1] & space[1:])
-    letters = np.where(space, 0, data).astype(np.uint64)
-    second = letters[ends - 1]
-    third = np.where(second == 0, 0, letters[ends - 2])
-    code = letters[ends] + (second << np.uint64(8)) + (third << np.uint64(16))
-    mixed = code * np.uint64(0x9E3779B97F4A7C15)  # wraps; the top bits are well mixed
-    return (mixed >> np.uint64(64 - TERMS.bit_length() + 1)).astype(np.int64)
+    if not len(ends):
+        return ends, ends
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    # A word's hash is a polynomial of its bytes. The powers run through the
+    # whole text, and the inverse power of its start makes up for its place.
+    powers = np.multiply.accumulate(np.full(len(data), _BASE, np.uint64))
+    inverses = np.multiply.accumulate(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
+    whole = np.add.reduceat(_BYTES[data] * powers, starts) * inverses[starts]
+    letters = np.where(space, 0, data)
+    second = letters[ends - 1].astype(np.uint64)
+    third = np.where(second == 0, 0, letters[ends - 2]).astype(np.uint64)
+    ending = letters[ends].astype(np.uint64) + (second << np.uint64(8)) + (third << np.uint64(16))
+    return _slot(whole, WORD_TERMS), WORD_TERMS + _slot(ending * np.uint64(_BASE), ENDING_TERMS)
 
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -66,24 +87,20 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """
 
     def contexts(batches):
-        index = index_vectors()
-        places = np.argsort(-np.abs(index), axis=1, kind="stable")[:, :SIGNS]
-        signs = np.take_along_axis(index, places, axis=1)
-        sums = np.zeros(TERMS * DIMENSIONS)
+        places, signs = index_vectors()
+        sums = np.zeros(TERMS * DIMENSIONS, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                words = terms(value.as_py())
-                for gap in range(1, REACH + 1):
-                    left, right = words[:-gap], words[gap:]
-                    for of, beside in ((left, right), (right, left)):
-                        cells = of[:, None] * DIMENSIONS + places[beside]
-                        sums += np.bincount(
-                            cells.ravel(), signs[beside].ravel(), minlength=len(sums)
-                        )
-        table = sums.astype(np.int64).reshape(TERMS, DIMENSIONS)
+                for words in terms(value.as_py()):
+                    at, sign, first = places[words], signs[words], words[:, None] * DIMENSIONS
+                    for gap in range(1, REACH + 1):
+                        np.add.at(sums, (first[:-gap] + at[gap:]).ravel(), sign[gap:].ravel())
+                        np.add.at(sums, (first[gap:] + at[:-gap]).ravel(), sign[:-gap].ravel())
+        table = sums.reshape(TERMS, DIMENSIONS)
         seen = np.flatnonzero(table.any(axis=1))
-        columns = [pa.array(seen), *(pa.array(column) for column in table[seen].T)]
-        yield pa.RecordBatch.from_arrays(columns, ["term", *names])
+        for some in np.array_split(seen, len(seen) // 10_000 + 1):
+            columns = [pa.array(some), *(pa.array(column) for column in table[some].T)]
+            yield pa.RecordBatch.from_arrays(columns, ["term", *names])
 
     names = [f"d{i}" for i in range(DIMENSIONS)]
     schema = ", ".join(f"{name} bigint" for name in ["term", *names])
@@ -91,26 +108,27 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
         *(F.sum(name).alias(name) for name in names)
     )
     vectors = np.zeros((TERMS, DIMENSIONS), np.float32)
-    for row in sums.collect():  # at most TERMS rows
-        vectors[row["term"]] = row[1:]
+    found = sums.toArrow()  # at most TERMS rows
+    for place, name in enumerate(names):
+        vectors[found["term"].to_numpy(), place] = found[name].to_numpy()
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.maximum(lengths, 1)
 
 
 def pool(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """The features of one document."""
-    words = vectors[terms(text)]
-    if not len(words):
-        return np.zeros(2 * DIMENSIONS + 3, np.float32)
-    alike = np.einsum("ij,ij->i", words[:-1], words[1:])
-    return np.concatenate(
-        [
+    features = []
+    for numbers in terms(text):
+        if not len(numbers):
+            return np.zeros(FEATURES, np.float32)
+        words = vectors[numbers]
+        alike = np.einsum("ij,ij->i", words[:-1], words[1:])
+        features += [
             words.mean(axis=0),
             words.std(axis=0),
             [alike.mean() if len(alike) else 0, (alike > 0.999).mean() if len(alike) else 0],
-            [np.log1p(len(words))],
         ]
-    ).astype(np.float32)
+    return np.concatenate([*features, [np.log1p(len(words))]]).astype(np.float32)
 
 
 class Network:
@@ -187,7 +205,7 @@ class QualityModel:
 
         def scored(column: pa.Array) -> pa.Array:
             pooled = [pool(text, vectors) for text in column.to_pylist()]
-            features = np.array(pooled).reshape(-1, 2 * DIMENSIONS + 3)
+            features = np.array(pooled).reshape(-1, FEATURES)
             return pa.array(network.probabilities(features), pa.float64())
 
         # Not deterministic in name only: Spark then never computes it twice.
@@ -227,7 +245,7 @@ def fit_quality_model(
     )
     kind = f"key {chosen.schema['key'].dataType.simpleString()}, label int, features array<float>"
     rows = found.select("key", "label", "text").mapInArrow(pooled, kind).toArrow()
-    features = np.array(rows["features"].to_pylist(), np.float32).reshape(-1, 2 * DIMENSIONS + 3)
+    features = np.array(rows["features"].to_pylist(), np.float32).reshape(-1, FEATURES)
     answers = np.array(rows["label"].to_pylist(), np.float64)
     # In a fixed order, whatever the order in which tasks end.
     order = np.lexsort([*features.T, answers])
