@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS, words
+from tradelens.llm import quality_classifier
 from tradelens.llm.quality_classifier import add_quality_score, fit_quality_model, terms
 from tradelens.llm.quality_rules import (
     POLICIES,
@@ -131,6 +132,15 @@ def test_a_word_has_the_same_terms_anywhere():
     assert len(set(endings)) == 2
 
 
+def test_a_labelled_document_is_learnt_once_however_often_it_is_repeated(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(quality_classifier, "Network", lambda features, labels: learnt.append(labels))
+    rows = [(1, words(20, seed)) for seed in range(50)] + [(2, "other text"), (3, "no label")]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    fit_quality_model(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    assert sorted(learnt[0]) == [0, 1]
+
+
 def test_scores_without_labels_are_a_constant(spark, documents):
     docs = documents(["some text", None])
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id bigint, quality int"))

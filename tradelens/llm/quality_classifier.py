@@ -221,7 +221,8 @@ def fit_quality_model(
     ``labels`` has a row per labelled document with a 0 or 1 in ``label``;
     rows without key or label are skipped. Of more than ``max_training_rows``
     labels, those with the smallest hashes of their keys are used, so the
-    training set stays small enough for one machine. Without labels, every
+    training set stays small enough for one machine. Of repeated documents
+    under one labelled key, one is learnt from. Without labels, every
     score is a half.
     """
     vectors = word_vectors(docs, text)
@@ -244,7 +245,11 @@ def fit_quality_model(
         F.broadcast(chosen), "key"  # at most max_training_rows rows
     )
     kind = f"key {chosen.schema['key'].dataType.simpleString()}, label int, features array<float>"
-    rows = found.select("key", "label", "text").mapInArrow(pooled, kind).toArrow()
+    # One row per label, however often its document is repeated.
+    rows = (
+        found.select("key", "label", "text").mapInArrow(pooled, kind)
+        .groupBy("key", "label").agg(F.min("features").alias("features")).toArrow()
+    )
     features = np.array(rows["features"].to_pylist(), np.float32).reshape(-1, FEATURES)
     answers = np.array(rows["label"].to_pylist(), np.float64)
     # In a fixed order, whatever the order in which tasks end.
