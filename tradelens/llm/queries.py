@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.checksums import ids_crc32
+from tradelens.llm.embedding_duplicates import embedding_groups
 from tradelens.llm.html_text import extract_main_text
 from tradelens.llm.mixing import count_words, mix_sources
 from tradelens.llm.near_duplicates import near_duplicate_groups
@@ -144,3 +145,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_neighbours(index, F.col("id") % 20 == 0).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score"
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates, its group, and whether it stays for the group."""
+    groups = embedding_groups(_table(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
