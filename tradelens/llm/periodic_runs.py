@@ -22,6 +22,8 @@ no runs. Repeated rows are treated alike, each for itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,7 +35,7 @@ from tradelens.llm.columns import free_name
 PERIODS = 3
 MIN_LENGTH = 24
 # Texts are searched together up to so many words; a longer text is searched alone.
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 16
 
 
 class SortedSuffixes:
@@ -189,19 +191,24 @@ def find_runs(items: np.ndarray, min_length: int = MIN_LENGTH) -> np.ndarray:
     return runs[np.concatenate([[True], ~same])[: len(runs)]]
 
 
-def text_runs(texts: list[str | None], min_length: int = MIN_LENGTH) -> list[tuple[np.ndarray, str]]:
+def text_runs(texts: Iterable[str | None], min_length: int = MIN_LENGTH) -> list[tuple[np.ndarray, str]]:
     """The runs of each text and the text without their repetitions."""
-    found = []
+    return [found for group in _runs_by_group(texts, min_length) for found in group]
+
+
+def _runs_by_group(
+    texts: Iterable[str | None], min_length: int
+) -> Iterator[list[tuple[np.ndarray, str]]]:
     group: list[list[bytes]] = []
     size = 0
     for text in texts:
         words = (text or "").encode().split()
         if group and size + len(words) > WORDS_AT_ONCE:
-            found += _grouped_runs(group, min_length)
+            yield _grouped_runs(group, min_length)
             group, size = [], 0
         group.append(words)
         size += len(words) + 1
-    return found + _grouped_runs(group, min_length)
+    yield _grouped_runs(group, min_length)
 
 
 def _grouped_runs(group: list[list[bytes]], min_length: int) -> list[tuple[np.ndarray, str]]:
@@ -244,7 +251,10 @@ def add_runs(
         raise ValueError(f"min_length must be at least {PERIODS}")
 
     def searched(column: pa.Array) -> pa.Array:
-        found = text_runs(column.to_pylist(), min_length)
+        texts = (text.as_py() for text in column)
+        return pa.concat_arrays([packed(found) for found in _runs_by_group(texts, min_length)])
+
+    def packed(found: list[tuple[np.ndarray, str]]) -> pa.Array:
         rows = np.concatenate([np.zeros((0, 3), np.int64), *(runs for runs, _ in found)])
         ends = np.concatenate([[0], np.cumsum([len(runs) for runs, _ in found])])
         fields = pa.StructArray.from_arrays(
