@@ -37,7 +37,7 @@ LEVELS = 10
 
 NODES = (
     "tree bigint, size bigint, level int, low bigint, high bigint, "
-    "left string, right string, digest string"
+    "left binary, right binary, digest binary"
 )
 
 
@@ -58,13 +58,13 @@ def _height(size: str = "size") -> Column:
 def _nodes_above(level: int):
     """Builds the nodes above blocks of neighbouring ones, up to ``LEVELS`` or the tree's root."""
 
-    def build(size: int, height: int, at: int, digests: list[str]) -> list[dict]:
+    def build(size: int, height: int, at: int, digests: list[bytes]) -> list[dict]:
         nodes = []
         for upper in range(level + 1, min(level + LEVELS, height) + 1):
             joined = []
             for k in range(0, len(digests), 2):
                 left, *right = digests[k : k + 2]
-                digest = hashlib.sha256((left + "".join(right)).encode()).hexdigest()
+                digest = hashlib.sha256("".join(d.hex() for d in (left, *right)).encode()).digest()
                 low = at + (k // 2 << upper)
                 nodes.append(
                     {
@@ -80,7 +80,7 @@ def _nodes_above(level: int):
         pa.struct(
             [
                 ("level", pa.int32()), ("low", pa.int64()), ("high", pa.int64()),
-                ("left", pa.string()), ("right", pa.string()), ("digest", pa.string()),
+                ("left", pa.binary()), ("right", pa.binary()), ("digest", pa.binary()),
             ]
         )
     )
@@ -90,7 +90,7 @@ def _nodes_above(level: int):
 
     return F.arrow_udf(
         built,
-        "array<struct<level: int, low: bigint, high: bigint, left: string, right: string, digest: string>>",
+        "array<struct<level: int, low: bigint, high: bigint, left: binary, right: binary, digest: binary>>",
     )
 
 
@@ -136,7 +136,8 @@ def _proofs(leaves: DataFrame, path: str) -> DataFrame:
     """(tree, rank, proof) of all leaves in trees of more than one.
 
     A proof has a step per level from the leaf up, each with the sibling's
-    digest on the left or right, or neither.
+    digest on the left or right, or neither. Digests stay binary until they
+    are read, which halves what the joins move.
     """
     spark = leaves.sparkSession
     tallest = leaves.agg(F.max(_height())).first()[0] or 0
@@ -187,7 +188,7 @@ def write_manifest(
     leaves = cut_lineage(
         docs.select(
             docs[group].alias("group"), docs[key].alias("key"),
-            row_digest(*(docs[c] for c in columns)).alias("digest"),
+            F.unhex(row_digest(*(docs[c] for c in columns))).alias("digest"),
             (F.lit(None).cast("string") if keep is None else keep).alias("kept"),
         )
     )
@@ -226,11 +227,21 @@ def read_proofs(spark: SparkSession, path: str) -> DataFrame:
     )
     proofs = _proofs(rows, f"{path}/nodes")
     return rows.join(proofs, ["tree", "rank"], "left").join(upper, "tree").select(
-        "group", "key", "kept", F.col("digest").alias("leaf"), "subroot", "root",
-        F.concat(F.coalesce("proof", F.array()), F.coalesce("upper", F.array())).alias("proof"),
+        "group", "key", "kept", _text(F.col("digest")).alias("leaf"),
+        _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"),
+        F.transform(
+            F.concat(F.coalesce("proof", F.array()), F.coalesce("upper", F.array())),
+            lambda step: F.struct(
+                step["level"].alias("level"), _text(step["left"]).alias("left"), _text(step["right"]).alias("right")
+            ),
+        ).alias("proof"),
     )
 
 
+def _text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
 def fold(digest: Column, proof: Column) -> Column:
     """The root that a row's digest and its proof lead to."""
 
