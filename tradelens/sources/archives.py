@@ -55,9 +55,13 @@ INVENTORY_SCHEMA = T.StructType(
 )
 
 
-def text_lines(handle) -> Iterator[str]:
-    """Lines of an open binary file: BOM dropped, LF/CRLF/CR endings, UTF-8."""
-    with io.TextIOWrapper(handle, "utf-8-sig", errors="replace") as text:
+def text_lines(handle, only_lf: bool = False) -> Iterator[str]:
+    """Lines of an open binary file: BOM dropped, LF/CRLF/CR endings, UTF-8.
+
+    With ``only_lf``, nothing but LF ends a line and all other characters stay.
+    """
+    encoding, newline = ("utf-8", "\n") if only_lf else ("utf-8-sig", None)
+    with io.TextIOWrapper(handle, encoding, errors="replace", newline=newline) as text:
         for line in text:
             yield line.removesuffix("\n")
 
