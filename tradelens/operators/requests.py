@@ -11,12 +11,15 @@ without touching raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import evaluate_once, finite_double, java_double
 from tradelens.functions.text import fold_case, jtrim
 from tradelens.operators.records import NATURAL_KEY, keyed_versions
+from tradelens.operators.spans import place_nodes, span_nodes
+from tradelens.plans.lineage import cut_lineage
+from tradelens.plans.reports import number_in_order
 from tradelens.sources.fields import data_rows, sql_data_rows, sql_jtrim
 
 KEYS = ["country", "year", "flow"]
@@ -41,14 +44,17 @@ def _request_keys(requests: DataFrame, fold_country: bool, keep: tuple[str, ...]
     )
 
 
-def _match(cube: DataFrame, keys: DataFrame) -> DataFrame:
-    cond = (
+def _same_subset(cube: DataFrame, keys: DataFrame) -> Column:
+    return (
         (cube["level"] == keys["r_level"])
         & cube["country"].eqNullSafe(keys["r_country"])
         & cube["year"].eqNullSafe(keys["r_year"])
         & cube["flow"].eqNullSafe(keys["r_flow"])
     )
-    return keys.join(cube, cond, "left")
+
+
+def _match(cube: DataFrame, keys: DataFrame) -> DataFrame:
+    return keys.join(cube, _same_subset(cube, keys), "left")
 
 
 def _line_keys(lines: DataFrame, fold_country: bool, with_price: bool) -> DataFrame:
@@ -141,55 +147,67 @@ def request_totals_as_known(table: DataFrame, requests: DataFrame) -> DataFrame:
     """Records and trade value per request, as known when it was made and as known now.
 
     A record is a country, year, commodity code and flow; what is known of it
-    at a time is its row that landed last until then. Between two requests
-    only the last such row matters, so each row is placed among the request
-    times, and rows are added up by the first and last request that saw them.
-    The request times are held as one array: a request is a person's question,
-    and each adds eight bytes.
+    at a time is its row that landed last until then. All landing and request times
+    are numbered in order, so each row is in force from its own number up to that
+    of the record's next row. Values are added up per node of the time line, and a
+    request takes the sums of the nodes that hold its time (see ``spans``).
     """
     landed = keyed_versions(table).groupBy(*NATURAL_KEY, "landed_at").agg(
         F.max(F.struct("source_file", "byte_offset", "price")).alias("_w")
     )
     by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
-    known = landed.select(
-        *KEYS, "landed_at", F.lead("landed_at").over(by_time).alias("_until"),
-        F.coalesce(finite_double("_w.price"), F.lit(0.0)).alias("_price"),
+    known = cut_lineage(
+        landed.select(
+            *KEYS, "landed_at", F.lead("landed_at").over(by_time).alias("_until"),
+            F.coalesce(finite_double("_w.price"), F.lit(0.0)).alias("_price"),
+        )
+        .groupBy(*KEYS, "landed_at", "_until")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_price").alias("_v"))
     )
-    times = requests.agg(F.sort_array(F.collect_set("requested_at")).alias("_times"))
-
-    def requests_before(time: str):
-        return F.size(F.filter("_times", lambda t: t < F.col(time)))
-
-    # Seen by requests number _first to _end - 1; a row without successor is current.
-    placed = known.join(F.broadcast(times)).select(
-        *KEYS, "_price", F.col("_until").isNull().alias("_now"),
-        F.when(F.col("landed_at").isNotNull(), requests_before("landed_at")).alias("_first"),
-        F.when(F.col("_until").isNull(), F.size("_times")).otherwise(requests_before("_until")).alias("_end"),
+    times = known.select(F.col("landed_at").alias("_time")).union(requests.select("requested_at"))
+    numbered = cut_lineage(number_in_order(times.where("_time IS NOT NULL").distinct(), ["_time"], "_number"))
+    levels = numbered.count().bit_length() + 1
+    now = (1 << levels) - 1  # after every time; only rows without a successor last until then
+
+    def number_of(df: DataFrame, time: str, name: str) -> DataFrame:
+        return df.join(numbered.select(F.col("_time").alias(time), F.col("_number").alias(name)), time, "left")
+
+    placed = number_of(number_of(known, "landed_at", "_first"), "_until", "_next").select(
+        *KEYS, "_n", "_v",
+        # A row without a landing time comes before all times, but isn't known at any.
+        F.when(F.col("landed_at").isNull(), F.when(F.col("_until").isNull(), now)).otherwise(F.col("_first")).alias("_first"),
+        F.when(F.col("_until").isNull(), now + 1).otherwise(F.col("_next")).alias("_end"),
     )
-    span = ["_now", "_first", "_end"]
-    finest = (
-        placed.where(F.col("_now") | (F.col("_first") < F.col("_end")))
-        .groupBy(*KEYS, *span)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_price").alias("_v"))
+    sums = (
+        placed.select(*KEYS, "_n", "_v", F.explode(span_nodes("_first", "_end", levels)).alias("_node"))
+        .groupBy(*KEYS, "_node").agg(F.sum("_n").alias("_n"), F.sum("_v").alias("_v"))
     )
     subsets = [[k for i, k in enumerate(KEYS) if not level >> (2 - i) & 1] for level in range(8)]
-    sums = finest.groupingSets([subset + span for subset in subsets], *KEYS, *span).agg(
-        F.shiftright(F.grouping_id(), len(span)).cast("int").alias("level"),
+    totals = sums.groupingSets([[*subset, "_node"] for subset in subsets], *KEYS, "_node").agg(
+        F.shiftright(F.grouping_id(), 1).cast("int").alias("level"),
         F.sum("_n").alias("_n"), F.sum("_v").alias("_v"),
     )
-    number = F.array_position("_times", F.col("requested_at")) - 1
-    numbered = requests.join(F.broadcast(times)).withColumn("_number", number)
-    keys = _request_keys(numbered, fold_country=False, keep=("_number",))
-    then = (F.col("_first") <= F.col("_number")) & (F.col("_number") < F.col("_end"))
+    asked = number_of(requests, "requested_at", "_then").withColumn("_now", F.lit(now).cast("bigint"))
+    keys = _request_keys(asked, fold_country=False, keep=("_then", "_now"))
+    nodes = F.array_union(
+        F.transform(place_nodes("_then", levels), lambda node: F.struct(F.lit(True).alias("then"), node.alias("node"))),
+        F.transform(place_nodes("_now", levels), lambda node: F.struct(F.lit(False).alias("then"), node.alias("node"))),
+    )
+    keys = keys.select("request_id", "r_country", "r_year", "r_flow", "r_level", F.inline(nodes))
+    matched = keys.join(
+        totals,
+        (totals["_node"] == keys["node"]) & _same_subset(totals, keys),
+        "left",
+    )
 
-    def total(of: str, when):
-        return F.coalesce(F.sum(F.when(when, F.col(of))), F.lit(0))
+    def total(of: str, when: str):
+        return F.coalesce(F.sum(F.when(F.expr(when), F.col(of))), F.lit(0))
 
-    return _match(sums, keys).groupBy("request_id").agg(
-        total("_n", then).alias("records_then"),
-        total("_v", then).alias("value_then"),
-        total("_n", F.col("_now")).alias("records_now"),
-        total("_v", F.col("_now")).alias("value_now"),
+    return matched.groupBy("request_id").agg(
+        total("_n", "then").alias("records_then"),
+        total("_v", "then").alias("value_then"),
+        total("_n", "NOT then").alias("records_now"),
+        total("_v", "NOT then").alias("value_now"),
     )
 
 

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import analytics, counts, measures, models, records, requests, sketches
+from tradelens.operators import (
+    analytics,
+    counts,
+    measures,
+    models,
+    records,
+    requests,
+    sketches,
+    vintages,
+)
 from tradelens.plans import curate, jobs, reports
 from tradelens.plans.lineage import cut_lineage, new_folder
 from tradelens.sources import archives, compaction
@@ -320,6 +329,10 @@ def trade_record_history(spark, tables_dir):
     return records.trade_record_history(trade_lines(spark, tables_dir))
 
 
+def year_value_vintages(spark, tables_dir):
+    return vintages.year_value_vintages(trade_lines(spark, tables_dir))
+
+
 # Streaming jobs. They stream the trade-lines (or landed-files) table of
 # ``tables_dir`` and keep checkpoints and sinks in a fresh folder under the
 # session's shared checkpoint folder, unless ``out_dir`` is given.

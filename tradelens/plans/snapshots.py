@@ -72,7 +72,7 @@ class SnapshotTable:
     def has_version(self, version: int) -> bool:
         return bool(self._fs.exists(self._commit_path(version)))
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def read(self, schema: T.StructType | str) -> DataFrame:
         """The table as of the newest commit; empty with ``schema`` before the first."""
         head = self.latest()
         if head is None:

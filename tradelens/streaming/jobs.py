@@ -15,6 +15,8 @@ the input available now is consumed and returns the result table.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,20 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk (RocksDB) rather than in memory."""
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORE, before)
+
+
 # Per-year counts kept in Spark's state store.
 
 
@@ -241,8 +257,7 @@ def dedupe_query(stream: DataFrame, out_dir: str, once: bool = True):
     """Each (source_file, byte_offset) once, into an exactly-once Parquet sink.
 
     The state store remembers every position seen; rows can arrive any
-    time later, so no watermark bounds it (use a RocksDB state store for
-    large streams).
+    time later, so no watermark bounds it, and it is kept on disk.
     """
     unique = stream.dropDuplicates(POSITION).select(*POSITION, "value", "landed_at")
     sink, checkpoint = _paths(out_dir, "lines")
@@ -252,7 +267,8 @@ def dedupe_query(stream: DataFrame, out_dir: str, once: bool = True):
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start(), sink
+    with large_state(stream.sparkSession):
+        return writer.start(), sink
 
 
 def stream_dedupe_trade_lines(
