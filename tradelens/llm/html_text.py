@@ -8,7 +8,9 @@ an unusual page neither loses its text nor changes the others'.
 
 An article is taken whole: headings, paragraphs and loose text beside the
 chosen container belong to it, and an article or main element is not divided.
-Only containers without paragraphs, such as lists of links, are left beside.
+Only containers without paragraphs, such as lists of links, are left beside. If
+they hold more text outside links than the chosen container's paragraphs, they are
+kept too; on a page without any paragraphs the host's choice stands.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
 and styles are left out wherever they stand, known by tag, role, id or class.
@@ -45,6 +47,11 @@ MARKS = frozenset(
     "nav navbar navigation newsletter notice popup promo promoted promotion related replies "
     "responses search share sharing sidebar skip social sponsor sponsored subscribe widget".split()
 )
+# Marks that texts are also about. As an id inside an article they name a topic.
+TOPICS = frozenset(
+    "alert banner copyright form menu modal navigation notice popup promotion related replies "
+    "responses search share sharing skip social sponsor widget".split()
+)
 # Marks of a page's head, which an article may use for its own title.
 HEAD_MARKS = frozenset(["header", "masthead"])
 PLACES = frozenset("area bar block bottom box left links list posts right section site top".split())
@@ -61,12 +68,13 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 # A container gives way to one inside it that holds this share of its text.
 INNER_SHARE = 0.9
 
+# Quotes enclose a value only right after an equals sign. "<!-->" is a whole comment.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)",
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*|["'])?)*+)(?:>|\Z)""",
     re.S,
 )
-_NAMING = re.compile(r"""\b(id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 _NAME_BREAK = re.compile(r"[\W\d_]+")
 
 
@@ -74,14 +82,15 @@ class Container:
     """An element that may hold an article."""
 
     __slots__ = (
-        "path", "tag", "parent", "own", "paragraphs", "prose", "articles", "length", "inner",
-        "start", "end",
+        "path", "tag", "parent", "own", "paragraphs", "prose", "articles", "length", "plain",
+        "inner", "start", "end",
     )
 
     def __init__(self, path, tag, parent, start):
         self.path, self.tag, self.parent, self.start = path, tag, parent, start
         self.end = None  # where its parts end
         self.length = 0  # characters of text, inner containers included
+        self.plain = 0  # those outside links
         self.own = False  # has text outside its inner containers
         self.paragraphs = False  # has headings or paragraphs there
         self.prose = 0  # inner containers with text in headings or paragraphs
@@ -93,22 +102,28 @@ class Container:
 
 
 @lru_cache(maxsize=10_000)
-def _marked(name: str) -> tuple[bool, bool]:
+def _marked(name: str, topic: bool) -> tuple[bool, bool]:
     """Whether a whole name marks something else, and whether it marks a head."""
     words = set(_NAME_BREAK.split(name)) - PLACES - {""}
-    return bool(words) and words <= MARKS, bool(words) and words <= MARKS | HEAD_MARKS
+    if not words or (topic and words <= TOPICS):
+        return False, False
+    return words <= MARKS, words <= MARKS | HEAD_MARKS
 
 
-def _naming(attributes: str) -> tuple[bool, bool, str]:
+def _naming(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, str]:
     """Whether an element's names mark something else or a head, and its class without digits."""
     other = head = False
     kind = ""
-    for name, *values in _NAMING.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        # The id of a heading or paragraph is a place to link to.
+        if name not in ("class", "id", "role") or (name == "id" and tag in PROSE):
+            continue
         names = "".join(values).lower().split()
         for one in names:
-            marks = _marked(one)
+            marks = _marked(one, name == "id" and (in_article or tag == "section"))
             other, head = other or marks[0], head or marks[1]
-        if name.lower() == "class":
+        if name == "class":
             kind = "." + ".".join(re.sub(r"\d+", "", " ".join(names)).split())
     return other, head, kind
 
@@ -132,6 +147,7 @@ def read_page(
     opened: list[tuple] = []
     skipped = 0  # open elements that are left out
     articles = 0  # open article and main elements
+    linked = False  # inside a link
     at = 0
     shown = False  # an article or main element is not left out
     around_main, around_articles = set(), set()  # places of left-out elements
@@ -145,6 +161,7 @@ def read_page(
             if container:
                 container.end = len(parts)
                 container.parent.length += container.length
+                container.parent.plain += container.plain
                 container.parent.prose += container.has_prose()
                 container.parent.articles |= container.articles
                 current = container.parent
@@ -155,7 +172,9 @@ def read_page(
         if text and not skipped:
             parts.append(html.unescape(text) if "&" in text else text)
             current.length += len(text)
-            current.own = current.own or not text.isspace()
+            if not text.isspace():
+                current.own = True
+                current.plain += 0 if linked else len(text)
         if not found:
             break
         at = found.end()
@@ -163,6 +182,8 @@ def read_page(
         if not tag:
             continue
         tag = tag.lower()
+        if tag == "a" or tag in CONTAINERS:
+            linked = tag == "a" and not closing
         if tag == "br" or tag in BLOCKS:
             parts.append("\n")
         if closing:
@@ -180,7 +201,7 @@ def read_page(
         # A block ends an open paragraph, also one that is left out.
         if tag in BLOCKS and opened and opened[-1][0] == "p":
             close(len(opened) - 1)
-        other, head, kind = _naming(attributes) if attributes.strip() else (False, False, "")
+        other, head, kind = _naming(tag, attributes, articles > 0) if attributes.strip() else (False, False, "")
         place = None
         # Some sites put the whole page into one form.
         out = tag in LEFT_OUT and tag != "form"
@@ -222,7 +243,9 @@ def _gives_way(outer: Container, inner: Container) -> bool:
         return False
     if inner.articles and 2 * inner.length >= outer.length:
         return True
-    return not outer.own and outer.prose == inner.has_prose()
+    if outer.own or outer.prose != inner.has_prose():
+        return False
+    return not outer.prose or 2 * inner.plain >= outer.plain
 
 
 def article(root: Container) -> Container:
@@ -276,11 +299,6 @@ def page_text(page: str | None, path: str | None) -> str:
     return " ".join(text.split())
 
 
-# Hosts whose winning paths are sent to every task, at a few hundred bytes
-# each; with more of them, pages and paths are joined by host instead.
-MAX_SENT_HOSTS = 20_000
-
-
 def host_paths(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """The winning path of each host: (host, path).
 
@@ -321,10 +339,7 @@ def extract_main_text(
     """
     host, path = free_name(pages, "host"), free_name(pages, "path")
     winners = cut_lineage(host_paths(pages, url, page)).toDF(host, path)
-    few = winners.count() <= MAX_SENT_HOSTS
-    placed = pages.withColumn(host, urls.host(pages[url])).join(
-        F.broadcast(winners) if few else winners, host, "left"
-    )
+    placed = pages.withColumn(host, urls.host(pages[url])).join(winners, host, "left")
 
     def read(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(map(page_text, pages.to_pylist(), paths.to_pylist()), pa.string())
