@@ -133,11 +133,14 @@ def test_compact_folder_takes_direct_children_only(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(os.path.join(src, "sub"))
     for name, body in (("x.csv", "x1\n"), ("y.csv", "y1\ny2\n"), ("part-00000", "p\n"),
-                       ("sub/z.csv", "z\n" * 5000), ("_SUCCESS", "")):
+                       ("sub/z.csv", "z\n" * 5000), ("_SUCCESS", ""), ("_x", "_x\n"), (".x y%20", ".x")):
         with open(os.path.join(src, name), "w") as f:
             f.write(body)
     rows = compaction.compact_folder(spark, src, os.path.join(scratch_dir, "dst"))
-    assert [r.value for r in rows.orderBy("seq").collect()] == ["p", "x1", "y1", "y2"]
+    assert [r.value for r in rows.orderBy("seq").collect()] == [".x", "_x", "p", "x1", "y1", "y2"]
+    os.makedirs(os.path.join(scratch_dir, "none"))
+    empty = compaction.compact_folder(spark, os.path.join(scratch_dir, "none"), os.path.join(scratch_dir, "no"))
+    assert empty.count() == 0
 
 
 def test_text_files_read_from_a_folder(spark, scratch_dir):

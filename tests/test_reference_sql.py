@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
-from tradelens.operators import analytics, counts, measures, records, requests, sketches, vintages
+from tradelens.operators import analytics, counts, measures, records, requests, similarity, sketches, vintages
 from tradelens.plans import queries as catalog
 
 PAIRS = {
@@ -59,6 +59,7 @@ PAIRS = {
     "request_average_prices": requests.REQUEST_AVERAGE_PRICES_SQL,
     "request_totals_as_known": requests.REQUEST_TOTALS_AS_KNOWN_SQL,
     "year_value_vintages": vintages.YEAR_VALUE_VINTAGES_SQL,
+    "near_identical_commodities": similarity.NEAR_IDENTICAL_COMMODITIES_SQL,
 }
 
 

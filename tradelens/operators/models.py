@@ -167,6 +167,8 @@ def country_trade_profile_clusters(lines: DataFrame, k: int = 8, seed: int = 7)
         lambda idx: F.coalesce(F.element_at("_cells", idx), F.lit(0.0)),
     )
     features = cut_lineage(per_country.withColumn("features", array_to_vector(shares_of_all)))
+    if not width:  # nothing to cluster
+        return shares.select("country", F.lit(0).alias("cluster"), "lines", F.col("category").alias("top_category"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select(
         "country", F.col("cluster").cast("int"), "lines", F.col("_top.category").alias("top_category")

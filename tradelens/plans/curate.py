@@ -59,7 +59,8 @@ def curate_trade_table(spark: SparkSession, table: DataFrame, target: str) -> bo
         _PART, F.coalesce(F.col("year").cast("string"), F.lit(_NULL_YEAR))
     )
     data = store.new_folder(version, "data")
-    keyed.write.mode("errorifexists").partitionBy(_PART).parquet(data)
+    # A few files per year, however many tasks there are.
+    keyed.hint("rebalance", _PART).write.mode("errorifexists").partitionBy(_PART).parquet(data)
     partitions = dict(head["partitions"])
     for value in _partition_values(spark, data):
         partitions[value] = f"{data}/{_PART}={value}"

@@ -19,6 +19,8 @@ from tradelens.operators import (
     models,
     records,
     requests,
+    shifts,
+    similarity,
     sketches,
     vintages,
 )
@@ -317,6 +319,14 @@ def landed_files_count_reports(spark, tables_dir, out_dir=None):
     return jobs.landed_files_count_reports(spark, landed_files(spark, tables_dir), target)
 
 
+def near_identical_commodities(spark, tables_dir):
+    return similarity.near_identical_commodities(_values(spark, tables_dir))
+
+
+def commodity_price_level_shifts(spark, tables_dir):
+    return shifts.commodity_price_level_shifts(_values(spark, tables_dir))
+
+
 def revealed_comparative_advantage(spark, tables_dir):
     return analytics.revealed_comparative_advantage(_values(spark, tables_dir))
 
@@ -406,10 +416,17 @@ def curate_trade_table(spark, tables_dir, out_dir=None):
     return curate.read_curated(spark, target)
 
 
-def compact_trade_text(spark, tables_dir, out_dir=None, num_files=1, separator=None):
-    """Compact the plain feed files, which are those ending in ``.csv``."""
+# Compacted text files hold about so many bytes.
+TEXT_FILE_BYTES = 256 << 20
+
+
+def compact_trade_text(spark, tables_dir, out_dir=None, num_files=None, separator=None):
+    """Compact the plain feed files, which are those ending in ``.csv``, into files of a useful size."""
     target = _run_dir(spark, "compacted", out_dir)
     plain = landed_files(spark, tables_dir).where(F.col("path").endswith(".csv"))
+    if num_files is None:
+        size = plain.agg(F.sum("length")).first()[0] or 0
+        num_files = max(1, -(-size // TEXT_FILE_BYTES))
     return compaction.compact_text_files(plain, f"{target}/text", num_files, separator)
 
 

@@ -9,22 +9,53 @@ in one task. The output is range-partitioned on that number into
 
 from __future__ import annotations
 
+from itertools import count, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.plans.reports import number_in_order
-from tradelens.sources.archives import plain_file_lines
+from tradelens.sources.archives import plain_file_lines, text_lines
+from tradelens.sources.large_archives import open_file
+
+_BATCH_ROWS = 8192
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path and address of every file directly in ``folder``, whatever its name.
+
+    Spark's own readers pass over names that start with ``_`` or ``.``.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    paths = [status.getPath() for status in found if status.isFile()]
+    return spark.createDataFrame([(p.toString(), p.toUri().toString()) for p in paths], "path string, address string")
 
 
-def direct_children(files: DataFrame, folder: str) -> DataFrame:
-    """Rows of ``files`` whose path lies directly in ``folder``, not in a sub-folder."""
-    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
-    return files.where(parent == F.lit(folder.rstrip("/")))
+def folder_lines(files: DataFrame) -> DataFrame:
+    """path, line_no and value for every line of the files, each read as a stream by one task."""
 
+    def read(batches):
+        for batch in batches:
+            for path, address in zip(*(column.to_pylist() for column in batch.columns)):
+                with open_file(address) as file:
+                    lines = text_lines(file)
+                    for first in count(1, _BATCH_ROWS):
+                        values = list(islice(lines, _BATCH_ROWS))
+                        if not values:
+                            break
+                        yield pa.RecordBatch.from_pydict(
+                            {"path": [path] * len(values), "line_no": range(first, first + len(values)), "value": values}
+                        )
 
-def compacted_lines(files: DataFrame, separator: str | None = None) -> DataFrame:
-    """seq, source_path, value for the lines of all ``files``, read as plain text, in order."""
-    lines = plain_file_lines(files).withColumn("_ends", F.lit(False))
+    dealt = files.select("path", "address").repartition("path")
+    return dealt.mapInArrow(read, "path string, line_no bigint, value string")
+
+
+def compacted_lines(lines: DataFrame, files: DataFrame, separator: str | None = None) -> DataFrame:
+    """seq, source_path, value for the ``lines`` (path, line_no, value) of all ``files``, in order."""
+    lines = lines.withColumn("_ends", F.lit(False))
     if separator is not None:
         ends = files.select(
             "path", F.lit(0).cast("bigint").alias("line_no"), F.lit(separator).alias("value"),
@@ -47,7 +78,10 @@ def compact_text_files(
     Every row of ``files`` is taken, whatever its name. Returns the compacted
     rows (seq, source_path, value); separator rows have a NULL source_path.
     """
-    rows = compacted_lines(files, separator)
+    return _write(compacted_lines(plain_file_lines(files), files, separator), destination, num_files)
+
+
+def _write(rows: DataFrame, destination: str, num_files: int) -> DataFrame:
     ordered = rows.repartitionByRange(num_files, "seq").sortWithinPartitions("seq")
     ordered.select("value").write.mode("errorifexists").text(destination)
     return rows
@@ -57,13 +91,6 @@ def compact_folder(
     spark: SparkSession, folder: str, destination: str, num_files: int = 1,
     separator: str | None = None,
 ) -> DataFrame:
-    """Compact the files directly inside ``folder``.
-
-    Names starting with ``_`` or ``.`` mark a job's own bookkeeping, such as
-    its success marker, and are skipped.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    children = direct_children(listed.select("path", "content"), fs.makeQualified(path).toString())
-    return compact_text_files(children, destination, num_files, separator)
+    """Compact all files directly inside ``folder``, whatever their names; sub-folders aren't read."""
+    files = folder_files(spark, folder)
+    return _write(compacted_lines(folder_lines(files), files, separator), destination, num_files)

@@ -35,7 +35,8 @@ _BATCH_ROWS = 8192
 _LOCAL_HEADER = "<4s22xHH"
 
 
-def _open(path: str) -> pa.NativeFile:
+def open_file(path: str) -> pa.NativeFile:
+    """A file opened for reading at any place, from a task or the driver."""
     files, name = fs.FileSystem.from_uri(path)
     return files.open_input_file(name)
 
@@ -92,7 +93,7 @@ class _ZipReader(DataSourceReader):
             raise ValueError(f"line_ending must be any or lf, not {self.ending}")
 
     def partitions(self) -> list[InputPartition]:
-        with _open(self.path) as file:
+        with open_file(self.path) as file:
             # Short files are read first: zipfile tries places before their start, which Arrow refuses.
             source = file if file.size() > 1 << 16 else io.BytesIO(file.read())
             with zipfile.ZipFile(source) as archive:
@@ -103,7 +104,7 @@ class _ZipReader(DataSourceReader):
         return [InputPartition(group) for group in split_members(members, self.split_bytes)] or [InputPartition([])]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        with _open(self.path) as archive:
+        with open_file(self.path) as archive:
             for member in partition.value:
                 lines = text_lines(_open_member(archive, member), only_lf=self.ending == "lf")
                 for first in count(1, _BATCH_ROWS):
