@@ -109,6 +109,12 @@ def test_neighbours_match_brute_force(spark):
     assert [k for k, _ in found[1000]] == [17, *range(1001, 1020)]
 
 
+def test_repeated_and_missing_ids(spark):
+    rows = [(k % 30, [float(k % 30), 1.0], 0) for k in range(90)] + [(None, [99.0, 1.0], 0), (3, [500.0, 1.0], 0)]
+    found = nearest_neighbours(build_index(spark.createDataFrame(rows, VECTORS).repartition(5)), F.col("id") == 0, 4)
+    assert [tuple(row) for row in found.orderBy("rank").collect()] == [(0, k + 1, 1 + k, 1.0) for k in range(4)]
+
+
 def test_few_vectors_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.5, 1.0], 0), (2, [1.0], 0)], VECTORS)
     found = nearest_neighbours(build_index(few), F.col("id") == 0).collect()

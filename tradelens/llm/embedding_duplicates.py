@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.nearest import rotation
+from tradelens.llm.nearest import rotation, usable
 from tradelens.plans.lineage import cut_lineage
 
 COORDINATES_PER_BLOCK = 16
@@ -41,12 +41,6 @@ VECTORS_PER_TILE = 4096
 _STEP = 1024
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector has a direction."""
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-
-
 def turned(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors of the same directions, all rotated alike."""
     # Scaled first, so that squares neither overflow nor vanish.

@@ -7,9 +7,9 @@ a query are estimated without bias, and a bound on the error is known. Only
 vectors whose upper bound reaches the best found so far are compared exactly.
 
 Vectors that are null, zero, or hold a null or a number that isn't finite
-are left out. Only vectors of equal dimension are compared. Of vectors with
-equal scores, those with smaller ids come first. Repeated rows are candidates
-each.
+are left out, and so are those without an id. Rows that share an id count once,
+with the first of their vectors in order. Only vectors of equal dimension are
+compared. Of vectors with equal scores, those with smaller ids come first.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ VECTORS_PER_TILE = 16_384
 _STEP = 256
 
 
+def usable(vector: Column) -> Column:
+    """Whether a vector has a direction."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def rotation(dimensions: int) -> np.ndarray:
     """A random orthogonal matrix, the same for every task and run."""
     normal = np.random.default_rng(dimensions).normal(size=(dimensions, dimensions))
@@ -58,10 +64,6 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
             for size in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == size))
                 values = _matrix(rows.column(1)).astype(np.float64)
-                usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
-                rows, values = rows.filter(pa.array(usable)), values[usable]
-                if not len(values):
-                    continue
                 codes, lengths, alignment = encode(values)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -73,9 +75,9 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
                 )
 
     kinds = [vectors.schema[name].dataType.simpleString() for name in (key, vector)]
-    # A null list has no length to group by.
+    rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector)))
     return cut_lineage(
-        vectors.where(F.size(vector) > 0).select(key, vector).mapInArrow(
+        rows.groupBy(key).agg(F.min(vector).alias(vector)).mapInArrow(
             coded,
             f"id {kinds[0]}, dimensions int, code binary, length double, alignment double, "
             f"vector {kinds[1]}",
