@@ -126,51 +126,57 @@ def sigma_clipped_mean_price(lines: DataFrame, sigmas: float = 3.0) -> DataFrame
     return sigma_clip(cut_lineage(priced), ["comm_code", "year"], sigmas)
 
 
+# Rounds of clipping for each time that the groups are written out.
+ROUNDS_PER_JOB = 4
+
+
 def sigma_clip(priced: DataFrame, keys: list[str], sigmas: float = 3.0) -> DataFrame:
     """Repeatedly drop the prices more than ``sigmas`` deviations from their group's mean.
 
     What a round keeps is a range of prices, so a group is carried from round
     to round as one row: the range kept so far, with its mean and population
-    standard deviation. Each round aggregates the prices of the groups still
-    changing, partially in every task, so a group of any size is spread over
-    all of them. A group is final at the first round that removes nothing.
+    standard deviation. Each round aggregates prices partially in every task, so
+    a group of any size is spread over all of them. A group is final at the first
+    round that removes nothing; it then keeps its range. After some rounds, only
+    the prices of groups that still change are kept for the next ones.
     """
 
     def summary(rows: DataFrame, *carried: str) -> DataFrame:
         same = F.min("price") == F.max("price")
         # Identical prices have no spread, although a rounded mean may sit an
         # ulp away from them.
-        return cut_lineage(
-            rows.groupBy(*keys).agg(
-                F.count(F.lit(1)).alias("n_kept"),
-                F.when(same, F.min("price")).otherwise(F.avg("price")).alias("mean"),
-                F.when(same, F.lit(0.0)).otherwise(F.stddev_pop("price")).alias("std"),
-                F.min("price").alias("_low"),
-                F.max("price").alias("_high"),
-                *(F.first(c).alias(c) for c in carried),
-            )
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_kept"),
+            F.when(same, F.min("price")).otherwise(F.avg("price")).alias("mean"),
+            F.when(same, F.lit(0.0)).otherwise(F.stddev_pop("price")).alias("std"),
+            F.min("price").alias("_low"),
+            F.max("price").alias("_high"),
+            *(F.first(c).alias(c) for c in carried),
         )
 
-    active = summary(priced).withColumn("_total", F.col("n_kept"))
+    def clipped(groups: DataFrame, number: int) -> DataFrame:
+        near = F.abs(F.col("price") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
+        within = F.col("price").between(F.col("_low"), F.col("_high")) & (F.col("iterations").isNotNull() | near)
+        before = groups.withColumnRenamed("n_kept", "_before")
+        kept = summary(priced.join(before, keys).where(within), "_total", "_before", "iterations")
+        unchanged = F.when(F.col("n_kept") == F.col("_before"), F.lit(number))
+        return kept.withColumn("iterations", F.coalesce("iterations", unchanged)).drop("_before")
+
+    groups = summary(priced).withColumns({"_total": F.col("n_kept"), "iterations": F.lit(None).cast("int")})
     result = None
-    for passes in itertools.count(1):
-        before = active.withColumn("_before", F.col("n_kept")).drop("n_kept")
-        within = F.col("price").between(F.col("_low"), F.col("_high")) & (
-            F.abs(F.col("price") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
-        )
-        kept = summary(priced.join(before, keys).where(within), "_total", "_before")
-        final = kept.where(F.col("n_kept") == F.col("_before")).select(
-            *keys,
-            "mean",
-            "std",
-            "n_kept",
-            (F.col("_total") - F.col("n_kept")).alias("n_removed"),
-            F.lit(passes).cast("int").alias("iterations"),
+    for number in itertools.count(1):
+        groups = clipped(groups, number)
+        if number % ROUNDS_PER_JOB:
+            continue
+        groups = cut_lineage(groups)
+        final = groups.where("iterations IS NOT NULL").select(
+            *keys, "mean", "std", "n_kept", (F.col("_total") - F.col("n_kept")).alias("n_removed"), "iterations"
         )
         result = final if result is None else result.unionByName(final)
-        active = kept.where(F.col("n_kept") < F.col("_before")).drop("_before")
-        if active.isEmpty():
+        groups = groups.where("iterations IS NULL")
+        if groups.isEmpty():
             return result
+        priced = cut_lineage(priced.join(groups.select(*keys), keys, "left_semi"))
 
 
 # Reference SQL (DuckDB, over a ``trade_lines`` view) for the exact
