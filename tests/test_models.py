@@ -136,3 +136,10 @@ def test_classifier_falls_back_to_overall_label_and_imputes_without_measures(spa
     assert [r.predicted_category for r in predictions.collect()] == ["01_fish"]
     imputed = models.missing_amount_imputation(trade_table(spark, rows)).collect()
     assert [(r.predicted_amount, r.method) for r in imputed] == [(4.0, "median_by_unit")]
+
+
+def test_no_countries_give_no_clusters(spark):
+    empty = spark.createDataFrame([], "value string")
+    found = models.country_trade_profile_clusters(empty)
+    assert found.columns == ["country", "cluster", "lines", "top_category"]
+    assert found.count() == 0
