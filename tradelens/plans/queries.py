@@ -19,6 +19,7 @@ from tradelens.operators import (
     models,
     records,
     requests,
+    sampling,
     shifts,
     similarity,
     sketches,
@@ -28,6 +29,7 @@ from tradelens.plans import curate, jobs, reports
 from tradelens.plans.lineage import cut_lineage, new_folder
 from tradelens.sources import archives, compaction
 from tradelens.streaming import jobs as streams
+from tradelens.streaming import rounds
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -343,6 +345,10 @@ def year_value_vintages(spark, tables_dir):
     return vintages.year_value_vintages(trade_lines(spark, tables_dir))
 
 
+def weighted_trade_sample(spark, tables_dir, k=10_000, seed=42):
+    return sampling.weighted_trade_sample(trade_lines(spark, tables_dir), k, seed)
+
+
 # Streaming jobs. They stream the trade-lines (or landed-files) table of
 # ``tables_dir`` and keep checkpoints and sinks in a fresh folder under the
 # session's shared checkpoint folder, unless ``out_dir`` is given.
@@ -406,6 +412,12 @@ def stream_hourly_landing_counts(spark, tables_dir, out_dir=None):
     )
 
 
+def stream_delivery_rounds(spark, tables_dir, out_dir=None):
+    return rounds.stream_delivery_rounds(
+        spark, _table_glob(tables_dir, "landed_files"), _run_dir(spark, "rounds", out_dir)
+    )
+
+
 # Jobs that write tables or files. Outputs go to a fresh folder under the
 # session's shared checkpoint folder unless ``out_dir`` is given.
 
