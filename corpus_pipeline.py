@@ -18,7 +18,7 @@ from tradelens.llm.mixing import mixed_documents
 from tradelens.llm.near_duplicates import without_near_duplicates
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality_classifier import add_quality_score, fit_quality_model
-from tradelens.llm.quality_rules import POLICIES, fails, rule_ledger
+from tradelens.llm.quality_rules import fails, policy_rules, rule_ledger
 from tradelens.llm.queries import END_ID, KEPT_SCORE, held_out
 from tradelens.plans.lineage import cut_lineage
 
@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Keep the documents that pass every quality rule."""
     ledger = rule_ledger(docs)
     failed = ledger[ledger.columns[-1]]["failed_rules"]
-    return ledger.where(~fails(failed, POLICIES["strict"])).select(docs.columns)
+    return ledger.where(~fails(failed, policy_rules("strict"))).select(docs.columns)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

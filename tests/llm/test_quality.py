@@ -12,13 +12,15 @@ from tests.llm.conftest import ODD_TEXTS, words
 from tradelens.llm import quality_classifier
 from tradelens.llm.quality_classifier import add_quality_score, fit_quality_model, terms
 from tradelens.llm.quality_rules import (
-    POLICIES,
     RULES,
     fails,
     measure,
     policy_mask,
+    policy_rules,
+    policy_verdicts,
     rule_ablation,
     rule_ledger,
+    write_ledger,
 )
 
 TEXTS = ODD_TEXTS + [
@@ -80,7 +82,22 @@ def test_ablation_counts_what_each_rule_alone_removes(spark):
     assert found == {"too_few_words": (3, 2), "many_symbols": (2, 1)}
     kept = bits.where(~fails(F.col("failed_rules"), ("too_few_words", "many_symbols")))
     assert kept.count() == 2
-    assert set(POLICIES["base"]) < set(POLICIES["strict"])
+    assert set(policy_rules("base", 1)) < set(policy_rules("strict")) == set(RULES)
+
+
+def test_verdicts_and_ablation_come_from_the_stored_ledger(spark, documents, scratch_dir):
+    write_ledger(documents(TEXTS + ["few words"]), f"{scratch_dir}/ledger")
+    stored = spark.read.parquet(f"{scratch_dir}/ledger")
+    assert "text" not in stored.columns
+    rows = {row["doc_id"]: row for row in policy_verdicts(stored, "base", 1).collect()}
+    assert len(rows) == len(TEXTS) + 1
+    alone = 0
+    for key, text in enumerate(TEXTS + ["few words"]):
+        few, repeated = recount(text)[0] < 50, 2 * recount(text)[4] > recount(text)[0]
+        assert rows[key]["kept"] == (not few and not repeated)
+        assert rows[key]["only_rule"] == {(True, False): "too_few_words", (False, True): "repeated_phrases"}.get((few, repeated))
+        alone += few and not repeated
+    assert rows[0]["only_rule_docs"] == alone
 
 
 def test_empty_tables_have_empty_ledgers(documents):

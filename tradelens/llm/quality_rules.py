@@ -1,9 +1,9 @@
 """Quality rules over whole texts, kept as a ledger of failure bits.
 
 Each rule is evaluated once per document and its failure stored as one bit,
-next to the measurements behind it. A policy is a named set of rules: keeping
-a document is one bitwise test, so a new policy, or the effect of dropping a
-rule, needs no second look at the texts.
+next to the measurements behind it. A policy is a named, versioned set of rules:
+keeping a document is one bitwise test on the stored ledger, so a new policy, or
+the effect of dropping a rule, needs no second look at the texts.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. A null text counts as empty: it has no words
@@ -42,9 +42,16 @@ RULES = {
     "shouting": "100 * n_upper_words > 40 * n_words",
 }
 
+# The rules of every version of every policy. Versions in use never change: to
+# change a policy, add a version.
 POLICIES = {
-    "base": ("too_few_words", "repeated_phrases"),
-    "strict": tuple(RULES),
+    "base": {1: ("too_few_words", "repeated_phrases")},
+    "strict": {
+        1: (
+            "too_few_words", "repeated_phrases", "many_symbols", "repeated_lines",
+            "odd_word_length", "shouting",
+        ),
+    },
 }
 
 _SPACES = b" \t\n\x0b\x0c\r"
@@ -114,6 +121,19 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "rule_ledger"
     return measured.withColumn(name, measured[name].withField("failed_rules", failed))
 
 
+def write_ledger(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> None:
+    """Store the ledger of ``docs``: key, measurements and ``failed_rules``, without the texts."""
+    ledger = rule_ledger(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    rows = ledger.select(F.col("key").alias(key), f"{ledger.columns[-1]}.*")
+    rows.write.mode("errorifexists").parquet(path)
+
+
+def policy_rules(name: str, version: int | None = None) -> tuple[str, ...]:
+    """The rules of a policy's version, by default its newest."""
+    versions = POLICIES[name]
+    return versions[max(versions) if version is None else version]
+
+
 def policy_mask(rules: tuple[str, ...]) -> int:
     """The bits of the named rules."""
     bits = {rule: 1 << bit for bit, rule in enumerate(RULES)}
@@ -149,3 +169,22 @@ def rule_ablation(failed_rules: DataFrame, rules: tuple[str, ...]) -> DataFrame:
             ),
         )
     )
+
+
+def policy_verdicts(ledger: DataFrame, name: str, version: int | None = None) -> DataFrame:
+    """A stored ledger with a policy's verdict on each document.
+
+    Adds ``kept``; ``only_rule``, the rule without which the policy would keep the
+    document, if there is one; and ``only_rule_docs``, the number of documents
+    that this rule alone removes.
+    """
+    rules = policy_rules(name, version)
+    failed = F.col("failed_rules").bitwiseAND(F.lit(policy_mask(rules)).cast("bigint"))
+    only = F.coalesce(*(F.when(failed == policy_mask((rule,)), F.lit(rule)) for rule in rules))
+    alone = rule_ablation(ledger.select("failed_rules"), rules).select(
+        F.col("rule").alias("only_rule"), F.col("only_this_rule").alias("only_rule_docs")
+    )
+    judged = ledger.withColumns({"kept": failed == 0, "only_rule": only})
+    # One row per rule.
+    joined = judged.join(F.broadcast(alone), "only_rule", "left")
+    return joined.select(*ledger.columns, "kept", "only_rule", "only_rule_docs")

@@ -19,7 +19,7 @@ from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.nearest import build_index, nearest_neighbours
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality_classifier import fit_quality_model
-from tradelens.llm.quality_rules import POLICIES, fails, rule_ledger
+from tradelens.llm.quality_rules import fails, policy_rules, policy_verdicts, write_ledger
 from tradelens.llm.token_files import read_token_files, write_token_files
 from tradelens.llm.url_filter import judge_urls
 from tradelens.llm.warc import read_archives, write_archives
@@ -54,13 +54,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's measurements, failed rules and whether the strict policy keeps it."""
-    ledger = rule_ledger(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return ledger.select("doc_id", "rule_ledger.*").select(
+    """Store the ledger of all documents and judge them by the strict policy from it."""
+    path = new_folder(spark, "rule-ledgers")
+    write_ledger(_table(spark, tables_dir, "documents"), path)
+    return policy_verdicts(spark.read.parquet(path), "strict").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        fails(F.col("failed_rules"), POLICIES["base"]).alias("base_failed"),
-        (~fails(F.col("failed_rules"), POLICIES["strict"])).alias("kept"),
-        "failed_rules",
+        fails(F.col("failed_rules"), policy_rules("base")).alias("base_failed"),
+        "kept", "failed_rules", "only_rule", "only_rule_docs",
     )
 
 

@@ -2,8 +2,12 @@
 
 Of the pages with equal payloads, the one with the smallest key is stored as
 a response; every other one becomes a revisit record that refers to it and
-carries no payload. The records' digests are grouped without their payloads,
-and each page then meets the original of its digest.
+carries no payload. Only headers are brought together by digest: revisit
+records are written from headers alone, and payloads of responses are read
+again when the archives are written.
+
+Archives are compressed record by record, so that tools can seek to a record,
+and appear in their folder only when all of them are complete.
 
 Payloads are UTF-8; a null payload is empty. Repeated rows of an original are
 all responses. A null url is stored as ``about:blank``. Keys become part of
@@ -19,17 +23,24 @@ import base64
 import gzip
 import hashlib
 import io
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+
+from tradelens.plans.lineage import cut_lineage
 
 RECORD_ID = "urn:page:"
 KEYLESS_ID = "urn:keyless-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-END_OF_RECORD = "\r\n\r\n"
-# Bounds the size of one file, which a reading task holds in packed form.
-RECORDS_PER_FILE = 20_000
+END_OF_RECORD = b"\r\n\r\n"
+# An archive is closed at this packed size. A reading task holds a whole one.
+FILE_BYTES = 64 << 20
 
 
 def payload_digest(payload: Column) -> Column:
@@ -44,26 +55,26 @@ def payload_digest(payload: Column) -> Column:
     )
 
 
-def resolve_revisits(
-    pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html",
-    min_bytes: int = 0,
-) -> DataFrame:
-    """Each page (key, url, payload, digest, bytes) with the original it revisits.
-
-    ``original`` is a struct of the key and url of the page whose response
-    stores the payload, or null for a response. Its key may be null. Payloads of fewer than
-    ``min_bytes`` bytes are all responses.
-    """
+def _with_headers(pages: DataFrame, key: str, url: str, payload: str) -> DataFrame:
     content = F.coalesce(F.col(payload), F.lit(""))
-    records = pages.select(
+    return pages.select(
         F.col(key).alias("key"),
         F.coalesce(F.regexp_replace(url, r"[\x00-\x20\x7f]", "%20"), F.lit("about:blank")).alias("url"),
-        content.alias("payload"),
         payload_digest(content).alias("digest"),
         F.octet_length(content).cast("bigint").alias("bytes"),
+        content.alias("payload"),
     )
+
+
+def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Headers (key, url, digest, bytes) with the original that each page revisits.
+
+    ``original`` is a struct of the key and url of the page whose response
+    stores the payload, or null for a response. Its key may be null. Payloads of fewer than
+    ``min_bytes`` bytes are all responses.
+    """
     originals = (
-        records.where(F.col("bytes") >= min_bytes)
+        headers.where(F.col("bytes") >= min_bytes)
         .groupBy("digest")
         .agg(F.min(F.struct(F.col("key").isNull(), "key", "url")).alias("first"))
         .select("digest", F.struct("first.key", "first.url").alias("original"))
@@ -71,7 +82,7 @@ def resolve_revisits(
     revisits = ~F.col("original.key").eqNullSafe(F.col("key")) | (
         F.col("key").isNull() & (F.col("original.url") != F.col("url"))
     )
-    return records.join(originals, "digest", "left").withColumn(
+    return headers.join(originals, "digest", "left").withColumn(
         "original", F.when((F.col("bytes") >= min_bytes) & revisits, F.col("original"))
     )
 
@@ -82,17 +93,8 @@ def _record_id(key: Column, url: Column) -> Column:
     return F.concat(F.coalesce(F.concat(F.lit(f"<{RECORD_ID}"), key), keyless), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, date: Column | None = None, **columns) -> None:
-    """Write one record per page into gzipped archives under ``path``, which must be new.
-
-    ``date`` is the records' timestamp, by default now; ``columns`` are those
-    of ``resolve_revisits``.
-    """
-    resolved = resolve_revisits(pages, **columns)
-    stamp = F.date_format(
-        F.current_timestamp() if date is None else date, "yyyy-MM-dd'T'HH:mm:ss'Z'"
-    )
-    revisit = F.col("original").isNotNull()
+def _record_head(stamp: Column, revisit: bool) -> Column:
+    """All of a record but its payload."""
 
     def header(name, *value):
         return F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
@@ -101,39 +103,117 @@ def write_archives(pages: DataFrame, path: str, date: Column | None = None, **co
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("bytes"), F.lit("\r\n\r\n"),
     )
-    stored = F.when(revisit, F.lit(0)).otherwise(F.col("bytes"))
-    record = F.concat(
+    refers = [
+        header("WARC-Profile", F.lit(REVISIT_PROFILE)),
+        header("WARC-Refers-To", _record_id(F.col("original.key"), F.col("original.url"))),
+        header("WARC-Refers-To-Target-URI", F.col("original.url")),
+        header("WARC-Refers-To-Date", stamp),
+    ]
+    return F.concat(
         F.lit("WARC/1.1\r\n"),
-        header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        header("WARC-Type", F.lit("revisit" if revisit else "response")),
         header("WARC-Record-ID", _record_id(F.col("key"), F.col("url"))),
         header("WARC-Date", stamp),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
-        F.when(
-            revisit,
-            F.concat(
-                header("WARC-Profile", F.lit(REVISIT_PROFILE)),
-                header("WARC-Refers-To", _record_id(F.col("original.key"), F.col("original.url"))),
-                header("WARC-Refers-To-Target-URI", F.col("original.url")),
-                header("WARC-Refers-To-Date", stamp),
-            ),
-        ).otherwise(""),
+        *(refers if revisit else []),
         header("Content-Type", F.lit("application/http; msgtype=response")),
-        header("Content-Length", F.octet_length(answer) + stored),
+        header("Content-Length", F.octet_length(answer) + (F.lit(0) if revisit else F.col("bytes"))),
         F.lit("\r\n"),
         answer,
-        F.when(revisit, "").otherwise(F.col("payload")),
     )
-    # The text writer ends each value with the separator, which here is the
-    # end that the format gives every record.
-    (
-        resolved.select(record.alias("value"))
-        .write.option("lineSep", END_OF_RECORD)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .mode("errorifexists")
-        .text(path)
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    files: list[str]
+
+
+class RecordFiles(DataSource):
+    """``df.write.format("warc_records")``: records, given as head and payload, in packed archives.
+
+    Options: ``path``, a new folder, and ``file_bytes``, the packed size at which
+    an archive is closed. Each task writes to files of its own in a folder of
+    drafts. When all have finished, the drafts that they report are moved to
+    their place, so nothing of a task that failed or ran twice is ever seen.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc_records"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return _RecordWriter(self.options["path"], int(self.options["file_bytes"]))
+
+
+class _RecordWriter(DataSourceArrowWriter):
+    def __init__(self, path: str, file_bytes: int):
+        self.path, self.file_bytes = path.rstrip("/"), file_bytes
+        self.drafts = f"{self.path}/_drafts-{uuid.uuid4().hex}"
+
+    def _place(self, path: str) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(path)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        store, drafts = self._place(self.drafts)
+        files, archive = [], None
+        try:
+            for batch in iterator:
+                for head, payload in zip(*(batch.column(k) for k in range(2))):
+                    if archive is None:
+                        store.create_dir(drafts, recursive=True)
+                        files.append(f"{uuid.uuid4().hex}.warc.gz")
+                        archive = store.open_output_stream(f"{drafts}/{files[-1]}", compression=None)
+                    record = b"".join([head.as_py().encode(), payload.as_py().encode(), END_OF_RECORD])
+                    archive.write(gzip.compress(record, 6, mtime=0))
+                    if archive.tell() >= self.file_bytes:
+                        archive.close()
+                        archive = None
+        finally:
+            if archive is not None:
+                archive.close()
+        return _Written(files)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        store, drafts = self._place(self.drafts)
+        # The folder is there even if there are no records.
+        store.create_dir(drafts, recursive=True)
+        files = [name for message in messages if message for name in message.files]
+        for number, name in enumerate(files):
+            store.move(f"{drafts}/{name}", f"{self._place(self.path)[1]}/part-{number:06d}.warc.gz")
+        store.delete_dir(drafts)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Drafts stay where they are; tasks may still be writing to them."""
+
+
+def write_archives(
+    pages: DataFrame, path: str, date: Column | None = None, key: str = "page_id", url: str = "url",
+    payload: str = "html", min_bytes: int = 0, file_bytes: int = FILE_BYTES,
+) -> None:
+    """Write one record per page into archives under ``path``, which must be new.
+
+    ``date`` is the records' timestamp, by default now. Payloads of fewer than
+    ``min_bytes`` bytes are all stored. An archive is closed once it has
+    ``file_bytes`` packed bytes.
+    """
+    spark = pages.sparkSession
+    store, place = fs.FileSystem.from_uri(path)
+    if store.get_file_info(place).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} exists already")
+    now = spark.range(1).select(F.current_timestamp()).first()[0]
+    stamp = F.date_format(F.lit(now) if date is None else date, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    whole = _with_headers(pages, key, url, payload)
+    resolved = resolve_revisits(whole.drop("payload"), min_bytes)
+    revisits = cut_lineage(resolved.where(F.col("original").isNotNull()))
+    same = [whole[name].eqNullSafe(revisits[name]) for name in ("key", "url", "digest")]
+    responses = whole.join(revisits, same[0] & same[1] & same[2], "left_anti")
+    records = responses.select(_record_head(stamp, False).alias("head"), "payload").unionAll(
+        revisits.select(_record_head(stamp, True).alias("head"), F.lit("").alias("payload"))
     )
+    spark.dataSource.register(RecordFiles)
+    writer = records.write.format("warc_records").option("file_bytes", file_bytes)
+    writer.mode("append").save(path)
 
 
 def _headers(stream) -> dict[str, str]:
