@@ -88,9 +88,9 @@ def test_merges_leave_the_files_of_untouched_parts(spark, scratch_dir):
     second = [("f2", 0, "Brazil;2016;7;x;Export;9;1;kg;1;c", t0 + dt.timedelta(days=1))]
     target = os.path.join(scratch_dir, "current")
     store = SnapshotTable(spark, f"{target}/current")
-    curate.upsert_trade_lines(spark, trade_table(spark, first), target)
+    curate.upsert_trade_lines(spark, trade_table(spark, first), target, rows_per_part=10)
     before = store.latest()["parts"]
-    curate.upsert_trade_lines(spark, trade_table(spark, second), target)
+    curate.upsert_trade_lines(spark, trade_table(spark, second), target, rows_per_part=10)
     after = store.latest()["parts"]
     assert len(before) > 10
     assert [name for name in before if before[name] != after[name]] == [
@@ -100,3 +100,24 @@ def test_merges_leave_the_files_of_untouched_parts(spark, scratch_dir):
     expected = records.latest_trade_records(trade_table(spark, first + second))
     got = curate.read_current_state(spark, target)
     assert_same_rows(got.collect(), got.columns, expected.collect(), expected.columns)
+
+
+def test_parts_grow_in_number_with_the_table(spark, scratch_dir):
+    t0 = dt.datetime(2024, 1, 1)
+    target = os.path.join(scratch_dir, "current")
+    store = SnapshotTable(spark, f"{target}/current")
+    # One record, many, one that hits a part split long ago, then changes to all.
+    batches = [range(1), range(90), range(500, 501), range(501, 504), range(400)]
+    seen, counts = [], []
+    for number, keys in enumerate(batches):
+        landed = t0 + dt.timedelta(days=number)
+        rows = [(f"f{number}", k, f"Brazil;2016;{k};x;Export;{number};1;kg;1;c", landed) for k in keys]
+        seen += rows
+        curate.upsert_trade_lines(spark, trade_table(spark, rows), target, rows_per_part=8)
+        head = store.latest()
+        counts.append(len(head["parts"]))
+        assert sum(head["rows"].values()) == len({row[2].split(";")[2] for row in seen})
+        expected = records.latest_trade_records(trade_table(spark, seen))
+        got = curate.read_current_state(spark, target)
+        assert_same_rows(got.collect(), got.columns, expected.collect(), expected.columns)
+    assert counts[0] == 1 and counts[1] > 8 and counts[4] > 2 * counts[1]

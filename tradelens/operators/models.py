@@ -389,4 +389,5 @@ def forecast_next_year(yearly: DataFrame) -> DataFrame:
 
 def export_value_forecast(lines: DataFrame) -> DataFrame:
     """Next-year export value of every country."""
-    return forecast_next_year(yearly_exports(lines))
+    # Several aggregates read the yearly values; the lines are parsed once.
+    return forecast_next_year(cut_lineage(yearly_exports(lines)))

@@ -15,7 +15,7 @@ doubles a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,41 +115,78 @@ STATE_SCHEMA = T.StructType(
         for c in records.CURRENT_STATE_COLUMNS
     ]
 )
-# The current-state table is split by a hash of the natural key.
-STATE_PARTS = 64
+# The current-state table is split by a hash of the natural key into parts of about so many records.
+ROWS_PER_PART = 500_000
 _STATE_PART = "key_part"
 
 
-def merge_current_state(store: SnapshotTable, versions: DataFrame, version: int, **info) -> bool:
+def _part_name(parts: int) -> Column:
+    """The part that a record falls into where a table has so many, such as ``5of8``."""
+    number = F.pmod(F.xxhash64(*records.NATURAL_KEY), F.lit(parts).cast("bigint")).cast("string")
+    return F.concat(number, F.lit(f"of{parts}"))
+
+
+def _splits(parts: dict[str, str]) -> list[int]:
+    """Into how many parts the table was split when each of ``parts`` was written."""
+    return sorted({int(name.partition("of")[2]) for name in parts})
+
+
+def _touched_parts(fresh: DataFrame, parts: dict[str, str]) -> list[str]:
+    """The parts that may hold keys of ``fresh``.
+
+    Parts are always split in halves, so a key falls into one of them at most.
+    """
+    if not parts:
+        return []
+    names = fresh.select(F.explode(F.array(*map(_part_name, _splits(parts))))).distinct()
+    return [row[0] for row in names.collect() if row[0] in parts]
+
+
+def merge_current_state(
+    store: SnapshotTable, versions: DataFrame, version: int, rows_per_part: int = ROWS_PER_PART, **info
+) -> bool:
     """Merge versions of trade records into the current-state table and commit it.
 
     Only the parts of the table that hold keys of ``versions`` are read and
-    written anew; the others keep their files.
+    written anew; the others keep their files. The table has about one part for
+    every ``rows_per_part`` records: as it grows, parts are split when they are next
+    written, and a small batch leaves most of a large table alone.
     """
-    part = F.pmod(F.xxhash64(*records.NATURAL_KEY), F.lit(STATE_PARTS)).cast("int")
-    fresh = cut_lineage(versions.select(*records.CURRENT_STATE_COLUMNS, part.alias(_STATE_PART)))
-    touched = [str(row[0]) for row in fresh.select(_STATE_PART).distinct().collect()]
-    parts = dict((store.latest() or {"parts": {}})["parts"])
-    merged = fresh.drop(_STATE_PART)
-    stored = [parts[name] for name in touched if name in parts]
-    if stored:
-        current = store.spark.read.schema(STATE_SCHEMA).parquet(*stored)
-        merged = merged.unionByName(current)
+    fresh = cut_lineage(versions.select(*records.CURRENT_STATE_COLUMNS))
+    head = store.latest() or {}
+    parts, rows = dict(head.get("parts", {})), dict(head.get("rows", {}))
+    touched = _touched_parts(fresh, parts)
+    merged = fresh
+    if touched:
+        stored = store.spark.read.schema(STATE_SCHEMA).parquet(*(parts[name] for name in touched))
+        merged = merged.unionByName(stored)
+    # At least as many as before, so that no new part overlaps an untouched one.
+    split = max(_splits(parts), default=1)
+    total = sum(rows.values()) + fresh.count()
+    while total > rows_per_part * split:
+        split *= 2
     data = store.new_folder(version, "state")
     (
         records.latest_versions(merged)
-        .withColumn(_STATE_PART, part)
+        .withColumn(_STATE_PART, _part_name(split))
         # Few files per part, however large or small the parts are.
         .hint("rebalance", _STATE_PART)
         .write.mode("errorifexists")
         .partitionBy(_STATE_PART)
         .parquet(data)
     )
-    parts.update({name: f"{data}/{_STATE_PART}={name}" for name in touched})
-    return store.commit_record(version, parts=parts, **info)
-
-
-def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bool:
+    for name in touched:
+        del parts[name], rows[name]
+    # The number of records comes from the files' own statistics.
+    written = store.spark.read.schema(f"country string, {_STATE_PART} string").parquet(data)
+    for name, count in written.groupBy(_STATE_PART).count().collect():
+        parts[name], rows[name] = f"{data}/{_STATE_PART}={name}", count
+    return store.commit_record(version, parts=parts, rows=rows, **info)
+
+
+def upsert_trade_lines(
+    spark: SparkSession, table: DataFrame, target: str, rows_per_part: int = ROWS_PER_PART
+) -> bool:
     """Merge the data rows of ``table`` into the current-state table at ``target``.
 
     Rows from files already merged by an earlier commit are ignored; a row
@@ -173,7 +210,7 @@ def upsert_trade_lines(spark: SparkSession, table: DataFrame, target: str) -> bo
     new_files.write.mode("errorifexists").parquet(listed)
     fresh = records.keyed_versions(table).join(new_files, "source_file", "left_semi")
     files = (head["files"] if head else []) + [listed]
-    return merge_current_state(store, fresh, version, files=files)
+    return merge_current_state(store, fresh, version, rows_per_part, files=files)
 
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
