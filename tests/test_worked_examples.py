@@ -92,3 +92,69 @@ def test_history_of_a_revised_record(spark):
     assert [(r.version, r.valid_from, r.valid_to, r.price) for r in got] == [
         (1, days[0], days[2], "5"), (2, days[2], days[3], "6"), (3, days[3], None, "5"),
     ]
+
+
+WORKED = [
+    (measures.average_amount_per_country_year_flow, {
+        ("Chile", "2015", "Export", 15.0, 2, 0), ("Chile", "2016", "Import", None, 0, 1),
+        ("Peru", "2015", "Export", 5.0, 1, 1), ("Peru", "2015", "Import", 4.0, 1, 0),
+        ("Peru", "", "Export", 1.0, 1, 0),
+    }),
+    (counts.flow_counts_per_country_year, {
+        ("Chile", "2015", 2, 0, 0, 0, 0, 2), ("Chile", "2016", 0, 1, 0, 0, 0, 1),
+        ("Peru", "2015", 2, 1, 0, 0, 0, 3),
+    }),
+    (counts.distinct_commodities_per_country, {("Chile", 2, 2, 3), ("Peru", 2, 1, 4)}),
+    (measures.country_year_summary, {
+        ("Chile", "2015", 2, 2, 200.0, 100.0, 300.0, 30.0), ("Chile", "2016", 1, 1, 50.0, 50.0, 50.0, None),
+        ("Peru", "2015", 3, 2, 120.0, 40.0, 200.0, 9.0),
+    }),
+    (analytics.trade_balance_per_country_year, {
+        ("Chile", "2015", 400.0, 0.0, 400.0), ("Chile", "2016", 0.0, 50.0, -50.0),
+        ("Peru", "2015", 200.0, 40.0, 160.0),
+    }),
+    (analytics.country_export_rank_per_year, {("2015", "Chile", 400.0, 1), ("2015", "Peru", 200.0, 2)}),
+    (analytics.top_categories_per_country, {
+        ("Chile", 1, "drinks", 2), ("Chile", 2, "food", 1), ("Peru", 1, "food", 4),
+    }),
+    (analytics.category_share_per_country, {
+        ("Chile", "drinks", 2, 2 / 3), ("Chile", "food", 1, 1 / 3), ("Peru", "food", 4, 1.0),
+    }),
+    (analytics.unit_value_per_commodity_year, {
+        ("0101", "2015", 440.0, 34.0, 440 / 34, 3), ("0102", "2015", 200.0, 5.0, 40.0, 1),
+    }),
+    (analytics.country_year_flow_cube, {
+        ("Chile", "2015", "Export", 0, 2, 400.0), ("Chile", "2016", "Import", 0, 1, 50.0),
+        ("Peru", "2015", "Export", 0, 2, 200.0), ("Peru", "2015", "Import", 0, 1, 40.0),
+        ("Chile", "2015", None, 1, 2, 400.0), ("Chile", "2016", None, 1, 1, 50.0),
+        ("Peru", "2015", None, 1, 3, 240.0),
+        ("Chile", None, "Export", 2, 2, 400.0), ("Chile", None, "Import", 2, 1, 50.0),
+        ("Peru", None, "Export", 2, 2, 200.0), ("Peru", None, "Import", 2, 1, 40.0),
+        ("Chile", None, None, 3, 3, 450.0), ("Peru", None, None, 3, 3, 240.0),
+        (None, "2015", "Export", 4, 4, 600.0), (None, "2015", "Import", 4, 1, 40.0),
+        (None, "2016", "Import", 4, 1, 50.0),
+        (None, "2015", None, 5, 5, 640.0), (None, "2016", None, 5, 1, 50.0),
+        (None, None, "Export", 6, 4, 600.0), (None, None, "Import", 6, 2, 90.0),
+        (None, None, None, 7, 6, 690.0),
+    }),
+]
+
+
+@pytest.mark.parametrize("report, expected", WORKED, ids=[report.__name__ for report, _ in WORKED])
+def test_reports_worked_out_by_hand(feed, report, expected):
+    found = report(feed).collect()
+    assert len(found) == len(expected)
+    assert {tuple(row) for row in found} == expected
+
+
+def test_outliers_among_unit_values(spark):
+    day = dt.datetime(2024, 1, 1)
+    # Unit values 1, 2, 2, 3 and 40 with median 2; the other commodity has only four rows.
+    priced = [("01", 10, 10), ("01", 4, 2), ("01", 2, 1), ("01", 9, 3), ("01", 80, 2)]
+    priced += [("02", 1, 1), ("02", 1, 1), ("02", 1, 1), ("02", 99, 1), ("02", "NaN", 1), ("02", 5, 0)]
+    feed = [
+        ("f", k, f"Chile;2015;{code};x;Export;{price};1;kg;{amount};c", day)
+        for k, (code, price, amount) in enumerate(priced)
+    ]
+    found = analytics.unit_value_outliers(trade_table(spark, feed)).collect()
+    assert [tuple(row) for row in found] == [("f", 4, "01", "2015", 40.0, 2.0, 20.0)]
