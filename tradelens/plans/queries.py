@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import (
     analytics,
+    communities,
     counts,
     measures,
     models,
@@ -337,6 +338,10 @@ def export_fitness_and_complexity(spark, tables_dir):
     return analytics.export_fitness_and_complexity(_values(spark, tables_dir))
 
 
+def category_communities(spark, tables_dir):
+    return communities.category_communities(_values(spark, tables_dir))
+
+
 def trade_record_history(spark, tables_dir):
     return records.trade_record_history(trade_lines(spark, tables_dir))
 
