@@ -3,12 +3,12 @@
 Two categories are tied by every country that specialises in both; a country
 with many specialities ties each pair more loosely. Communities grow by merging:
 two join where this raises modularity, that is where they are tied more strongly
-than chance would have it, and where each is the other's best choice. All such
-pairs merge in one round, and rounds end when no merger is worth while.
+than chance would have it, and where each is the other's best choice, measured
+against chance. All such pairs merge in one round, and rounds end when no merger
+is worth while.
 
-Everything here works on one row per country and category. A country's pairs of
-communities are few, as their number depends on that of categories and not on
-that of trade lines.
+Pairs are built from one row per country and speciality, so their number depends
+on that of categories and not on that of trade lines.
 """
 
 from __future__ import annotations
@@ -23,32 +23,31 @@ from tradelens.plans.lineage import cut_lineage
 def _mergers(ties: DataFrame) -> DataFrame:
     """The pairs of communities that merge next: (community, into).
 
-    ``ties`` holds country, community and strength.
+    ``ties`` holds a row (a, b, tie) for both orders of each pair and for each
+    community with itself; all ties add up to 1.
     """
-    totals = ties.groupBy("country").agg(F.sum("strength").alias("total"))
-    everything = totals.agg(F.sum(F.col("total") ** 2)).first()[0] or 1.0
-    reach = ties.join(totals, "country").groupBy("community").agg(
-        (F.sum(F.col("strength") * F.col("total")) / everything).alias("reach")
-    )
-    one = ties.select("country", F.col("community").alias("a"), F.col("strength").alias("x"))
-    two = ties.select("country", F.col("community").alias("b"), F.col("strength").alias("y"))
-    tied = one.join(two, "country").where("a < b").groupBy("a", "b").agg(
-        (F.sum(F.col("x") * F.col("y")) / everything).alias("tie")
-    )
-    gains = (
-        tied.join(reach.select(F.col("community").alias("a"), F.col("reach").alias("reach_a")), "a")
-        .join(reach.select(F.col("community").alias("b"), F.col("reach").alias("reach_b")), "b")
+    reach = ties.groupBy("a").agg(F.sum("tie").alias("reach"))
+    chance = F.col("reach") * F.col("reach_b")
+    stronger = (
+        ties.where("a < b")
+        .join(reach, "a")
+        .join(reach.select(F.col("a").alias("b"), F.col("reach").alias("reach_b")), "b")
         # Rounded, as sums differ in their last digits from run to run.
-        .select("a", "b", F.round(F.col("tie") - F.col("reach_a") * F.col("reach_b"), 12).alias("gain"))
-        .where("gain > 0")
+        .select(F.struct(F.round(F.col("tie") / chance, 9).alias("strength"), "a", "b").alias("pair"))
+        .where("pair.strength > 1")
     )
-    pair = F.struct("gain", "a", "b").alias("pair")
-    choices = gains.select(F.explode(F.array("a", "b")).alias("community"), pair)
+    choices = stronger.select(F.explode(F.array("pair.a", "pair.b")).alias("community"), "pair")
     best = choices.groupBy("community").agg(F.max("pair").alias("pair"))
     agreed = best.groupBy("pair").count().where("count = 2")
     return agreed.select(F.col("pair.b").alias("community"), F.col("pair.a").alias("into"))
 
 
+def _renamed(rows: DataFrame, mergers: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the communities in ``column`` named as after ``mergers``."""
+    new = mergers.select(F.col("community").alias(column), "into")
+    return rows.join(new, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+
+
 def communities_of_specialities(specialities: DataFrame) -> DataFrame:
     """(category, community, categories) from distinct pairs of country and category.
 
@@ -56,20 +55,17 @@ def communities_of_specialities(specialities: DataFrame) -> DataFrame:
     the number of its members.
     """
     many = specialities.groupBy("country").agg(F.count(F.lit(1)).alias("many"))
-    ties = cut_lineage(
-        specialities.join(many, "country").select(
-            "country", F.col("category").alias("community"), (1 / F.sqrt("many")).alias("strength")
-        )
-    )
-    members = cut_lineage(ties.select(F.col("community").alias("category"), "community").distinct())
+    one = specialities.join(many, "country").withColumnRenamed("category", "a")
+    two = specialities.withColumnRenamed("category", "b")
+    pairs = cut_lineage(one.join(two, "country").groupBy("a", "b").agg(F.sum(1 / F.col("many")).alias("tie")))
+    everything = pairs.agg(F.sum("tie")).first()[0] or 1.0
+    ties = pairs.withColumn("tie", F.col("tie") / everything)
+    members = pairs.where("a = b").select(F.col("a").alias("category"), F.col("a").alias("community"))
     while not (mergers := cut_lineage(_mergers(ties))).isEmpty():
-        joined = F.coalesce("into", "community").alias("community")
-        members = cut_lineage(members.join(mergers, "community", "left").select("category", joined))
-        ties = cut_lineage(
-            ties.join(mergers, "community", "left")
-            .groupBy("country", joined)
-            .agg(F.sum("strength").alias("strength"))
-        )
+        members = _renamed(members, mergers, "community")
+        merged = _renamed(_renamed(ties, mergers, "a"), mergers, "b")
+        ties = cut_lineage(merged.groupBy("a", "b").agg(F.sum("tie").alias("tie")))
+    members = cut_lineage(members.select("category", "community"))
     sizes = members.groupBy("community").agg(F.count(F.lit(1)).alias("categories"))
     return members.join(sizes, "community").select("category", "community", "categories")
 
