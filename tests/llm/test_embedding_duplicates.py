@@ -67,3 +67,14 @@ def test_null_and_repeated_keys_and_an_empty_table(spark):
     rows = sorted(map(tuple, embedding_groups(vectors).collect()), key=str)
     assert rows == [(5, 2, 5), (5, 2, 5), (None, 0, None), (None, 2, 5)]
     assert embedding_groups(vectors.limit(0)).count() == 0
+
+
+def test_vectors_are_not_copied_for_their_comparisons(spark):
+    random = np.random.default_rng(0)
+    distinct = spark.createDataFrame(
+        [(k, 1, v.tolist()) for k, v in enumerate(random.normal(size=(50, 8)))],
+        "node bigint, copies bigint, vector array<double>",
+    )
+    tiles = embedding_duplicates.pack_tiles(distinct)
+    links = embedding_duplicates.near_links(tiles, np.float64, 0.95)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()

@@ -1,26 +1,19 @@
 """Near-duplicate vectors: links between all pairs of a given cosine, and their groups.
 
-Two unit vectors of cosine c are sqrt(2 - 2c) apart. All vectors are turned by
-one random rotation, which spreads differences evenly, and cut into blocks of 16
-coordinates. Each block gets its share of the squared distance as a budget. A
-pair that keeps within the whole distance keeps within the budget of a block at
-least, so looking for close neighbours block by block misses no pair.
-
-Within a block, vectors are dealt into cells around fixed centres. A vector is at
-home in one cell and visits all cells that its budget reaches into. What meets in
-a cell is compared by block first; only pairs within the budget are verified on
-the whole vectors. A pair that several blocks find counts in the first of them.
-
-Equal vectors are compared once and count as often as they occur. Pairs are never
-listed: a task adds up the links of each vector and keeps one link per vector that
-joins it to its group, so a large group of near copies gives few rows. Large
-cells are divided into tiles, whose visitors stream past.
-
-The work is one pass over the pairs that share a cell. Vectors without any
-structure meet more than half of all others that way; clustered ones far fewer.
-
-Vectors that are null, empty or zero, or hold a null or a number that isn't
-finite, have no links. Only vectors of equal dimension are compared.
+Equal vectors are compared once and count as often as they occur. The distinct
+ones are packed into tiles and written once; each task then reads some tiles and
+compares every pair of them, so vectors aren't copied for their comparisons and
+the room on disk grows with the table, not with the pairs.
+
+A pair of tiles is compared by one product in single precision. Only cosines so
+close to the threshold that rounding may decide are worked out again in double
+precision. Pairs are never listed: a task adds up the links of each vector and
+keeps one link per vector that joins it to its group, so a large group of near
+copies gives few rows.
+
+The work is one pass over all pairs of distinct vectors. Vectors that are null,
+empty or zero, or hold a null or a number that isn't finite, have no links. Only
+vectors of equal dimension are compared.
 """
 
 from __future__ import annotations
@@ -31,197 +24,166 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.nearest import rotation, usable
+from tradelens.llm.nearest import usable
 from tradelens.plans.lineage import cut_lineage
 
-COORDINATES_PER_BLOCK = 16
-CELLS = 16
-# A task compares so many vectors at home with all visitors of their cell.
-VECTORS_PER_TILE = 4096
-_STEP = 1024
+VECTORS_PER_TILE = 1024
+# Pairs whose cosines are worked out in double precision at a time.
+_STEP = 65_536
+_DIGEST = ["digest_a", "digest_b"]
 
 
-def turned(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors of the same directions, all rotated alike."""
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors of the same directions."""
     # Scaled first, so that squares neither overflow nor vanish.
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return units @ rotation(vectors.shape[1])
-
-
-def blocks(dimensions: int) -> list[slice]:
-    """The coordinates of each block."""
-    bounds = np.linspace(0, dimensions, -(-dimensions // COORDINATES_PER_BLOCK) + 1).astype(int)
-    return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-
-
-def budget(block: slice, dimensions: int, threshold: float) -> float:
-    """A block's share of the squared distance, with room for rounding."""
-    return (2 - 2 * threshold) * (block.stop - block.start) / dimensions + 1e-12
-
-
-def centres(block: slice, dimensions: int) -> np.ndarray:
-    """The centres of a block's cells, the same for every task and run."""
-    random = np.random.default_rng([dimensions, block.start])
-    return random.normal(size=(CELLS, block.stop - block.start)) / np.sqrt(dimensions)
-
-
-def cells(part: np.ndarray, middle: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and a mask of those that hold any point within ``reach``."""
-    away = ((part[:, None] - middle) ** 2).sum(axis=2)
-    between = np.sqrt(((middle[:, None] - middle) ** 2).sum(axis=2))
-    reached = np.ones(away.shape, bool)
-    for other in range(len(middle)):
-        # No point within reach is nearer to a cell's centre than to the other one.
-        reached &= away - away[:, [other]] <= 2 * reach * between[:, other] + 1e-9
-    return away.argmin(axis=1), reached
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
-
-
-def _places(vector: Column, threshold: float) -> Column:
-    """For each block of a vector, its cell and the cells it visits."""
-
-    def placed(column: pa.Array) -> pa.Array:
-        rows: list = [None] * len(column)
-        sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            units = turned(_matrix(column.take(pa.array(at))))
-            found = [
-                cells(units[:, b], centres(b, size), budget(b, size, threshold) ** 0.5)
-                for b in blocks(size)
-            ]
-            for k, row in enumerate(at):
-                rows[row] = [
-                    {"block": b, "home": home[k], "visited": np.flatnonzero(reached[k])}
-                    for b, (home, reached) in enumerate(found)
-                ]
-        kind = pa.struct([("block", pa.int32()), ("home", pa.int32()), ("visited", pa.list_(pa.int32()))])
-        return pa.array(rows, pa.list_(kind))
-
-    return F.arrow_udf(placed, "array<struct<block: int, home: int, visited: array<int>>>")(vector)
-
-
-class _Tile:
-    """Vectors at home in a cell, with their links to all visitors so far."""
-
-    def __init__(self, nodes, vectors, block: int, threshold: float):
-        self.nodes, self.units = nodes, turned(vectors)
-        self.threshold, self.block = threshold, block
-        self.blocks = blocks(vectors.shape[1])
-        self.links = np.zeros(len(nodes), np.int64)
-        self.group = np.arange(len(nodes))  # a row of the same group, itself for its first
-        self.part = self.units[:, self.blocks[block]].astype(np.float32)
-
-    def _within(self, block: int, mine, theirs):
-        """Which pairs keep within a block's budget."""
-        at = self.blocks[block]
-        mine, theirs = mine[:, at], theirs[:, at]
-        apart = (mine**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * (mine @ theirs.T)
-        return apart <= budget(at, self.units.shape[1], self.threshold)
-
-    def visit(self, nodes, copies, vectors):
-        """Compare visitors; returns (visitor, one of its group at home) of those with links."""
-        units = turned(vectors)
-        part = units[:, self.blocks[self.block]].astype(np.float32)
-        most = budget(self.blocks[self.block], units.shape[1], self.threshold) + 1e-5
-        # Half the squared distance, less half the squares of both lengths.
-        near = self.part @ part.T >= (
-            (self.part**2).sum(axis=1)[:, None] + ((part**2).sum(axis=1) - most)
-        ) / 2
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        if not len(rows):
-            return nodes[:0], nodes[:0]
-        mine, theirs = self.units[rows], units[columns]
-        linked = (mine @ theirs.T >= self.threshold) & self._within(self.block, mine, theirs)
-        linked &= self.nodes[rows][:, None] != nodes[columns]
-        for earlier in range(self.block):
-            if not linked.any():
-                break
-            linked &= ~self._within(earlier, mine, theirs)
-        self.links[rows] += linked @ copies[columns]
-        row, column = np.nonzero(linked)
-        return self._join(rows[row], columns[column], nodes)
-
-    def _join(self, rows, columns, nodes):
-        """Unite the groups of rows that share a visitor."""
-        visitors = np.unique(columns)
-        # Groups take the smallest row among all that visitors lead to.
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def linked_pairs(mine: np.ndarray, theirs: np.ndarray, threshold: float, step: int = _STEP):
+    """Rows of two sets of unit vectors whose cosine is at least ``threshold``."""
+    cosines = mine.astype(np.float32) @ theirs.astype(np.float32).T
+    rounding = (mine.shape[1] + 8) * 2.0**-23
+    if not cosines.max() >= threshold - rounding:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    rows, columns = np.nonzero(cosines >= threshold - rounding)
+    linked = cosines[rows, columns] >= threshold + rounding
+    unsure = np.flatnonzero(~linked)
+    for at in range(0, len(unsure), step):
+        some = unsure[at : at + step]
+        linked[some] = np.einsum("ij,ij->i", mine[rows[some]], theirs[columns[some]]) >= threshold
+    return rows[linked], columns[linked]
+
+
+class _Links:
+    """The links that a task has found: how many each vector has, and their groups."""
+
+    def __init__(self):
+        self.starts: dict[int, int] = {}  # by a tile's first node
+        self.nodes = self.links = self.above = np.zeros(0, np.int64)
+
+    def start(self, nodes: np.ndarray) -> int:
+        """The place of a tile's first node."""
+        if nodes[0] not in self.starts:
+            self.starts[nodes[0]] = end = len(self.nodes)
+            self.nodes = np.concatenate([self.nodes, nodes])
+            self.links = np.concatenate([self.links, np.zeros(len(nodes), np.int64)])
+            self.above = np.concatenate([self.above, np.arange(end, end + len(nodes))])
+        return self.starts[nodes[0]]
+
+    def first(self, places: np.ndarray) -> np.ndarray:
+        """The first place of each one's group."""
+        found = self.above[places]
+        while not np.array_equal(higher := self.above[found], found):
+            found = higher
+        self.above[places] = found
+        return found
+
+    def add(self, places: np.ndarray, others: np.ndarray, copies: np.ndarray, their_copies: np.ndarray):
+        """Count links between places and others, which occur so often, and unite their groups."""
+        np.add.at(self.links, places, their_copies)
+        np.add.at(self.links, others, copies)
         while True:
-            least = np.full(len(nodes), len(self.nodes))
-            np.minimum.at(least, columns, self.group[rows])
-            joined = self.group.copy()
-            np.minimum.at(joined, self.group[rows], least[columns])
-            joined = joined[joined[self.group]]
-            if np.array_equal(joined, self.group):
-                return nodes[visitors], self.nodes[least[visitors]]
-            self.group = joined
+            a, b = self.first(places), self.first(others)
+            apart = a != b
+            if not apart.any():
+                return
+            places, others = a[apart], b[apart]
+            np.minimum.at(self.above, np.maximum(places, others), np.minimum(places, others))
 
 
-def near_links(distinct: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, links): partial numbers of links of each node a, and nodes b of the same group.
+def _list(column: pa.Array, row: int) -> np.ndarray:
+    return column[row].values.to_numpy()
+
+
+def pack_tiles(distinct: DataFrame) -> DataFrame:
+    """Rows with a node and a vector, and any other columns, in tiles of equal dimension.
 
-    ``distinct`` has columns node, copies and vector, each vector once. A link
-    counts as often as the other vector occurs.
+    A tile has its vectors as one matrix of doubles or, if they were floats, of
+    floats, and all other columns as lists.
     """
-    placed = cut_lineage(
-        distinct.select("node", "copies", "vector", _places(F.col("vector"), threshold).alias("places"))
-    )
-    rows = placed.select(
-        F.size("vector").alias("dimensions"), "node", "copies", "vector", F.explode("places").alias("place")
-    ).select("dimensions", "place.*", "node", "copies", "vector")
-    cell = ["dimensions", "block", "cell"]
-    # A row for each cell.
-    tiles = rows.withColumnRenamed("home", "cell").groupBy(*cell).agg(
-        F.ceil(F.count("*") / VECTORS_PER_TILE).cast("int").alias("tiles")
-    )
-    order = [*cell, "tile", "visits"]
-    carried = ["node", "copies", "vector"]
-    at_home = rows.withColumnRenamed("home", "cell").join(tiles, cell).select(
-        *cell, F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"), F.lit(0).alias("visits"), *carried
-    )
-    visitors = rows.withColumn("cell", F.explode("visited")).join(tiles, cell).select(
-        *cell, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.lit(1).alias("visits"), *carried
+    kind, size = _kind(distinct), VECTORS_PER_TILE
+    others = [field for field in distinct.schema if field.name != "vector"]
+
+    def packed(batches):
+        for batch in batches:
+            vectors = batch.column(len(others))
+            lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            for dimensions in np.unique(lengths):
+                same = pa.array(np.flatnonzero(lengths == dimensions))
+                for at in range(0, len(same), size):
+                    rows = batch.take(same[at : at + size])
+                    bounds = pa.array([0, len(rows)], pa.int32())
+                    lists = [pa.ListArray.from_arrays(bounds, column) for column in rows.columns[:-1]]
+                    matrix = rows.column(len(others)).flatten().to_numpy(zero_copy_only=False).astype(kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([dimensions], pa.int32()), pa.array([matrix.tobytes()]), *lists],
+                        ["dimensions", "matrix", *(field.name for field in others)],
+                    )
+
+    lists = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in others)
+    return distinct.select(*(field.name for field in others), "vector").mapInArrow(
+        packed, f"dimensions int, matrix binary, {lists}"
     )
 
+
+def _kind(rows: DataFrame) -> type:
+    """The type of the numbers of a tile's matrix."""
+    return np.float32 if rows.schema["vector"].dataType.elementType.typeName() == "float" else np.float64
+
+
+def near_links(tiles: DataFrame, kind: type, threshold: float) -> DataFrame:
+    """(a, b, links): partial numbers of links of each node a, and nodes b of the same group.
+
+    ``tiles`` are packed from distinct vectors with columns node and copies. A
+    link counts as often as the other vector occurs.
+    """
+    step = _STEP
+
     def compared(batches):
-        this, tile, home = None, None, []
-
-        def done():
-            if tile:
-                yield batch(tile.nodes, tile.nodes[tile.group], tile.links)
-
-        def batch(a, b, links):
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(links)], ["a", "b", "links"])
-
-        for rows in batches:
-            heads = np.column_stack([rows.column(k).to_numpy(zero_copy_only=False) for k in range(5)])
-            changes = np.flatnonzero(np.any(heads[1:] != heads[:-1], axis=1)) + 1
-            for start, end in zip([0, *changes], [*changes, len(heads)]):
-                *place, visits = heads[start].tolist()
-                if place != this:
-                    yield from done()
-                    this, tile, home = place, None, []
-                for at in range(start, end, _STEP):
-                    some = rows.slice(at, min(_STEP, end - at))
-                    nodes, copies = (some.column(k).to_numpy() for k in (5, 6))
-                    vectors = _matrix(some.column(7))
-                    if not visits:
-                        home.append((nodes, vectors))
-                        continue
-                    if home:
-                        tile = _Tile(*(np.concatenate(c) for c in zip(*home)), place[1], threshold)
-                        home = []
-                    visitors, theirs = tile.visit(nodes, copies, vectors)
-                    if len(visitors):
-                        yield batch(visitors, theirs, np.zeros(len(visitors), np.int64))
-        yield from done()
-
-    dealt = at_home.unionByName(visitors).repartition(*order[:-1]).sortWithinPartitions(*order)
-    return dealt.select(*order, *carried).mapInArrow(compared, "a bigint, b bigint, links bigint")
+        found, left, mine = _Links(), None, None
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+
+            def units(side, row):
+                matrix = np.frombuffer(columns[f"{side}_matrix"][row].as_buffer(), kind)
+                return directions(matrix.reshape(-1, columns["dimensions"][row].as_py()).astype(np.float64))
+
+            for row in range(len(batch)):
+                nodes, others = _list(columns["a_node"], row), _list(columns["b_node"], row)
+                if left != nodes[0]:
+                    left, mine = nodes[0], units("a", row)
+                same = nodes[0] == others[0]
+                rows, theirs = linked_pairs(mine, mine if same else units("b", row), threshold, step)
+                if same:
+                    rows, theirs = rows[rows < theirs], theirs[rows < theirs]
+                if len(rows):
+                    found.add(
+                        found.start(nodes) + rows, found.start(others) + theirs,
+                        _list(columns["a_copies"], row)[rows], _list(columns["b_copies"], row)[theirs],
+                    )
+        linked = np.flatnonzero(found.links)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (found.nodes[linked], found.nodes[found.first(linked)], found.links[linked])],
+            ["a", "b", "links"],
+        )
+
+    def side(name: str) -> DataFrame:
+        return tiles.select(
+            "dimensions", *(F.col(c).alias(f"{name}_{c}") for c in ("node", "copies", "matrix"))
+        )
+
+    # Each task reads two parts of the tiles as they are stored; nothing is shuffled.
+    pairs = side("a").join(
+        side("b").withColumnRenamed("dimensions", "_dimensions").hint("shuffle_replicate_nl"),
+        (F.col("dimensions") == F.col("_dimensions")) & (F.col("a_node")[0] <= F.col("b_node")[0]),
+    ).drop("_dimensions")
+    return pairs.mapInArrow(compared, "a bigint, b bigint, links bigint")
+
+
+def _digest(vector: Column) -> list[Column]:
+    """Two 64-bit hashes that together stand for a vector, null without one."""
+    return [F.when(vector.isNotNull(), F.xxhash64(F.lit(k), vector)).alias(name) for k, name in enumerate(_DIGEST)]
 
 
 def embedding_groups(
@@ -235,27 +197,30 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    rows = vectors.select(
+    vectors = vectors.select(
         F.col(key).alias("key"), F.when(usable(F.col(vector)), F.col(vector)).alias("vector")
     )
-    distinct = cut_lineage(
-        rows.where("vector IS NOT NULL").groupBy("vector")
+    distinct = (
+        vectors.where("vector IS NOT NULL").groupBy("vector")
         .agg(F.count("*").alias("copies"), F.min("key").alias("first"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .select(F.monotonically_increasing_id().alias("node"), "copies", "first", *_digest(F.col("vector")), "vector")
     )
-    links = cut_lineage(near_links(distinct, threshold))
+    tiles = cut_lineage(pack_tiles(distinct))
+    links = cut_lineage(near_links(tiles, _kind(distinct), threshold))
     roots = connected_components(links)
+    # From here on, a digest stands for each vector.
+    nodes = tiles.select(F.inline(F.arrays_zip("node", "copies", "first", *_DIGEST)))
     grouped = cut_lineage(
-        distinct.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+        nodes.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
         .join(roots, "node", "left")
         .select(
-            "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            *_DIGEST, "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
         )
     )
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = grouped.join(least, "root").select("vector", "n_links", "component_id")
-    return rows.join(members, "vector", "left").select(
+    members = grouped.join(least, "root").select(*_DIGEST, "n_links", "component_id")
+    return vectors.select("key", *_digest(F.col("vector"))).join(members, _DIGEST, "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "key").alias("component_id"),
     )
