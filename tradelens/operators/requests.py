@@ -19,7 +19,6 @@ from tradelens.functions.text import fold_case, jtrim
 from tradelens.operators.records import NATURAL_KEY, keyed_versions
 from tradelens.operators.spans import place_nodes, span_nodes
 from tradelens.plans.lineage import cut_lineage
-from tradelens.plans.reports import number_in_order
 from tradelens.sources.fields import data_rows, sql_data_rows, sql_jtrim
 
 KEYS = ["country", "year", "flow"]
@@ -143,52 +142,81 @@ def request_average_prices(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _request_places(landings: DataFrame, asked: DataFrame) -> DataFrame:
+    """How many distinct request times come before each landing or request time: (_time, _place)."""
+    times = landings.select(F.col("landed_at").alias("_time"), F.lit(0).alias("_asked")).union(
+        asked.select("requested_at", F.lit(1))
+    )
+    ordered = cut_lineage(
+        times.where("_time IS NOT NULL").groupBy("_time").agg(F.max("_asked").alias("_asked"))
+        .orderBy("_time").withColumn("_part", F.spark_partition_id())
+    )
+
+    def before(rows: Window):
+        return F.coalesce(F.sum("_asked").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per partition, so the window over all of them stays small.
+    parts = ordered.groupBy("_part").agg(F.sum("_asked").alias("_asked"))
+    starts = parts.select("_part", before(Window.orderBy("_part")).alias("_start"))
+    return cut_lineage(
+        ordered.withColumn("_place", before(Window.partitionBy("_part").orderBy("_time")))
+        .join(F.broadcast(starts), "_part")
+        .select("_time", (F.col("_start") + F.col("_place")).alias("_place"))
+    )
+
+
 def request_totals_as_known(table: DataFrame, requests: DataFrame) -> DataFrame:
     """Records and trade value per request, as known when it was made and as known now.
 
     A record is a country, year, commodity code and flow; what is known of it
-    at a time is its row that landed last until then. All landing and request times
-    are numbered in order, so each row is in force from its own number up to that
-    of the record's next row. Values are added up per node of the time line, and a
-    request takes the sums of the nodes that hold its time (see ``spans``).
+    at a time is its row that landed last until then. The distinct request times are
+    places on a time line, and each row is in force from the first one at or after its
+    landing up to that of the record's next row. Values are added up per node of the
+    time line, and a request takes the sums of the nodes that hold its time (see
+    ``spans``). Rows are shuffled once, by record; after that only sums for
+    what requests ask for are.
     """
-    landed = keyed_versions(table).groupBy(*NATURAL_KEY, "landed_at").agg(
+    versions = keyed_versions(table).select(
+        *NATURAL_KEY, "landed_at", "source_file", "byte_offset",
+        F.coalesce(finite_double("price"), F.lit(0.0)).alias("price"),
+    )
+    landed = versions.repartition(*NATURAL_KEY).groupBy(*NATURAL_KEY, "landed_at").agg(
         F.max(F.struct("source_file", "byte_offset", "price")).alias("_w")
     )
     by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
-    known = cut_lineage(
-        landed.select(
-            *KEYS, "landed_at", F.lead("landed_at").over(by_time).alias("_until"),
-            F.coalesce(finite_double("_w.price"), F.lit(0.0)).alias("_price"),
-        )
-        .groupBy(*KEYS, "landed_at", "_until")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_price").alias("_v"))
+    known = landed.select(
+        *KEYS, "landed_at", F.lead("landed_at").over(by_time).alias("_until"), F.col("_w.price").alias("_v")
     )
-    times = known.select(F.col("landed_at").alias("_time")).union(requests.select("requested_at"))
-    numbered = cut_lineage(number_in_order(times.where("_time IS NOT NULL").distinct(), ["_time"], "_number"))
-    levels = numbered.count().bit_length() + 1
-    now = (1 << levels) - 1  # after every time; only rows without a successor last until then
+    asked = requests.select("requested_at").distinct()
+    places = _request_places(table.select("landed_at").distinct(), asked)
+    levels = asked.count().bit_length()
+    now = (1 << levels) - 1  # after every request; only rows without a successor last until then
 
-    def number_of(df: DataFrame, time: str, name: str) -> DataFrame:
-        return df.join(numbered.select(F.col("_time").alias(time), F.col("_number").alias(name)), time, "left")
+    def place_of(df: DataFrame, time: str, name: str) -> DataFrame:
+        return df.join(places.select(F.col("_time").alias(time), F.col("_place").alias(name)), time, "left")
 
-    placed = number_of(number_of(known, "landed_at", "_first"), "_until", "_next").select(
-        *KEYS, "_n", "_v",
+    placed = place_of(place_of(known, "landed_at", "_first"), "_until", "_next").select(
+        *KEYS, "_v",
         # A row without a landing time comes before all times, but isn't known at any.
         F.when(F.col("landed_at").isNull(), F.when(F.col("_until").isNull(), now)).otherwise(F.col("_first")).alias("_first"),
         F.when(F.col("_until").isNull(), now + 1).otherwise(F.col("_next")).alias("_end"),
+    ).where("_first < _end")
+    subsets = F.array(*(
+        F.struct(
+            F.lit(level).alias("level"),
+            *(F.when(F.lit(not level >> (2 - i) & 1), F.col(k)).alias(k) for i, k in enumerate(KEYS)),
+        )
+        for level in range(8)
+    ))
+    summed = placed.select("_v", "_first", "_end", F.inline(subsets))
+    wanted = _request_keys(requests, fold_country=False).drop("request_id").distinct()
+    totals = (
+        summed.join(wanted, _same_subset(summed, wanted), "left_semi")
+        .select("level", *KEYS, "_v", F.explode(span_nodes("_first", "_end", levels)).alias("_node"))
+        .groupBy("level", *KEYS, "_node").agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_v"))
     )
-    sums = (
-        placed.select(*KEYS, "_n", "_v", F.explode(span_nodes("_first", "_end", levels)).alias("_node"))
-        .groupBy(*KEYS, "_node").agg(F.sum("_n").alias("_n"), F.sum("_v").alias("_v"))
-    )
-    subsets = [[k for i, k in enumerate(KEYS) if not level >> (2 - i) & 1] for level in range(8)]
-    totals = sums.groupingSets([[*subset, "_node"] for subset in subsets], *KEYS, "_node").agg(
-        F.shiftright(F.grouping_id(), 1).cast("int").alias("level"),
-        F.sum("_n").alias("_n"), F.sum("_v").alias("_v"),
-    )
-    asked = number_of(requests, "requested_at", "_then").withColumn("_now", F.lit(now).cast("bigint"))
-    keys = _request_keys(asked, fold_country=False, keep=("_then", "_now"))
+    numbered = place_of(requests, "requested_at", "_then").withColumn("_now", F.lit(now).cast("bigint"))
+    keys = _request_keys(numbered, fold_country=False, keep=("_then", "_now"))
     nodes = F.array_union(
         F.transform(place_nodes("_then", levels), lambda node: F.struct(F.lit(True).alias("then"), node.alias("node"))),
         F.transform(place_nodes("_now", levels), lambda node: F.struct(F.lit(False).alias("then"), node.alias("node"))),
