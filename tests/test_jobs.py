@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 
@@ -185,6 +186,14 @@ def test_file_quality_counts_each_outcome(spark):
     assert (g.lines, g.data_rows, g.bad_price, g.bad_amount, g.blank_category) == (1, 1, 0, 0, 0)
 
 
+def test_file_quality_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    table = trade_table(spark, [("a", k, "x", dt.datetime(2024, 1, 1)) for k in range(600)])
+    monkeypatch.setattr(records, "POSITIONS_PER_TASK", 2)
+    report = records.file_quality_report(table)
+    assert re.search(r"hashpartitioning\(source_file#\d+, byte_offset#\w+, 301\)", report._jdf.queryExecution().toString())
+    assert report.first().lines == 600
+
+
 def test_duplicate_lines_count_positions_not_copies(spark):
     t = dt.datetime(2024, 5, 1)
     line = "Brazil;2016;1;x;Export;10;1;kg;1;c"

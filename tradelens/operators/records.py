@@ -36,6 +36,8 @@ from tradelens.sources.fields import (
 
 POSITION = ["source_file", "byte_offset"]
 NATURAL_KEY = ["country", "year", "comm_code", "flow"]
+# Positions that a task remembers at once, at some 600 bytes each.
+POSITIONS_PER_TASK = 500_000
 
 
 def split_trade_fields(table: DataFrame) -> DataFrame:
@@ -195,6 +197,8 @@ def file_quality_report(table: DataFrame) -> DataFrame:
     Every line is first turned into a few flags. Copies of a position are
     then merged (a shuffle on file and offset, so a large file spreads over
     many tasks), and the per-file counts are partial-aggregated.
+    A merging task remembers each of its positions. They take little room on disk
+    but much in memory, so tasks are counted by rows and not by bytes.
     """
     parts = split_fields("value")
     header, empty = is_header("value"), F.col("value") == ""
@@ -212,8 +216,10 @@ def file_quality_report(table: DataFrame) -> DataFrame:
         "bad_amount": data & (measure_status(field("amount")) == "invalid"),
         "blank_category": data & (jtrim(field("category")) == ""),
     }
+    tasks = max(table.count() // POSITIONS_PER_TASK + 1, table.sparkSession.sparkContext.defaultParallelism)
     positions = (
         table.select(*POSITION, "landed_at", *(flag.alias(name) for name, flag in flags.items()))
+        .repartition(tasks, *POSITION)
         .groupBy(*POSITION)
         .agg(
             F.first("landed_at").alias("landed_at"),
