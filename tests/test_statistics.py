@@ -12,6 +12,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from tests.conftest import data_dir, lines
 from tradelens.operators import quantiles, records, sketches
@@ -199,6 +200,27 @@ def test_sigma_clipping_keeps_identical_prices(spark):
     assert (row.n_kept, row.n_removed, row.iterations, row.std) == (3, 0, 1, 0.0)
 
 
+def test_sigma_clipping_looks_once_at_groups_without_outliers(spark, monkeypatch):
+    written, write = [], sketches.cut_lineage
+    monkeypatch.setattr(
+        sketches, "cut_lineage", lambda df: written.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df)
+    )
+    values = [f"A;2016;{k % 3};x;Export;{k};1;kg;1;c" for k in range(30)]
+    got = sketches.sigma_clipped_mean_price(lines(spark, values)).collect()
+    assert [(r.n_kept, r.n_removed, r.iterations) for r in got] == [(10, 0, 1)] * 3
+    assert written and not any("Join" in plan for plan in written)
+
+
+def test_sigma_clipping_of_many_prices_equals_that_of_few(spark, monkeypatch):
+    values = [f"A;2016;{k % 2};x;Export;{1.3 ** (k % 60)};1;kg;1;c" for k in range(600)]
+    few = sorted(sketches.sigma_clipped_mean_price(lines(spark, values)).collect())
+    monkeypatch.setattr(sketches, "MANY_PRICES", 0)
+    many = sorted(sketches.sigma_clipped_mean_price(lines(spark, values)).collect())
+    assert [r.iterations for r in few] == [r.iterations for r in many] and few[0].iterations > 5
+    assert [(r.n_kept, r.n_removed) for r in few] == [(r.n_kept, r.n_removed) for r in many]
+    assert [r.mean for r in many] == pytest.approx([r.mean for r in few])
+
+
 def test_sigma_clipping_of_one_large_group_takes_several_rounds(spark):
     rng = np.random.default_rng(5)
     prices = [float(x) for x in rng.normal(50, 3, 300)] + [400.0, 900.0, 5000.0]

@@ -128,6 +128,8 @@ def sigma_clipped_mean_price(lines: DataFrame, sigmas: float = 3.0) -> DataFrame
 
 # Rounds of clipping for each time that the groups are written out.
 ROUNDS_PER_JOB = 4
+# With more prices than this, groups are written out in each round.
+MANY_PRICES = 1_000_000
 
 
 def sigma_clip(priced: DataFrame, keys: list[str], sigmas: float = 3.0) -> DataFrame:
@@ -136,47 +138,52 @@ def sigma_clip(priced: DataFrame, keys: list[str], sigmas: float = 3.0) -> DataF
     What a round keeps is a range of prices, so a group is carried from round
     to round as one row: the range kept so far, with its mean and population
     standard deviation. Each round aggregates prices partially in every task, so
-    a group of any size is spread over all of them. A group is final at the first
-    round that removes nothing; it then keeps its range. After some rounds, only
-    the prices of groups that still change are kept for the next ones.
+    a group of any size is spread over all of them. A group is final as soon as both
+    ends of its range lie near enough to the mean, which takes no further look at its
+    prices. After the first summary, and again after every few rounds, only the
+    prices of groups that still change are kept. While there are many, groups are written
+    out in each round: their size is then known, so they can be sent to the prices,
+    which would otherwise be sorted anew in each round.
     """
 
-    def summary(rows: DataFrame, *carried: str) -> DataFrame:
+    def near(price: str):
+        return F.abs(F.col(price) - F.col("mean")) <= F.lit(sigmas) * F.col("std")
+
+    def summary(rows: DataFrame, number: int, total, iterations) -> DataFrame:
         same = F.min("price") == F.max("price")
         # Identical prices have no spread, although a rounded mean may sit an
         # ulp away from them.
-        return rows.groupBy(*keys).agg(
+        groups = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n_kept"),
             F.when(same, F.min("price")).otherwise(F.avg("price")).alias("mean"),
             F.when(same, F.lit(0.0)).otherwise(F.stddev_pop("price")).alias("std"),
             F.min("price").alias("_low"),
             F.max("price").alias("_high"),
-            *(F.first(c).alias(c) for c in carried),
-        )
-
-    def clipped(groups: DataFrame, number: int) -> DataFrame:
-        near = F.abs(F.col("price") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
-        within = F.col("price").between(F.col("_low"), F.col("_high")) & (F.col("iterations").isNotNull() | near)
-        before = groups.withColumnRenamed("n_kept", "_before")
-        kept = summary(priced.join(before, keys).where(within), "_total", "_before", "iterations")
-        unchanged = F.when(F.col("n_kept") == F.col("_before"), F.lit(number))
-        return kept.withColumn("iterations", F.coalesce("iterations", unchanged)).drop("_before")
-
-    groups = summary(priced).withColumns({"_total": F.col("n_kept"), "iterations": F.lit(None).cast("int")})
-    result = None
-    for number in itertools.count(1):
-        groups = clipped(groups, number)
-        if number % ROUNDS_PER_JOB:
-            continue
-        groups = cut_lineage(groups)
-        final = groups.where("iterations IS NOT NULL").select(
-            *keys, "mean", "std", "n_kept", (F.col("_total") - F.col("n_kept")).alias("n_removed"), "iterations"
+            total.alias("_total"),
+            iterations.alias("iterations"),
         )
-        result = final if result is None else result.unionByName(final)
-        groups = groups.where("iterations IS NULL")
-        if groups.isEmpty():
-            return result
-        priced = cut_lineage(priced.join(groups.select(*keys), keys, "left_semi"))
+        final = F.when(near("_low") & near("_high"), F.lit(number))
+        return groups.withColumn("iterations", F.coalesce("iterations", final))
+
+    groups = summary(priced, 1, F.count(F.lit(1)), F.first(F.lit(None).cast("int")))
+    result, many = None, True
+    for number in itertools.count(2):
+        narrow = number % ROUNDS_PER_JOB == 2
+        if narrow or many:
+            groups = cut_lineage(groups)
+            final = groups.where("iterations IS NOT NULL").select(
+                *keys, "mean", "std", "n_kept", (F.col("_total") - F.col("n_kept")).alias("n_removed"), "iterations"
+            )
+            result = final if result is None else result.unionByName(final)
+            groups = groups.where("iterations IS NULL")
+            if groups.isEmpty():
+                return result
+        if narrow:
+            priced = cut_lineage(priced.join(groups.select(*keys), keys, "left_semi"))
+            many = priced.count() > MANY_PRICES
+        within = F.col("price").between(F.col("_low"), F.col("_high")) & (F.col("iterations").isNotNull() | near("price"))
+        kept = priced.join(groups.drop("n_kept"), keys).where(within)
+        groups = summary(kept, number, F.first("_total"), F.first("iterations"))
 
 
 # Reference SQL (DuckDB, over a ``trade_lines`` view) for the exact
