@@ -13,7 +13,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
-from tradelens.operators import counts, measures
+from tradelens.operators import counts, measures, records
 from tradelens.plans import queries as catalog
 
 REPORTS = {
@@ -66,3 +66,10 @@ def test_repartitioning_changes_nothing(spark, name):
     a = REPORTS[name](lines)
     b = REPORTS[name](lines.repartition(7))
     assert_same_rows(a.collect(), a.columns, b.collect(), b.columns, rel=1e-12)
+
+
+def test_conditions_on_the_key_do_not_split_lines_again(spark):
+    table = catalog.trade_lines(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = _plan(records.keyed_versions(table))
+    # Once for the line's width and once for its fields.
+    assert plan.split("FileScan")[0].count("split(") == 2, plan

@@ -78,6 +78,18 @@ def test_fields_rejects_and_measures(spark):
     assert {(1, 100.0, "ok"), (3, 50.0, "invalid"), (7, 7.0, "ok")} <= got
 
 
+def test_versions_need_a_whole_key(spark):
+    day = dt.datetime(2024, 1, 1)
+    values = [
+        " Chile ;2016;0101;x;Export; 5;1;kg;; c", " ;2016;0101;x;Export;5;1;kg;1;c", "Chile;;0101;x;Export;5;1;kg;1;c",
+        "Chile;2016;\t;x;Export;5;1;kg;1;c", "Chile;2016;0101;x;;5;1;kg;1;c", "Chile;2016;0101", "", None,
+    ]
+    table = trade_table(spark, [(None, k, value, day) for k, value in enumerate(values)])
+    assert [tuple(row) for row in records.keyed_versions(table).collect()] == [
+        ("Chile", "2016", "0101", "Export", "5", "", "c", None, 0, day)
+    ]
+
+
 def test_history_of_a_revised_record(spark):
     days = [dt.datetime(2024, 1, d) for d in range(1, 6)]
 

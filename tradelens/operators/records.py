@@ -105,17 +105,10 @@ def duplicate_trade_lines(table: DataFrame) -> DataFrame:
 
 
 def _keyed_versions(table: DataFrame) -> DataFrame:
-    rows = data_rows(
-        table,
-        keep=POSITION + ["landed_at"],
-        fields=("country", "year", "comm_code", "flow", "price", "amount", "category"),
-    )
-    trimmed = rows.select(
-        *[jtrim(c).alias(c) for c in NATURAL_KEY],
-        *[jtrim(c).alias(c) for c in ("price", "amount", "category")],
-        *POSITION,
-        "landed_at",
-    )
+    names = (*NATURAL_KEY, "price", "amount", "category")
+    rows = data_rows(table, keep=POSITION + ["landed_at"], fields=names)
+    # Each condition on the key would otherwise split the line again.
+    trimmed = evaluate_once(rows, [*POSITION, "landed_at"], **{c: jtrim(c) for c in names})
     return trimmed.where(
         (F.col("country") != "")
         & (F.col("year") != "")
