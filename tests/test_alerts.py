@@ -80,3 +80,18 @@ def test_a_repeated_batch_changes_nothing(spark, scratch_dir, rows):
     # As after a stop before the stream noted that the batch was done.
     os.rename(f"{out}/_checkpoints", f"{out}/lost")
     assert alerts.stream_price_revision_alerts(spark, landing, out).collect() == first
+
+
+def test_prices_no_longer_needed_are_not_written(spark, scratch_dir, rows, monkeypatch):
+    written = []
+
+    def counted(df):
+        written.append(write(df))
+        return written[-1]
+
+    write = alerts.cut_lineage
+    monkeypatch.setattr(alerts, "cut_lineage", counted)
+    trade_table(spark, rows + [("end", 0, "", LAST)]).write.parquet(f"{scratch_dir}/landing")
+    found = alerts.stream_price_revision_alerts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    # The last line lands long after the prices, so none is remembered.
+    assert [df.count() for df in written] == [found.count()]

@@ -34,13 +34,13 @@ def _compared(rows: DataFrame) -> DataFrame:
     """One row per record and landing time, beside the record's previous price and its next time."""
     landed = rows.groupBy(*NATURAL_KEY, "landed_at").agg(
         F.max(F.struct("source_file", "byte_offset", "price")).alias("last")
-    )
+    ).select(*NATURAL_KEY, "landed_at", "last.*")
     by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
     return landed.select(
-        *NATURAL_KEY, "landed_at", "last.*", F.unix_micros("landed_at").alias("at"),
+        "*",
         F.lag("landed_at").over(by_time).alias("previous_at"),
-        F.lag("last.price").over(by_time).alias("previous_price"),
-        F.unix_micros(F.lead("landed_at").over(by_time)).alias("next_at"),
+        F.lag("price").over(by_time).alias("previous_price"),
+        F.lead("landed_at").over(by_time).alias("next_at"),
     )
 
 
@@ -77,15 +77,18 @@ def price_revision_alerts_query(
         if earlier is not None:
             rows = rows.where(F.unix_micros("landed_at") >= earlier)
             rows = rows.unionByName(spark.read.schema(_REMEMBERED).parquet(before["remembered"]))
-        compared = cut_lineage(_compared(rows))
-        at, previous = F.col("at"), F.unix_micros("previous_at")
+        at, previous, following = (F.unix_micros(c) for c in ("landed_at", "previous_at", "next_at"))
         new = at < settled if earlier is None else (at >= earlier) & (at < settled)
         large = F.greatest("price", "previous_price") >= factor * F.least("price", "previous_price")
-        raised = compared.where(new & (at - previous <= within_us) & large).select(
+        raises = new & (at - previous <= within_us) & large
+        last_settled = (at >= settled - within_us) & (F.coalesce(following, F.lit(settled)) >= settled)
+        stays = (at >= settled) | last_settled
+        # Most prices are neither, so they are left out before the rows are written and read twice.
+        compared = cut_lineage(_compared(rows).where(raises | stays))
+        raised = compared.where(raises).select(
             *NATURAL_KEY, F.col("landed_at").alias("alert_at"), "price", "previous_at", "previous_price"
         )
-        last_settled = (at >= settled - within_us) & (F.coalesce("next_at", F.lit(settled)) >= settled)
-        remembered = compared.where((at >= settled) | last_settled)
+        remembered = compared.where(stays)
         folders = {name: table.new_folder(batch_id, name) for name in ("alerts", "remembered")}
         raised.write.parquet(folders["alerts"])
         remembered.select(*NATURAL_KEY, "landed_at", "source_file", "byte_offset", "price").write.parquet(
