@@ -73,3 +73,10 @@ def test_conditions_on_the_key_do_not_split_lines_again(spark):
     plan = _plan(records.keyed_versions(table))
     # Once for the line's width and once for its fields.
     assert plan.split("FileScan")[0].count("split(") == 2, plan
+
+
+def test_history_shuffles_no_second_copy_of_its_texts(spark):
+    table = catalog.trade_lines(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = _plan(records.trade_record_history(table))
+    by_record = plan.split("Exchange hashpartitioning")[1]
+    assert "struct(price" not in by_record, plan

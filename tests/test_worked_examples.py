@@ -106,6 +106,17 @@ def test_history_of_a_revised_record(spark):
     ]
 
 
+def test_history_notices_each_text(spark):
+    said = ["5;1;kg;1;c", "5;1;kg;1;c", "5;1;kg;2;c", "5;1;kg;;c", "5;2;t;;c", "5;1;kg;; ", ";1;kg;; "]
+    feed = [
+        ("a", k, f"Chile;2016;0101;x;Export;{text}", dt.datetime(2024, 1, 1 + k)) for k, text in enumerate(said)
+    ]
+    got = records.trade_record_history(trade_table(spark, feed)).orderBy("version").collect()
+    assert [(r.valid_from.day, r.price, r.amount, r.category) for r in got] == [
+        (1, "5", "1", "c"), (3, "5", "2", "c"), (4, "5", "", "c"), (6, "5", "", ""), (7, "", "", ""),
+    ]
+
+
 WORKED = [
     (measures.average_amount_per_country_year_flow, {
         ("Chile", "2015", "Export", 15.0, 2, 0), ("Chile", "2016", "Import", None, 0, 1),

@@ -172,8 +172,9 @@ def trade_record_history(table: DataFrame) -> DataFrame:
         .select(*NATURAL_KEY, "landed_at", *(f"_w.{c}" for c in said))
     )
     by_time = Window.partitionBy(*NATURAL_KEY).orderBy("landed_at")
-    now = F.struct(*said)
-    starts = F.when(F.lag(now).over(by_time).eqNullSafe(now), 0).otherwise(1)
+    # Looking back column by column, rows are shuffled without a second copy of their texts.
+    before = F.struct(*(F.lag(c).over(by_time).alias(c) for c in said))
+    starts = F.when(before.eqNullSafe(F.struct(*said)), 0).otherwise(1)
     first_rows = landed.withColumn("_starts", starts).where("_starts = 1")
     return first_rows.select(
         *NATURAL_KEY,
