@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import words
+from tradelens.llm import nearest
 from tradelens.llm.mixing import count_words, mix_sources, mixed_documents, source_targets
 from tradelens.llm.nearest import build_index, nearest_neighbours
 
@@ -121,3 +122,28 @@ def test_few_vectors_and_none(spark):
     assert [tuple(row) for row in found] == [(0, 1, 1, 0.5)]
     none = build_index(spark.createDataFrame([], VECTORS))
     assert nearest_neighbours(none, F.col("id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("certainty", [2.0, 1e9])
+def test_few_pairs_are_scored_one_by_one(monkeypatch, certainty):
+    monkeypatch.setattr(nearest, "CERTAINTY", certainty)
+    # Small whole numbers have many equal scores; some vectors are repeated and one is very long.
+    vectors = np.random.default_rng(5).integers(-2, 3, (3000, 16)).astype(float)
+    vectors[:, 0] = 3
+    vectors[7], vectors[100:110] = vectors[7] * 1e6, vectors[99]
+    ids, scored = np.arange(3000), []
+
+    class Counted(nearest._Search):
+        def _scores(self, query, other, vectors):
+            scored.append(np.broadcast(query, other).size)
+            return super()._scores(query, other, vectors)
+
+    search = Counted(ids[:300], vectors[:300], 5)
+    for part in (slice(0, 4), slice(4, 1500), slice(1500, 3000)):
+        search.compare(ids[part], vectors[part], *nearest.encode(vectors[part]))
+    assert sum(scored) < 300 * 3000 / 20
+    if certainty > 2:  # nothing is missed
+        scores = vectors[:300] @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+        assert search.batch().column("id").to_numpy().reshape(300, 5).tolist() == best.tolist()

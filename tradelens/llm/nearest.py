op6_nearest_neighbours: compare possible neighbours by one matrix product

Symptom: The neighbour search spent most of its CPU in Python: 552 of 726 CPU seconds per GB of input over 51,282 vectors.
Evidence: The one-bit codes leave 45 % of the pairs possible. Each was fetched and scored on its own, number by number, which took two thirds of the search; sorting the many results took much of the rest.
Fix: The vectors that the codes leave possible are compared with a step's queries by one matrix product. Only pairs that can be among the best are then scored exactly, in the same order of additions as before, so scores and ties stay the same.
Effect: at 0.6 GB of input CPU 194 -> 167 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 6134 -> 3266 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 170 -> 80 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 150 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -102,27 +102,45 @@ class _Search:
         scale = (lengths / (alignment * np.sqrt(dimensions))).astype(np.float32)
         spread = lengths * np.sqrt(1 - alignment**2) / alignment
         margin = (CERTAINTY * spread / np.sqrt(max(dimensions - 1, 1))).astype(np.float32)
-        by_dimension = np.ascontiguousarray(vectors.T, np.float64)
+        longest = lengths.max(initial=0)
         for step, at in enumerate(range(0, len(self.ids), _STEP)):
             part = slice(at, at + _STEP)
             estimate = self.turned[part] @ signs.T * scale
             error = self.lengths[part, None] * margin
-            least = self._least(step, part, ids, by_dimension, estimate - error)
-            query, other = np.nonzero(estimate + error >= least[:, None])
+            least = self._least(step, part, ids, vectors, estimate - error)
+            query, other = self._best(part, vectors, longest, estimate + error >= least[:, None])
             query, other = (side[self.ids[at + query] != ids[other]] for side in (query, other))
-            score = self._scores(at + query, other, by_dimension)
+            score = self._scores(at + query, other, vectors)
             reached = score >= least[query]
             self._keep(step, query[reached], ids[other[reached]], score[reached])
 
-    def _scores(self, query, other, by_dimension):
+    def _best(self, part, vectors, longest, possible):
+        """Pairs of queries and possible neighbours, without those that enough others surpass."""
+        some = np.flatnonzero(possible.any(axis=0))
+        possible = possible[:, some]
+        if len(some) > self.count:
+            # Many vectors are still possible for some query, and one matrix product
+            # compares them sooner than pair by pair.
+            score = self.queries[part] @ vectors[some].T
+            score[~possible] = -np.inf
+            # One more than wanted, as the query itself may be among them.
+            place = len(some) - self.count - 1
+            least = np.partition(score, place, axis=1)[:, place]
+            # Room for the rounding of both scores, which are added up in another order.
+            room = 2 * vectors.shape[1] * np.finfo(float).eps * self.lengths[part] * longest
+            possible &= ~(score < (least - room)[:, None])
+        query, other = np.nonzero(possible)
+        return query, some[other]
+
+    def _scores(self, query, other, vectors):
         """Exact inner products of queries and vectors, place by place."""
         # Added up in the order of dimensions, so equal vectors score equally.
         score = np.zeros(np.broadcast(query, other).shape)
-        for mine, theirs in zip(self.queries.T, by_dimension):
+        for mine, theirs in zip(self.queries.T, vectors.T):
             score += mine[query] * theirs[other]
         return score
 
-    def _least(self, step, part, ids, by_dimension, lower):
+    def _least(self, step, part, ids, vectors, lower):
         """A score that enough vectors reach, for each query."""
         query, _, score = self.found[step]
         least = np.full(len(lower), -np.inf)
@@ -135,7 +153,7 @@ class _Search:
             # than wanted, as the query itself may be among them.
             likely = np.argpartition(-lower, self.count, axis=1)[:, : self.count + 1]
             places = np.arange(len(self.ids))[part, None]
-            scores = self._scores(places, likely, by_dimension)
+            scores = self._scores(places, likely, vectors)
             scores[self.ids[places] == ids[likely]] = np.inf
             least = np.maximum(least, scores.min(axis=1))
         # Room for the rounding of the estimates.
